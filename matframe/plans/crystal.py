@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from matframe.functions.elements import ElementLookup
-from matframe.operators import cleaning, ranking
+from matframe.operators import audit, cleaning, ranking
 from matframe.sources.tables import read_table
 
 
@@ -42,3 +42,71 @@ def rank_by_band_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 def rank_by_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten most stable clean materials."""
     return ranking.rank_by_stability(clean_materials(spark, data_dir))
+
+
+# --- audits of the raw materials table -------------------------------------
+
+def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.table_profile(raw_materials(spark, data_dir))
+
+
+def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.null_counts(raw_materials(spark, data_dir))
+
+
+def duplicate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.duplicate_counts(raw_materials(spark, data_dir))
+
+
+def distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.distinct_counts(raw_materials(spark, data_dir))
+
+
+def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.approx_distinct_counts(raw_materials(spark, data_dir))
+
+
+def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.numeric_summary(raw_materials(spark, data_dir))
+
+
+def quartile_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.quartile_summary(raw_materials(spark, data_dir))
+
+
+def approx_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.approx_quartiles(raw_materials(spark, data_dir))
+
+
+def stability_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.stability_distribution(raw_materials(spark, data_dir))
+
+
+def sanity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.sanity_counts(raw_materials(spark, data_dir))
+
+
+def formation_sign_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.formation_sign_counts(raw_materials(spark, data_dir))
+
+
+def hull_band_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.hull_band_counts(raw_materials(spark, data_dir))
+
+
+def element_count_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.element_count_distribution(raw_materials(spark, data_dir))
+
+
+def extreme_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.extreme_values(raw_materials(spark, data_dir))
+
+
+def audit_materials(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read-only quality report on the raw materials table."""
+    return audit.audit_report(raw_materials(spark, data_dir))
+
+
+def build_materials(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw materials table (one row per material with all three targets)."""
+    return raw_materials(spark, data_dir)

@@ -103,3 +103,102 @@ WITH {FIRST_VERSION_CTE}, {COMPOSITION_FORMULA_CTE}
 SELECT f.material_id, f.formula_pretty, cf.reduced_formula AS composition_formula
 FROM first_version f JOIN comp_formula cf USING (material_id)
 WHERE f.formula_pretty IS NOT NULL AND f.formula_pretty <> cf.reduced_formula"""
+
+TABLE_PROFILE_SQL = f"""
+WITH {RAW_MATERIALS_CTE}, n AS (SELECT CAST(count(*) AS BIGINT) AS row_count FROM raw)
+SELECT CAST(column_no AS BIGINT) AS column_no, column_name, data_type, row_count
+FROM (VALUES (1, 'material_id', 'string'), (2, 'formula', 'string'), (3, 'band_gap_ev', 'double'),
+             (4, 'formation_energy_per_atom', 'double'), (5, 'energy_above_hull', 'double'),
+             (6, 'is_stable', 'boolean'), (7, 'density', 'double'), (8, 'volume', 'double'),
+             (9, 'nsites', 'bigint'), (10, 'nelements', 'bigint')) AS c(column_no, column_name, data_type),
+     n"""
+
+_RAW_COLUMNS = ["material_id", "formula", "band_gap_ev", "formation_energy_per_atom", "energy_above_hull",
+                "is_stable", "density", "volume", "nsites", "nelements"]
+
+NULL_COUNTS_SQL = f"WITH {RAW_MATERIALS_CTE}\n" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS null_count FROM raw"
+    for c in _RAW_COLUMNS)
+
+DISTINCT_COUNTS_SQL = f"WITH {RAW_MATERIALS_CTE}\n" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, CAST(count(DISTINCT {c}) AS BIGINT) AS distinct_count FROM raw"
+    for c in _RAW_COLUMNS)
+
+DUPLICATE_COUNTS_SQL = f"""
+WITH {RAW_MATERIALS_CTE}
+SELECT 'row' AS subset, CAST(count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM raw)) AS BIGINT) AS duplicates FROM raw
+UNION ALL
+SELECT 'material_id', CAST(count(*) - (SELECT count(*) FROM (SELECT DISTINCT material_id FROM raw)) AS BIGINT) FROM raw
+UNION ALL
+SELECT 'formula', CAST(count(*) - (SELECT count(*) FROM (SELECT DISTINCT formula FROM raw)) AS BIGINT) FROM raw"""
+
+NUMERIC_SUMMARY_SQL = f"WITH {RAW_MATERIALS_CTE}\n" + "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS column_name, CAST(count({c}) AS BIGINT) AS n, CAST(min({c}) AS DOUBLE) AS min,
+       CAST(max({c}) AS DOUBLE) AS max, avg({c}) AS mean, CAST(median({c}) AS DOUBLE) AS median,
+       CASE WHEN count({c}) >= 2 THEN stddev_samp({c}) END AS std,
+       CAST(count(DISTINCT {c}) AS BIGINT) AS distinct_count FROM raw"""
+    for c in ["band_gap_ev", "formation_energy_per_atom", "energy_above_hull", "density", "volume",
+              "nsites", "nelements"])
+
+QUARTILE_SUMMARY_SQL = f"""
+WITH {RAW_MATERIALS_CTE}
+SELECT CAST(count(nsites) AS BIGINT) AS n, avg(nsites) AS mean,
+       CASE WHEN count(nsites) >= 2 THEN stddev_samp(nsites) END AS std,
+       CAST(min(nsites) AS DOUBLE) AS min,
+       quantile_cont(nsites, 0.25) AS q25, quantile_cont(nsites, 0.5) AS q50,
+       quantile_cont(nsites, 0.75) AS q75, CAST(max(nsites) AS DOUBLE) AS max
+FROM raw"""
+
+STABILITY_DISTRIBUTION_SQL = f"""
+WITH {RAW_MATERIALS_CTE}
+SELECT is_stable, CAST(count(*) AS BIGINT) AS rows,
+       100.0 * count(*) / (SELECT count(*) FROM raw) AS percent
+FROM raw GROUP BY is_stable"""
+
+SANITY_COUNTS_SQL = f"""
+WITH {RAW_MATERIALS_CTE}
+SELECT 'negative_band_gap' AS rule, CAST(count(*) FILTER (WHERE band_gap_ev < 0) AS BIGINT) AS violations FROM raw
+UNION ALL SELECT 'nonpositive_density', CAST(count(*) FILTER (WHERE density <= 0) AS BIGINT) FROM raw
+UNION ALL SELECT 'nonpositive_volume', CAST(count(*) FILTER (WHERE volume <= 0) AS BIGINT) FROM raw
+UNION ALL SELECT 'nonpositive_nsites', CAST(count(*) FILTER (WHERE nsites <= 0) AS BIGINT) FROM raw
+UNION ALL SELECT 'nonpositive_nelements', CAST(count(*) FILTER (WHERE nelements <= 0) AS BIGINT) FROM raw"""
+
+FORMATION_SIGN_COUNTS_SQL = f"""
+WITH {RAW_MATERIALS_CTE}
+SELECT CAST(count(*) FILTER (WHERE formation_energy_per_atom > 0) AS BIGINT) AS positive,
+       CAST(count(*) FILTER (WHERE formation_energy_per_atom = 0) AS BIGINT) AS zero,
+       CAST(count(*) FILTER (WHERE formation_energy_per_atom < 0) AS BIGINT) AS negative
+FROM raw"""
+
+HULL_BAND_COUNTS_SQL = f"""
+WITH {RAW_MATERIALS_CTE}
+SELECT CAST(count(*) FILTER (WHERE energy_above_hull < 0) AS BIGINT) AS below_zero,
+       CAST(count(*) FILTER (WHERE abs(energy_above_hull) <= 1e-8) AS BIGINT) AS near_zero,
+       CAST(count(*) FILTER (WHERE energy_above_hull <= 0.05) AS BIGINT) AS within_0_05
+FROM raw"""
+
+ELEMENT_COUNT_DISTRIBUTION_SQL = f"""
+WITH {RAW_MATERIALS_CTE}
+SELECT nelements, CAST(count(*) AS BIGINT) AS rows FROM raw WHERE nelements IS NOT NULL
+GROUP BY nelements ORDER BY nelements LIMIT 20"""
+
+EXTREME_VALUES_SQL = f"""
+WITH {RAW_MATERIALS_CTE},
+long AS (
+  SELECT material_id, formula, column_name, value FROM (
+    SELECT material_id, formula, 'band_gap_ev' AS column_name, band_gap_ev AS value FROM raw
+    UNION ALL SELECT material_id, formula, 'formation_energy_per_atom', formation_energy_per_atom FROM raw
+    UNION ALL SELECT material_id, formula, 'energy_above_hull', energy_above_hull FROM raw
+    UNION ALL SELECT material_id, formula, 'density', density FROM raw
+    UNION ALL SELECT material_id, formula, 'volume', volume FROM raw)
+  WHERE value IS NOT NULL),
+ranked AS (
+  SELECT column_name, 'lowest' AS direction,
+         row_number() OVER (PARTITION BY column_name ORDER BY value, material_id) AS position,
+         material_id, formula, value FROM long
+  UNION ALL
+  SELECT column_name, 'highest',
+         row_number() OVER (PARTITION BY column_name ORDER BY value DESC, material_id),
+         material_id, formula, value FROM long)
+SELECT column_name, direction, CAST(position AS BIGINT) AS position, material_id, formula, value
+FROM ranked WHERE position <= 5"""
