@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from matframe.functions.elements import ElementLookup
-from matframe.operators import audit, cleaning, ranking
+from matframe.operators import audit, cleaning, composition, ranking
 from matframe.sources.tables import read_table
 
 
@@ -110,3 +110,31 @@ def audit_materials(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_materials(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw materials table (one row per material with all three targets)."""
     return raw_materials(spark, data_dir)
+
+
+# --- composition -------------------------------------------------------------
+
+def composition_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Element-property features of every clean material."""
+    return composition.composition_features(clean_materials(spark, data_dir), elements_of(spark, data_dir))
+
+
+def stoich_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stoichiometry statistics of every clean material."""
+    return composition.stoich_features(clean_materials(spark, data_dir), elements_of(spark, data_dir))
+
+
+def explode_compositions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Element rows of each distinct clean formula."""
+    return composition.explode_compositions(clean_materials(spark, data_dir), elements_of(spark, data_dir))
+
+
+def reduced_formulas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reduced formula from each material's composition map."""
+    return composition.reduced_formulas(read_table(spark, data_dir, "summary"), elements_of(spark, data_dir))
+
+
+def composition_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Materials whose stated formula disagrees with their composition."""
+    return composition.composition_consistency_check(read_table(spark, data_dir, "summary"),
+                                                     elements_of(spark, data_dir))

@@ -202,3 +202,64 @@ ranked AS (
          material_id, formula, value FROM long)
 SELECT column_name, direction, CAST(position AS BIGINT) AS position, material_id, formula, value
 FROM ranked WHERE position <= 5"""
+
+# Flat formulas (no bracketed groups) parsed into summed element amounts, for
+# every distinct clean formula whose symbols are all known elements.
+FORMULA_ENTRIES_CTE = r"""
+distinct_formulas AS (SELECT DISTINCT formula FROM clean WHERE formula IS NOT NULL),
+formula_tokens AS (
+  SELECT formula,
+         unnest(regexp_extract_all(formula, '([A-Z][a-z]?)(\d+(?:\.\d*)?|\.\d+)?', 1)) AS element,
+         unnest(regexp_extract_all(formula, '([A-Z][a-z]?)(\d+(?:\.\d*)?|\.\d+)?', 2)) AS amount_text
+  FROM distinct_formulas
+  WHERE regexp_full_match(formula, '(?:[A-Z][a-z]?(?:\d+(?:\.\d*)?|\.\d+)?)+')),
+formula_summed AS (
+  SELECT formula, element, sum(coalesce(TRY_CAST(nullif(amount_text, '') AS DOUBLE), 1.0)) AS amount
+  FROM formula_tokens GROUP BY formula, element),
+good_formulas AS (
+  SELECT s.formula FROM formula_summed s LEFT JOIN elements e ON e.symbol = s.element
+  GROUP BY s.formula HAVING bool_and(e.symbol IS NOT NULL) AND sum(s.amount) > 0),
+entries AS (
+  SELECT s.formula, s.element, s.amount, s.amount / sum(s.amount) OVER (PARTITION BY s.formula) AS fraction,
+         e.atomic_mass, e.electronegativity, e.atomic_radius
+  FROM formula_summed s JOIN good_formulas g USING (formula) JOIN elements e ON e.symbol = s.element
+  WHERE s.amount > 0)"""
+
+
+def _prop_stats(p: str) -> str:
+    return (f"CASE WHEN count({p}) = count(*) THEN sum(fraction * {p}) END AS avg_{p}, "
+            f"avg({p}) AS {p}_mean, min({p}) AS {p}_min, max({p}) AS {p}_max, "
+            f"stddev_pop({p}) AS {p}_std, max({p}) - min({p}) AS {p}_range")
+
+
+_PROPS = ["atomic_mass", "electronegativity", "atomic_radius"]
+
+COMPOSITION_FEATURES_SQL = f"""
+WITH {CLEAN_MATERIALS_CTE}, {FORMULA_ENTRIES_CTE},
+per_formula AS (
+  SELECT formula, CAST(count(*) AS BIGINT) AS composition_nelements,
+         {", ".join(_prop_stats(p) for p in _PROPS)}
+  FROM entries GROUP BY formula)
+SELECT c.material_id, c.formula, c.band_gap_ev, c.formation_energy_per_atom, c.energy_above_hull, c.is_stable,
+       f.composition_nelements, f.avg_atomic_mass, f.avg_electronegativity, f.avg_atomic_radius,
+       {", ".join(f"f.{p}_{s}" for p in _PROPS for s in ("mean", "min", "max", "std", "range"))},
+       c.density, c.volume, c.nsites, c.nelements,
+       CASE WHEN c.nsites <> 0 THEN c.volume / c.nsites END AS volume_per_atom
+FROM clean c LEFT JOIN per_formula f USING (formula)"""
+
+STOICH_FEATURES_SQL = f"""
+WITH {CLEAN_MATERIALS_CTE}, {FORMULA_ENTRIES_CTE},
+per_formula AS (
+  SELECT formula, max(fraction) AS mx, min(fraction) AS mn, stddev_pop(fraction) AS sd,
+         -sum(fraction * ln(fraction)) + 0.0 AS h, count(*) AS n
+  FROM entries GROUP BY formula)
+SELECT c.material_id, c.formula, mx AS stoich_max_fraction, mn AS stoich_min_fraction,
+       sd AS stoich_fraction_std, mx - mn AS stoich_fraction_range, h AS stoich_entropy,
+       CASE WHEN n IS NULL THEN NULL WHEN n > 1 THEN h / ln(n) ELSE 0.0 END AS stoich_normalized_entropy,
+       mx AS dominant_element_fraction, exp(h) AS effective_element_count,
+       CAST(n AS BIGINT) AS composition_element_count
+FROM clean c LEFT JOIN per_formula f USING (formula)"""
+
+EXPLODE_COMPOSITIONS_SQL = f"""
+WITH {CLEAN_MATERIALS_CTE}, {FORMULA_ENTRIES_CTE}
+SELECT formula, element, amount, fraction FROM entries"""
