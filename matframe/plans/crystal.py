@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from matframe.functions.elements import ElementLookup
-from matframe.operators import audit, cleaning, composition, ranking
+from matframe.operators import audit, cleaning, composition, ranking, structures
 from matframe.sources.tables import read_table
 
 
@@ -138,3 +138,44 @@ def composition_consistency_check(spark: SparkSession, data_dir: str) -> DataFra
     """Materials whose stated formula disagrees with their composition."""
     return composition.composition_consistency_check(read_table(spark, data_dir, "summary"),
                                                      elements_of(spark, data_dir))
+
+
+# --- structures -----------------------------------------------------------------
+
+def lattice_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lattice lengths, angles and volume from each material's matrix."""
+    return structures.lattice_parameters(read_table(spark, data_dir, "summary"))
+
+
+def structure_formulas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full and reduced formulas and site count from each material's sites."""
+    return structures.structure_formulas(read_table(spark, data_dir, "summary"), elements_of(spark, data_dir))
+
+
+def first_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First five sites of each material's structure."""
+    return structures.first_sites(read_table(spark, data_dir, "summary"))
+
+
+def structure_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stated site count, volume and element count checked against the structure."""
+    return structures.structure_consistency_check(read_table(spark, data_dir, "summary"))
+
+
+def export_structures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normalized structures of the clean materials."""
+    exported, _, _ = structures.export_structures(clean_materials(spark, data_dir),
+                                                  read_table(spark, data_dir, "summary"))
+    return exported
+
+
+def structure_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lattice and site-count features from the exported structure lines."""
+    feats, _ = structures.structure_features(read_table(spark, data_dir, "structure_lines"))
+    return feats
+
+
+def repair_structure_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First structure record per material with repaired matrix and flags."""
+    accepted, _ = structures.repair_structure_records(read_table(spark, data_dir, "structure_lines"))
+    return accepted

@@ -263,3 +263,76 @@ FROM clean c LEFT JOIN per_formula f USING (formula)"""
 EXPLODE_COMPOSITIONS_SQL = f"""
 WITH {CLEAN_MATERIALS_CTE}, {FORMULA_ENTRIES_CTE}
 SELECT formula, element, amount, fraction FROM entries"""
+
+
+def _is_3x3(m: str) -> str:
+    rows = " AND ".join(f"{m}[{i}] IS NOT NULL AND len({m}[{i}]) = 3 AND list_count({m}[{i}]) = 3"
+                        for i in (1, 2, 3))
+    return f"({m} IS NOT NULL AND len({m}) = 3 AND {rows})"
+
+
+def _dot(m: str, i: int, k: int) -> str:
+    return " + ".join(f"{m}[{i}][{j}] * {m}[{k}][{j}]" for j in (1, 2, 3))
+
+
+def _angle(m: str, i: int, k: int) -> str:
+    return (f"degrees(acos(greatest(-1.0, least(1.0, ({_dot(m, i, k)}) / "
+            f"(sqrt({_dot(m, i, i)}) * sqrt({_dot(m, k, k)}))))))")
+
+
+_M = "structure.lattice.matrix"
+
+LATTICE_PARAMETERS_SQL = f"""
+WITH first_s AS (
+  SELECT material_id, structure FROM (
+    SELECT *, row_number() OVER (PARTITION BY material_id ORDER BY last_updated) AS rn
+    FROM summary WHERE structure IS NOT NULL AND {_is_3x3(_M)})
+  WHERE rn = 1)
+SELECT material_id, sqrt({_dot(_M, 1, 1)}) AS a, sqrt({_dot(_M, 2, 2)}) AS b, sqrt({_dot(_M, 3, 3)}) AS c,
+       {_angle(_M, 2, 3)} AS alpha, {_angle(_M, 1, 3)} AS beta, {_angle(_M, 1, 2)} AS gamma,
+       abs({_M}[1][1] * ({_M}[2][2] * {_M}[3][3] - {_M}[2][3] * {_M}[3][2])
+           - {_M}[1][2] * ({_M}[2][1] * {_M}[3][3] - {_M}[2][3] * {_M}[3][1])
+           + {_M}[1][3] * ({_M}[2][1] * {_M}[3][2] - {_M}[2][2] * {_M}[3][1])) AS volume
+FROM first_s"""
+
+FIRST_SITES_SQL = """
+WITH first_s AS (
+  SELECT material_id, structure FROM (
+    SELECT *, row_number() OVER (PARTITION BY material_id ORDER BY last_updated) AS rn
+    FROM summary WHERE structure IS NOT NULL)
+  WHERE rn = 1),
+sites AS (
+  SELECT material_id, unnest(structure.sites) AS s, generate_subscripts(structure.sites, 1) AS site_no
+  FROM first_s)
+SELECT material_id, CAST(site_no AS BIGINT) AS site_no, s.species[1].element AS element,
+       s.abc[1] AS frac_a, s.abc[2] AS frac_b, s.abc[3] AS frac_c
+FROM sites WHERE site_no <= 5"""
+
+_NUMERIC_JSON = "('DOUBLE', 'BIGINT', 'UBIGINT')"
+
+STRUCTURE_FEATURES_SQL = f"""
+WITH parsed AS (
+  SELECT source_file, line_no, CASE WHEN json_valid(line) THEN CAST(line AS JSON) END AS j
+  FROM structure_lines),
+accepted AS (
+  SELECT source_file, line_no, j FROM parsed
+  WHERE j IS NOT NULL AND json_type(j) = 'OBJECT' AND json_type(j, '$.material_id') = 'VARCHAR'
+    AND {" AND ".join(f"coalesce(json_type(j, '$.structure.lattice.{k}') IN {_NUMERIC_JSON}, false)"
+                      for k in ("a", "b", "c", "alpha", "beta", "gamma", "volume"))}),
+feats AS (
+  SELECT json_extract_string(j, '$.material_id') AS material_id, source_file, line_no,
+         CAST(json_extract(j, '$.structure.lattice.a') AS DOUBLE) AS lattice_a,
+         CAST(json_extract(j, '$.structure.lattice.b') AS DOUBLE) AS lattice_b,
+         CAST(json_extract(j, '$.structure.lattice.c') AS DOUBLE) AS lattice_c,
+         CAST(json_extract(j, '$.structure.lattice.alpha') AS DOUBLE) AS lattice_alpha,
+         CAST(json_extract(j, '$.structure.lattice.beta') AS DOUBLE) AS lattice_beta,
+         CAST(json_extract(j, '$.structure.lattice.gamma') AS DOUBLE) AS lattice_gamma,
+         CAST(json_extract(j, '$.structure.lattice.volume') AS DOUBLE) AS structure_volume,
+         CAST(CASE WHEN json_type(j, '$.structure.sites') = 'ARRAY'
+                   THEN json_array_length(j, '$.structure.sites') ELSE 0 END AS BIGINT) AS structure_nsites
+  FROM accepted)
+SELECT material_id, lattice_a, lattice_b, lattice_c, lattice_alpha, lattice_beta, lattice_gamma,
+       structure_volume, structure_nsites,
+       CASE WHEN structure_nsites <> 0 THEN structure_volume / structure_nsites END AS structure_volume_per_atom
+FROM (SELECT *, row_number() OVER (PARTITION BY material_id ORDER BY source_file, line_no) AS rn FROM feats)
+WHERE rn = 1"""
