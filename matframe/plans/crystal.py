@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from matframe.functions.elements import ElementLookup
-from matframe.operators import audit, cleaning, composition, ranking, structures
+from matframe.operators import (analysis, audit, cleaning, composition, features, preprocess, ranking, splits,
+                                structures)
 from matframe.sources.tables import read_table
 
 
@@ -179,3 +181,84 @@ def repair_structure_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """First structure record per material with repaired matrix and flags."""
     accepted, _ = structures.repair_structure_records(read_table(spark, data_dir, "structure_lines"))
     return accepted
+
+
+# --- modelling tables -----------------------------------------------------------
+
+def merge_structure_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 39-column modelling table (composition and structure features)."""
+    return features.merge_structure_features(composition_features(spark, data_dir),
+                                             structure_features(spark, data_dir))
+
+
+def reduced_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 35-column reduced modelling table, with counts read as doubles."""
+    return features.with_double_features(features.reduced_table(merge_structure_features(spark, data_dir)),
+                                         features.REDUCED_FEATURES)
+
+
+def build_ml_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 44-column advanced modelling table."""
+    reduced = features.reduced_table(merge_structure_features(spark, data_dir))
+    return features.build_ml_table(reduced, stoich_features(spark, data_dir)).drop("_formula_stoich")
+
+
+def screen_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flagship ranking applied to the advanced modelling table."""
+    return ranking.rank_by_band_gap(build_ml_table(spark, data_dir))
+
+
+# --- analysis, splits and preprocessing of the modelling tables ---------------------
+
+def target_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top ten features by absolute Pearson correlation per energy target."""
+    return analysis.target_correlations(merge_structure_features(spark, data_dir), features.ML_FEATURES,
+                                        features.TARGETS)
+
+
+def correlated_feature_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feature pairs with absolute correlation of at least 0.95."""
+    return analysis.correlated_feature_pairs(merge_structure_features(spark, data_dir), features.ML_FEATURES)
+
+
+def holdout_split(spark: SparkSession, data_dir: str, target: str = "formation_energy_per_atom") -> DataFrame:
+    """Seeded 80/20 split of the reduced table's rows carrying ``target``."""
+    return splits.holdout_split(reduced_table(spark, data_dir), target).select("material_id", "split")
+
+
+def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seeded 80/20 split keeping the stable share on both sides."""
+    return splits.stratified_split(reduced_table(spark, data_dir)).select("material_id", "is_stable", "split")
+
+
+def grouped_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Formula-grouped split: no formula on both sides."""
+    return splits.grouped_split(reduced_table(spark, data_dir)).select("material_id", "formula", "split")
+
+
+def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reduced-table features as z-scores (population std, zero std as one)."""
+    reduced = reduced_table(spark, data_dir)
+    model = preprocess.fit_standard_scaler(reduced, features.REDUCED_FEATURES)
+    return model.transform(reduced.select("material_id", *features.REDUCED_FEATURES))
+
+
+def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reduced-table features with nulls replaced by each feature's median."""
+    reduced = reduced_table(spark, data_dir)
+    model = preprocess.fit_median_imputer(reduced, features.REDUCED_FEATURES)
+    return model.transform(reduced.select("material_id", *features.REDUCED_FEATURES))
+
+
+def balanced_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Balanced weight per labelled material of the reduced table."""
+    return preprocess.balanced_class_weights(reduced_table(spark, data_dir))
+
+
+def ridge_regression(spark: SparkSession, data_dir: str, target: str = "formation_energy_per_atom",
+                     alpha: float = 1.0) -> DataFrame:
+    """Ridge coefficients for ``target`` on the median-imputed reduced features."""
+    rows = reduced_table(spark, data_dir).where(F.col(target).isNotNull())
+    imputer = preprocess.fit_median_imputer(rows, features.REDUCED_FEATURES)
+    coef = preprocess.fit_ridge(imputer.transform(rows), imputer.features, target, alpha)
+    return spark.createDataFrame(list(coef.items()), "term string, coefficient double")

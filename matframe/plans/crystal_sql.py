@@ -336,3 +336,45 @@ SELECT material_id, lattice_a, lattice_b, lattice_c, lattice_alpha, lattice_beta
        CASE WHEN structure_nsites <> 0 THEN structure_volume / structure_nsites END AS structure_volume_per_atom
 FROM (SELECT *, row_number() OVER (PARTITION BY material_id ORDER BY source_file, line_no) AS rn FROM feats)
 WHERE rn = 1"""
+
+MERGE_STRUCTURE_FEATURES_SQL = f"""
+WITH comp AS ({COMPOSITION_FEATURES_SQL}), struct AS ({STRUCTURE_FEATURES_SQL})
+SELECT comp.*, struct.* EXCLUDE (material_id) FROM comp JOIN struct USING (material_id)"""
+
+BUILD_ML_TABLE_SQL = f"""
+WITH merged AS ({MERGE_STRUCTURE_FEATURES_SQL}), stoich AS ({STOICH_FEATURES_SQL})
+SELECT merged.* EXCLUDE (composition_nelements, structure_volume, structure_nsites, structure_volume_per_atom),
+       stoich.* EXCLUDE (material_id, formula)
+FROM merged JOIN stoich USING (material_id)"""
+
+SCREEN_CANDIDATES_SQL = f"""
+WITH ml AS ({BUILD_ML_TABLE_SQL})
+SELECT CAST(row_number() OVER (ORDER BY band_gap_error NULLS LAST, energy_above_hull NULLS LAST,
+                               material_id NULLS LAST) AS BIGINT) AS rank,
+       material_id, formula, band_gap_ev, energy_above_hull, formation_energy_per_atom, is_stable, band_gap_error
+FROM (SELECT *, abs(band_gap_ev - 1.5) AS band_gap_error FROM ml WHERE energy_above_hull <= 0.05 AND is_stable)
+ORDER BY rank LIMIT 10"""
+
+_ML_FEATURES = (["composition_nelements", "avg_atomic_mass", "avg_electronegativity", "avg_atomic_radius"]
+                + [f"{p}_{s}" for p in _PROPS for s in ("mean", "min", "max", "std", "range")]
+                + ["density", "volume", "nsites", "nelements", "volume_per_atom",
+                   "lattice_a", "lattice_b", "lattice_c", "lattice_alpha", "lattice_beta", "lattice_gamma",
+                   "structure_volume", "structure_nsites", "structure_volume_per_atom"])
+_ENERGY_TARGETS = ["band_gap_ev", "formation_energy_per_atom", "energy_above_hull"]
+
+
+def _abs_corr(a: str, b: str) -> str:
+    return (f"CASE WHEN regr_count({a}, {b}) >= 2 AND regr_sxx({a}, {b}) > 0 AND regr_syy({a}, {b}) > 0 "
+            f"THEN abs(regr_sxy({a}, {b}) / sqrt(regr_sxx({a}, {b}) * regr_syy({a}, {b}))) END")
+
+
+TARGET_CORRELATIONS_SQL = f"""
+WITH ml AS ({MERGE_STRUCTURE_FEATURES_SQL}),
+long AS (
+  {" UNION ALL ".join(f"SELECT '{t}' AS target, '{f}' AS feature, {_abs_corr(t, f)} AS absolute_correlation FROM ml"
+                      for t in _ENERGY_TARGETS for f in _ML_FEATURES)}),
+ranked AS (
+  SELECT target, CAST(row_number() OVER (PARTITION BY target ORDER BY absolute_correlation DESC, feature) AS BIGINT) AS rank,
+         feature, absolute_correlation
+  FROM long WHERE absolute_correlation IS NOT NULL)
+SELECT * FROM ranked WHERE rank <= 10"""
