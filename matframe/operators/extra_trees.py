@@ -1,0 +1,226 @@
+"""Extremely randomized trees (Geurts et al., 2006) grown with DataFrame passes.
+
+Every tree sees all training rows (no bootstrap).  Trees are grown level
+by level, all trees at once, on a table of (tree, node, row) that is
+hash-partitioned by tree, so the per-level aggregations and joins on
+(tree, node) reuse that partitioning.  At each node:
+
+1. one aggregation gives the weighted sums of the label and each
+   feature's range over the node's training rows;
+2. candidate features are the node's first ``max_features`` non-constant
+   features in a seeded hash order, each with a seeded uniform threshold
+   inside its range;
+3. a second aggregation scores every candidate by the weighted
+   squared-error reduction (for a 0/1 label this ranks splits exactly as
+   the Gini impurity does), and the best one splits the node.
+
+A node stops when it holds fewer than two training rows or is pure.  Rows
+to be scored can ride along with zero weight: they follow the same
+splits, so predictions come out of training without a second pass.  The
+fitted model is a node table (tree, node, feature, threshold, value) that
+can be stored and used to route new rows.
+"""
+
+from __future__ import annotations
+
+import math
+import os
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from matframe.session import ensure_checkpoint_dir
+
+MAX_LEVELS = 64
+EPS = 1e-12
+
+
+def _materialize(df: DataFrame) -> DataFrame:
+    """Checkpoint an intermediate result, cutting the plan's lineage.
+
+    The rows are cached first so the checkpoint writes them without
+    computing them a second time.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    cached = df.persist()
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
+
+
+def _cache(df: DataFrame) -> tuple[DataFrame, int]:
+    """Cache a small per-level table and return it with its row count."""
+    out = df.persist()
+    return out, out.count()
+
+
+def _uniform(seed: int, *cols: Column) -> Column:
+    """Seeded uniform number in [0, 1) from the given columns."""
+    return F.pmod(F.xxhash64(F.lit(seed), *cols), F.lit(1 << 30)).cast("double") / float(1 << 30)
+
+
+def _child(node: Column, left: Column) -> Column:
+    return F.xxhash64(node, left.cast("int"))
+
+
+@dataclass
+class ExtraTreesModel:
+    """Node table of a fitted forest plus its settings."""
+
+    nodes: DataFrame
+    n_trees: int
+    task: str
+
+    def predict(self, rows: DataFrame, key: str, features: list[str]) -> DataFrame:
+        """Route rows through every tree; adds ``prediction`` (and ``probability``)."""
+        base = rows.select(F.col(key).alias("_key"), F.array(*[F.col(c).cast("double") for c in features]).alias("x"))
+        walk = base.select("_key", "x", F.explode(F.sequence(F.lit(0), F.lit(self.n_trees - 1))).alias("tree"),
+                           F.lit(1).cast("bigint").alias("node"))
+        walk = _materialize(walk)
+        nodes = self.nodes.select("tree", "node", "feature", "threshold", "value")
+        leaves = []
+        for _ in range(MAX_LEVELS):
+            at = walk.join(nodes, ["tree", "node"], "inner")
+            done = at.where(F.col("feature").isNull()).select("_key", "tree", "value")
+            leaves.append(_materialize(done))
+            nxt = at.where(F.col("feature").isNotNull()).select(
+                "_key", "x", "tree",
+                _child(F.col("node"), F.element_at(F.col("x"), F.col("feature") + 1) <= F.col("threshold"))
+                .alias("node"))
+            nxt = _materialize(nxt)
+            walk.unpersist()
+            walk = nxt
+            if walk.isEmpty():
+                break
+        allleaves = leaves[0]
+        for part in leaves[1:]:
+            allleaves = allleaves.unionByName(part)
+        avg = allleaves.groupBy("_key").agg(F.avg("value").alias("_p"))
+        out = rows.join(avg.withColumnRenamed("_key", key), key, "left")
+        if self.task == "classification":
+            return out.withColumn("probability", F.col("_p")) \
+                .withColumn("prediction", F.when(F.col("_p") >= 0.5, 1.0).otherwise(0.0)).drop("_p")
+        return out.withColumnRenamed("_p", "prediction")
+
+    def save(self, path: str) -> None:
+        self.nodes.write.mode("overwrite").parquet(os.path.join(path, "nodes"))
+        self.nodes.sparkSession.createDataFrame([(self.n_trees, self.task)], "n_trees int, task string") \
+            .coalesce(1).write.mode("overwrite").json(os.path.join(path, "settings"))
+
+    @classmethod
+    def load(cls, spark, path: str) -> "ExtraTreesModel":
+        s = spark.read.json(os.path.join(path, "settings")).first()
+        return cls(spark.read.parquet(os.path.join(path, "nodes")), int(s["n_trees"]), s["task"])
+
+
+def _n_candidates(max_features, p: int) -> int:
+    if max_features == "sqrt":
+        return max(1, int(math.sqrt(p)))
+    if max_features in (None, "all"):
+        return p
+    return max(1, min(p, int(max_features)))
+
+
+def fit_extra_trees(train: DataFrame, key: str, features: list[str], label: str, task: str = "regression",
+                    n_trees: int = 150, max_features="sqrt", seed: int = 42, weight_col: str | None = None,
+                    max_depth: int | None = None, score: DataFrame | None = None,
+                    partitions: int | None = None) -> ExtraTreesModel:
+    """Grow the forest; with ``score`` also return its rows' predictions on the model.
+
+    ``train`` needs non-null features and label (impute first).  For
+    classification the label is 0/1 and leaf values are the weighted share
+    of class 1.
+    """
+    p = len(features)
+    k = _n_candidates(max_features, p)
+    spark = train.sparkSession
+    w = F.col(weight_col).cast("double") if weight_col else F.lit(1.0)
+    base = train.select(F.col(key).alias("_key"), F.array(*[F.col(c).cast("double") for c in features]).alias("x"),
+                        F.col(label).cast("double").alias("y"), w.alias("w"))
+    if score is not None:
+        base = base.unionByName(score.select(
+            F.col(key).alias("_key"), F.array(*[F.col(c).cast("double") for c in features]).alias("x"),
+            F.lit(0.0).alias("y"), F.lit(0.0).alias("w")))
+    parts = partitions or max(1, min(n_trees, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    rows = base.select("*", F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1))).alias("tree")) \
+        .withColumn("node", F.lit(1).cast("bigint")).repartition(parts, "tree")
+    rows = _materialize(rows)
+    limit = MAX_LEVELS if max_depth is None else min(max_depth, MAX_LEVELS)
+    node_tables, leaf_rows, cached = [], [], []
+    train_row = F.col("w") > 0
+    for depth in range(limit + 1):
+        xs = [F.element_at(F.col("x"), j + 1) for j in range(p)]
+        stats = rows.groupBy("tree", "node").agg(
+            F.sum("w").alias("sw"), F.sum(F.col("w") * F.col("y")).alias("swy"),
+            F.sum(F.col("w") * F.col("y") * F.col("y")).alias("swyy"), F.count_if(train_row).alias("n"),
+            *[F.min(F.when(train_row, xs[j])).alias(f"mn{j}") for j in range(p)],
+            *[F.max(F.when(train_row, xs[j])).alias(f"mx{j}") for j in range(p)])
+        mins = F.array(*[F.col(f"mn{j}") for j in range(p)])
+        maxs = F.array(*[F.col(f"mx{j}") for j in range(p)])
+        order = F.array_sort(F.transform(F.sequence(F.lit(0), F.lit(p - 1)), lambda j: F.struct(
+            F.xxhash64(F.lit(seed), F.col("tree"), F.col("node"), j).alias("h"), j.alias("f"))))
+        varying = F.filter(order, lambda s: F.element_at(maxs, s["f"] + 1) > F.element_at(mins, s["f"] + 1))
+        chosen = F.transform(F.slice(varying, 1, k), lambda s: F.struct(
+            s["f"].alias("f"),
+            (F.element_at(mins, s["f"] + 1) + _uniform(seed + 1, F.col("tree"), F.col("node"), s["f"])
+             * (F.element_at(maxs, s["f"] + 1) - F.element_at(mins, s["f"] + 1))).alias("t")))
+        sse = F.col("swyy") - F.col("swy") * F.col("swy") / F.col("sw")
+        dec, _ = _cache(stats.select(
+            "tree", "node", "sw", "swy", "swyy", (F.col("swy") / F.col("sw")).alias("value"), chosen.alias("cand"),
+            ((F.col("n") < 2) | (sse <= EPS * F.greatest(F.lit(1.0), F.col("swyy"))) | (F.size(chosen) == 0)
+             | F.lit(depth >= limit)).alias("leaf")))
+        cached.append(dec)
+        leaves = dec.where(F.col("leaf"))
+        node_tables.append(leaves.select(
+            "tree", "node", F.lit(None).cast("int").alias("feature"), F.lit(None).cast("double").alias("threshold"),
+            "value"))
+        if score is not None:
+            leaf_rows.append(rows.where(F.col("w") == 0).join(
+                leaves.select("tree", "node", "value"), ["tree", "node"], "inner").select("_key", "tree", "value"))
+        splitting = dec.where(~F.col("leaf")).select("tree", "node", "sw", "swy", "swyy", "cand")
+        at = rows.join(splitting.select("tree", "node", "cand"), ["tree", "node"], "inner")
+        sides = [F.element_at(F.col("x"), F.try_element_at(F.col("cand"), F.lit(i + 1))["f"] + 1)
+                 <= F.try_element_at(F.col("cand"), F.lit(i + 1))["t"] for i in range(k)]
+        lw = [F.sum(F.when(s, F.col("w")).otherwise(0.0)).alias(f"lw{i}") for i, s in enumerate(sides)]
+        lwy = [F.sum(F.when(s, F.col("w") * F.col("y")).otherwise(0.0)).alias(f"lwy{i}") for i, s in enumerate(sides)]
+        lwyy = [F.sum(F.when(s, F.col("w") * F.col("y") * F.col("y")).otherwise(0.0)).alias(f"lwyy{i}")
+                for i, s in enumerate(sides)]
+        left = at.groupBy("tree", "node").agg(*lw, *lwy, *lwyy)
+        scored = left.join(splitting, ["tree", "node"], "inner")
+
+        def child_sse(sw, swy, swyy):
+            return F.when(sw > 0, swyy - swy * swy / sw).otherwise(F.lit(0.0))
+
+        gains = []
+        for i in range(k):
+            lsw, lswy, lswyy = F.col(f"lw{i}"), F.col(f"lwy{i}"), F.col(f"lwyy{i}")
+            gain = -(child_sse(lsw, lswy, lswyy)
+                     + child_sse(F.col("sw") - lsw, F.col("swy") - lswy, F.col("swyy") - lswyy))
+            valid = F.try_element_at(F.col("cand"), F.lit(i + 1)).isNotNull()
+            gains.append(F.struct(F.when(valid, gain).alias("g"), F.lit(-i).alias("neg_slot"),
+                                  F.try_element_at(F.col("cand"), F.lit(i + 1)).alias("c")))
+        best = scored.select("tree", "node", (F.col("swy") / F.col("sw")).alias("value"),
+                             F.array_max(F.filter(F.array(*gains), lambda s: s["g"].isNotNull()))["c"].alias("c"))
+        best, n_split = _cache(best.select("tree", "node", "value", F.col("c.f").cast("int").alias("feature"),
+                                           F.col("c.t").alias("threshold")))
+        cached.append(best)
+        if n_split == 0:
+            break
+        node_tables.append(best.select("tree", "node", "feature", "threshold", "value"))
+        moved = rows.join(best.select("tree", "node", "feature", "threshold"), ["tree", "node"], "inner").select(
+            "_key", "x", "y", "w", "tree",
+            _child(F.col("node"), F.element_at(F.col("x"), F.col("feature") + 1) <= F.col("threshold")).alias("node"))
+        rows = _materialize(moved.repartition(parts, "tree"))
+    nodes = node_tables[0]
+    for t in node_tables[1:]:
+        nodes = nodes.unionByName(t)
+    model = ExtraTreesModel(_materialize(nodes), n_trees, task)
+    if score is not None:
+        preds = leaf_rows[0]
+        for t in leaf_rows[1:]:
+            preds = preds.unionByName(t)
+        model.scored = _materialize(preds.groupBy("_key").agg(F.avg("value").alias("prediction")))
+    for df in cached:
+        df.unpersist()
+    return model

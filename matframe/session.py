@@ -50,3 +50,24 @@ def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
         raise ValueError("spark.checkpoint.dir is not set and no fallback was given")
     sc.setCheckpointDir(fallback)
     return sc.getCheckpointDir()
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder, creating a scratch one only in local mode.
+
+    A cluster must name a shared folder in ``spark.checkpoint.dir``; only a
+    local session (where every task runs on this machine) may fall back to
+    a temporary folder.
+    """
+    sc = spark.sparkContext
+    if sc.getCheckpointDir():
+        return sc.getCheckpointDir()
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    if named:
+        sc.setCheckpointDir(named)
+        return sc.getCheckpointDir()
+    if not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a shared folder for iterative jobs")
+    import tempfile
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="matframe-checkpoint-"))
+    return sc.getCheckpointDir()
