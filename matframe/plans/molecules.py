@@ -112,3 +112,124 @@ def audit_molecules(spark: SparkSession, data_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# --- graph analytics: rings, keys, fingerprints and descriptors ------------------
+
+def _graphs_and_metrics(spark: SparkSession, data_dir: str, table: DataFrame | None = None):
+    from matframe.operators import rings
+    src = table if table is not None else read_table(spark, data_dir, "molecules")
+    g = molecules.molecule_graphs(src, _elements(spark, data_dir)).persist()
+    return g, rings.graph_metrics(g).persist()
+
+
+def ring_descriptors(spark: SparkSession, data_dir: str) -> DataFrame:
+    from matframe.operators import rings
+    g, m = _graphs_and_metrics(spark, data_dir)
+    return rings.ring_descriptors(g, m)
+
+
+def balaban_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    from matframe.operators import rings
+    _, m = _graphs_and_metrics(spark, data_dir)
+    return rings.balaban_index(m)
+
+
+def structure_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    from matframe.operators import molecule_keys
+    g, m = _graphs_and_metrics(spark, data_dir)
+    return molecule_keys.structure_keys(g, m)
+
+
+def dedupe_respelled_molecules(spark: SparkSession, data_dir: str) -> DataFrame:
+    from matframe.operators import molecule_keys
+    g, m = _graphs_and_metrics(spark, data_dir)
+    return molecule_keys.dedupe_respelled(molecules.valid(g), molecule_keys.structure_keys(g, m))
+
+
+def circular_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    from matframe.operators import molecule_keys
+    g, m = _graphs_and_metrics(spark, data_dir)
+    return molecule_keys.circular_fingerprints(g, m)
+
+
+def feature_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    from matframe.operators import molecule_keys
+    g, m = _graphs_and_metrics(spark, data_dir)
+    return molecule_keys.feature_fingerprints(g, m)
+
+
+def descriptors(spark: SparkSession, data_dir: str, table: DataFrame | None = None) -> DataFrame:
+    """All 21 raw descriptors of every valid row of ``table`` (default: molecules)."""
+    from matframe.operators import descriptors as ds
+    g, m = _graphs_and_metrics(spark, data_dir, table)
+    return ds.descriptor_frame(g, m, _elements(spark, data_dir))
+
+
+def descriptor_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    from matframe.operators import descriptors as ds
+    return ds.descriptor_table(descriptors(spark, data_dir))
+
+
+def basic_properties(spark: SparkSession, data_dir: str) -> DataFrame:
+    from matframe.operators import descriptors as ds
+    return ds.basic_properties(descriptors(spark, data_dir))
+
+
+def hbond_descriptors(spark: SparkSession, data_dir: str) -> DataFrame:
+    d = descriptors(spark, data_dir)
+    return d.select("mol_id", F.col("NumHDonors").cast("bigint").alias("num_h_donors"),
+                    F.col("NumHAcceptors").cast("bigint").alias("num_h_acceptors"))
+
+
+def rotatable_bonds(spark: SparkSession, data_dir: str) -> DataFrame:
+    return descriptors(spark, data_dir).select("mol_id", F.col("NumRotatableBonds").cast("bigint")
+                                               .alias("num_rotatable_bonds"))
+
+
+def polar_surface_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    return descriptors(spark, data_dir).select("mol_id", F.col("TPSA").alias("tpsa"))
+
+
+def logp_and_refractivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return descriptors(spark, data_dir).select("mol_id", F.col("MolLogP").alias("mol_logp"),
+                                               F.col("MolMR").alias("mol_mr"))
+
+
+def approx_surface_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    return descriptors(spark, data_dir).select("mol_id", F.col("LabuteASA").alias("labute_asa"))
+
+
+def complexity_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    return descriptors(spark, data_dir).select("mol_id", F.col("BertzCT").alias("bertz_ct"))
+
+
+# --- similarity search over the clean library ------------------------------------
+
+def _fingerprinted(spark: SparkSession, data_dir: str, table: DataFrame) -> DataFrame:
+    from matframe.operators import molecule_keys
+    g, m = _graphs_and_metrics(spark, data_dir, table)
+    return molecule_keys.circular_fingerprints(g, m)
+
+
+def similarity_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean library rows with their set fingerprint bits; invalid rows keep null bits."""
+    clean = clean_molecules(spark, data_dir)
+    fps = _fingerprinted(spark, data_dir, clean.drop("status"))
+    return clean.join(fps, "mol_id", "left").withColumn("n_bits", F.size(F.col("bits")))
+
+
+def similar_molecules(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """For each valid example, its ``k`` most similar valid library molecules with their rows."""
+    from matframe.operators import similarity
+    clean = clean_molecules(spark, data_dir).persist()
+    library = _fingerprinted(spark, data_dir, clean.where(F.col("status") == "valid").drop("status")) \
+        .withColumnRenamed("mol_id", "id")
+    examples = read_table(spark, data_dir, "examples")
+    ex_rows = examples.select(F.col("example_id").alias("mol_id"), "smiles", F.lit(None).cast("string").alias("formula"),
+                              *[F.lit(None).cast("double").alias(t) for t in molecule_tables.TARGETS], "name")
+    queries = _fingerprinted(spark, data_dir, ex_rows).withColumnRenamed("mol_id", "id")
+    top = similarity.top_k_neighbours(queries, library, k=k, n_bits=2048)
+    return top.join(clean.drop("status"), top["neighbour_id"] == clean["mol_id"], "inner").select(
+        F.col("query_id").alias("example_id"), "rank", F.col("neighbour_id").alias("mol_id"), "similarity",
+        "smiles", "name", *molecule_tables.TARGETS)
