@@ -147,11 +147,13 @@ def fit_extra_trees(train: DataFrame, key: str, features: list[str], label: str,
         .withColumn("node", F.lit(1).cast("bigint")).repartition(parts, "tree")
     rows = _materialize(rows)
     limit = MAX_LEVELS if max_depth is None else min(max_depth, MAX_LEVELS)
-    node_tables, leaf_rows, cached = [], [], []
+    rows = rows.withColumn("done", F.lit(False))
+    node_tables, cached = [], []
     train_row = F.col("w") > 0
     for depth in range(limit + 1):
+        active = rows.where(~F.col("done"))
         xs = [F.element_at(F.col("x"), j + 1) for j in range(p)]
-        stats = rows.groupBy("tree", "node").agg(
+        stats = active.groupBy("tree", "node").agg(
             F.sum("w").alias("sw"), F.sum(F.col("w") * F.col("y")).alias("swy"),
             F.sum(F.col("w") * F.col("y") * F.col("y")).alias("swyy"), F.count_if(train_row).alias("n"),
             *[F.min(F.when(train_row, xs[j])).alias(f"mn{j}") for j in range(p)],
@@ -166,20 +168,11 @@ def fit_extra_trees(train: DataFrame, key: str, features: list[str], label: str,
             (F.element_at(mins, s["f"] + 1) + _uniform(seed + 1, F.col("tree"), F.col("node"), s["f"])
              * (F.element_at(maxs, s["f"] + 1) - F.element_at(mins, s["f"] + 1))).alias("t")))
         sse = F.col("swyy") - F.col("swy") * F.col("swy") / F.col("sw")
-        dec, _ = _cache(stats.select(
+        dec = stats.select(
             "tree", "node", "sw", "swy", "swyy", (F.col("swy") / F.col("sw")).alias("value"), chosen.alias("cand"),
             ((F.col("n") < 2) | (sse <= EPS * F.greatest(F.lit(1.0), F.col("swyy"))) | (F.size(chosen) == 0)
-             | F.lit(depth >= limit)).alias("leaf")))
-        cached.append(dec)
-        leaves = dec.where(F.col("leaf"))
-        node_tables.append(leaves.select(
-            "tree", "node", F.lit(None).cast("int").alias("feature"), F.lit(None).cast("double").alias("threshold"),
-            "value"))
-        if score is not None:
-            leaf_rows.append(rows.where(F.col("w") == 0).join(
-                leaves.select("tree", "node", "value"), ["tree", "node"], "inner").select("_key", "tree", "value"))
-        splitting = dec.where(~F.col("leaf")).select("tree", "node", "sw", "swy", "swyy", "cand")
-        at = rows.join(splitting.select("tree", "node", "cand"), ["tree", "node"], "inner")
+             | F.lit(depth >= limit)).alias("leaf"))
+        at = active.join(dec.where(~F.col("leaf")).select("tree", "node", "cand"), ["tree", "node"], "inner")
         sides = [F.element_at(F.col("x"), F.try_element_at(F.col("cand"), F.lit(i + 1))["f"] + 1)
                  <= F.try_element_at(F.col("cand"), F.lit(i + 1))["t"] for i in range(k)]
         lw = [F.sum(F.when(s, F.col("w")).otherwise(0.0)).alias(f"lw{i}") for i, s in enumerate(sides)]
@@ -187,7 +180,7 @@ def fit_extra_trees(train: DataFrame, key: str, features: list[str], label: str,
         lwyy = [F.sum(F.when(s, F.col("w") * F.col("y") * F.col("y")).otherwise(0.0)).alias(f"lwyy{i}")
                 for i, s in enumerate(sides)]
         left = at.groupBy("tree", "node").agg(*lw, *lwy, *lwyy)
-        scored = left.join(splitting, ["tree", "node"], "inner")
+        scored = dec.join(left, ["tree", "node"], "left")
 
         def child_sse(sw, swy, swyy):
             return F.when(sw > 0, swyy - swy * swy / sw).otherwise(F.lit(0.0))
@@ -200,27 +193,37 @@ def fit_extra_trees(train: DataFrame, key: str, features: list[str], label: str,
             valid = F.try_element_at(F.col("cand"), F.lit(i + 1)).isNotNull()
             gains.append(F.struct(F.when(valid, gain).alias("g"), F.lit(-i).alias("neg_slot"),
                                   F.try_element_at(F.col("cand"), F.lit(i + 1)).alias("c")))
-        best = scored.select("tree", "node", (F.col("swy") / F.col("sw")).alias("value"),
-                             F.array_max(F.filter(F.array(*gains), lambda s: s["g"].isNotNull()))["c"].alias("c"))
-        best, n_split = _cache(best.select("tree", "node", "value", F.col("c.f").cast("int").alias("feature"),
-                                           F.col("c.t").alias("threshold")))
-        cached.append(best)
-        if n_split == 0:
-            break
-        node_tables.append(best.select("tree", "node", "feature", "threshold", "value"))
-        moved = rows.join(best.select("tree", "node", "feature", "threshold"), ["tree", "node"], "inner").select(
+        best = F.array_max(F.filter(F.array(*gains), lambda s: s["g"].isNotNull()))["c"]
+        level, _ = _cache(scored.select(
+            "tree", "node", "value",
+            F.when(~F.col("leaf"), best["f"]).cast("int").alias("feature"),
+            F.when(~F.col("leaf"), best["t"]).alias("threshold")))
+        cached.append(level)
+        node_tables.append(level)
+        splits_here = level.where(F.col("feature").isNotNull())
+        # Rows at a split move to a child; held-out rows at a leaf stay there,
+        # marked done; training rows at a leaf are no longer needed.
+        moved = active.join(level.select("tree", "node", "feature", "threshold"), ["tree", "node"], "inner").select(
             "_key", "x", "y", "w", "tree",
-            _child(F.col("node"), F.element_at(F.col("x"), F.col("feature") + 1) <= F.col("threshold")).alias("node"))
-        rows = _materialize(moved.repartition(parts, "tree"))
+            F.when(F.col("feature").isNull(), F.col("node")).otherwise(_child(
+                F.col("node"), F.element_at(F.col("x"), F.col("feature") + 1) <= F.col("threshold"))).alias("node"),
+            F.col("feature").isNull().alias("done")) \
+            .where(~F.col("done") | (F.col("w") == 0))
+        nxt = rows.where(F.col("done")).unionByName(moved).repartition(parts, "tree")
+        previous = rows
+        rows = _materialize(nxt)
+        previous.unpersist()
+        if splits_here.isEmpty():
+            break
     nodes = node_tables[0]
     for t in node_tables[1:]:
         nodes = nodes.unionByName(t)
     model = ExtraTreesModel(_materialize(nodes), n_trees, task)
     if score is not None:
-        preds = leaf_rows[0]
-        for t in leaf_rows[1:]:
-            preds = preds.unionByName(t)
+        leaves = model.nodes.select("tree", "node", "value")
+        preds = rows.where(F.col("done") & (F.col("w") == 0)).join(leaves, ["tree", "node"], "inner")
         model.scored = _materialize(preds.groupBy("_key").agg(F.avg("value").alias("prediction")))
+    rows.unpersist()
     for df in cached:
         df.unpersist()
     return model
