@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from matframe.functions.elements import ElementLookup
 from matframe.functions.smiles import bond_order, parse_smiles
+from matframe.session import ship_with_tasks
 
 ATOM_T = ("struct<atom_no:int,element:string,aromatic:boolean,bracket:boolean,charge:int,"
           "written_h:int,h_count:int,double:boolean>")
@@ -254,3 +255,5 @@ def atom_count_descriptors(graphs: DataFrame) -> DataFrame:
     frac = F.when(F.size(carbons) > 0, sp3 / F.size(carbons)).otherwise(F.lit(0.0))
     return valid(graphs).select("mol_id", heavy.cast("bigint").alias("heavy_atom_count"),
                                 hetero.cast("bigint").alias("num_heteroatoms"), frac.alias("fraction_csp3"))
+
+ship_with_tasks(__name__)

@@ -16,6 +16,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matframe.operators.molecules import ATOM_T, BOND_T
+from matframe.session import ship_with_tasks
+
 
 def _components(n, adj):
     comp = [-1] * n
@@ -110,7 +113,11 @@ def balaban_j(n, bonds, parts):
 
 
 def graph_metrics(graphs: DataFrame) -> DataFrame:
-    """(mol_id, parts, rings, balaban_j) for every valid molecule."""
+    """(mol_id, atoms, bonds, parts, rings, balaban_j) for every valid molecule.
+
+    Atoms and bonds pass through, so later steps need no join back to the
+    graph table.
+    """
     valid = graphs.where(F.col("status") == "valid").select("mol_id", "atoms", "bonds")
 
     def run(batches):
@@ -127,10 +134,11 @@ def graph_metrics(graphs: DataFrame) -> DataFrame:
                 parts_col.append(parts)
                 rings_col.append(smallest_rings(n, bl))
                 j_col.append(balaban_j(n, bl, parts))
-            yield pd.DataFrame({"mol_id": pdf["mol_id"], "parts": parts_col, "rings": rings_col,
-                                "balaban_j": j_col})
+            yield pd.DataFrame({"mol_id": pdf["mol_id"], "atoms": pdf["atoms"], "bonds": pdf["bonds"],
+                                "parts": parts_col, "rings": rings_col, "balaban_j": j_col})
 
-    return valid.mapInPandas(run, "mol_id bigint, parts int, rings array<array<int>>, balaban_j double")
+    return valid.mapInPandas(run, f"mol_id bigint, atoms array<{ATOM_T}>, bonds array<{BOND_T}>, parts int, "
+                                  "rings array<array<int>>, balaban_j double")
 
 
 def with_ring_flags(graphs: DataFrame, metrics: DataFrame) -> DataFrame:
@@ -139,7 +147,10 @@ def with_ring_flags(graphs: DataFrame, metrics: DataFrame) -> DataFrame:
     A ring is aromatic when all its atoms are written lower-case, or when it
     has six C or N atoms and three double bonds alternating inside it.
     """
-    g = graphs.where(F.col("status") == "valid").select("mol_id", "atoms", "bonds").join(metrics, "mol_id")
+    if "atoms" in metrics.columns:
+        g = metrics
+    else:
+        g = graphs.where(F.col("status") == "valid").select("mol_id", "atoms", "bonds").join(metrics, "mol_id")
 
     def ring_bonds(r):
         return F.filter(F.col("bonds"), lambda b: F.array_contains(r, b["a"]) & F.array_contains(r, b["b"]))
@@ -177,3 +188,5 @@ def ring_descriptors(graphs: DataFrame, metrics: DataFrame) -> DataFrame:
 
 def balaban_index(metrics: DataFrame) -> DataFrame:
     return metrics.select("mol_id", "balaban_j")
+
+ship_with_tasks(__name__)

@@ -71,3 +71,19 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     import tempfile
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="matframe-checkpoint-"))
     return sc.getCheckpointDir()
+
+
+def ship_with_tasks(module_name: str) -> None:
+    """Send a module's functions to Python workers by value.
+
+    Modules whose functions run inside tasks (``mapInPandas`` helpers) call
+    this, so executors do not need the package installed to run them.
+    """
+    import sys
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    module = sys.modules.get(module_name)
+    if module is not None and hasattr(cloudpickle, "register_pickle_by_value"):
+        cloudpickle.register_pickle_by_value(module)
