@@ -1,15 +1,63 @@
 """Feature analysis: correlations with targets and between features.
 
-All correlations of a table come out of one aggregation.  Each uses only
-the rows where both values are present, and is undefined (null, never an
-error) with fewer than two such rows or with a constant side.
+All correlations of a table come out of one pass.  Each uses only the rows
+where both values are present, and is undefined (null, never an error)
+with fewer than two such rows or with a constant side.
+
+For many pairs the pass sums per-row outer products of the centred values
+and of their presence masks as one vector (MLlib ``Summarizer``), so the
+aggregation stays a single function however many pairs there are; the
+pairwise statistics are then read off the summed matrices.
 """
 
 from __future__ import annotations
 
+import math
+
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+RELATIVE_ZERO = 1e-12
+
+
+def pairwise_pearson(df: DataFrame, columns: list[str]) -> dict[tuple[int, int], float]:
+    """Pearson r for every pair (i < j) over pairwise-complete rows; undefined pairs are absent."""
+    k = len(columns)
+    means = df.agg(*[F.avg(F.col(c).cast("double")).alias(f"m{i}") for i, c in enumerate(columns)]).first()
+    centred = [F.coalesce(F.col(c).cast("double") - F.lit(means[f"m{i}"] if means[f"m{i}"] is not None else 0.0),
+                          F.lit(0.0)) for i, c in enumerate(columns)]
+    present = [F.when(F.col(c).isNotNull(), 1.0).otherwise(0.0) for c in columns]
+    cvec = F.array(*centred)
+    mvec = F.array(*present)
+    staged = df.select(cvec.alias("c"), mvec.alias("m"))
+
+    def outer(a, b):
+        return F.flatten(F.transform(a, lambda x: F.transform(b, lambda y: x * y)))
+    sq = F.transform(F.col("c"), lambda x: x * x)
+    stacked = F.concat(outer(F.col("m"), F.col("m")), outer(F.col("c"), F.col("m")), outer(sq, F.col("m")),
+                       outer(F.col("c"), F.col("c")))
+    total = staged.select(array_to_vector(stacked).alias("v")).select(Summarizer.sum(F.col("v")).alias("s")).first()
+    if total is None or total["s"] is None:
+        return {}
+    flat = total["s"].toArray()
+    n, a, b, pxy = (flat[i * k * k:(i + 1) * k * k].reshape(k, k) for i in range(4))
+    out = {}
+    for i in range(k):
+        for j in range(i + 1, k):
+            nij = n[i, j]
+            if nij < 2:
+                continue
+            sxx = b[i, j] - a[i, j] ** 2 / nij
+            syy = b[j, i] - a[j, i] ** 2 / nij
+            sxy = pxy[i, j] - a[i, j] * a[j, i] / nij
+            if sxx <= RELATIVE_ZERO * max(b[i, j], 1e-300) or syy <= RELATIVE_ZERO * max(b[j, i], 1e-300):
+                continue
+            r = sxy / math.sqrt(sxx * syy)
+            out[(i, j)] = float(min(1.0, max(-1.0, r)))
+    return out
+
 
 def pearson(y: Column, x: Column) -> Column:
     """Pearson r over rows where both are non-null; null when undefined."""
@@ -20,11 +68,11 @@ def pearson(y: Column, x: Column) -> Column:
 
 def target_correlations(df: DataFrame, features: list[str], targets: list[str], top: int = 10) -> DataFrame:
     """Per target, the ``top`` features by absolute correlation (ties by name)."""
-    pairs = [(t, f) for t in targets for f in features]
-    agg = df.agg(*[F.abs(pearson(F.col(t), F.col(f))).alias(f"c{i}") for i, (t, f) in enumerate(pairs)])
-    long = agg.select(F.explode(F.array(*[
-        F.struct(F.lit(t).alias("target"), F.lit(f).alias("feature"), F.col(f"c{i}").alias("absolute_correlation"))
-        for i, (t, f) in enumerate(pairs)])).alias("r")).select("r.*").where(F.col("absolute_correlation").isNotNull())
+    cols = targets + features
+    r = pairwise_pearson(df, cols)
+    nt = len(targets)
+    rows = [(targets[i], features[j - nt], abs(v)) for (i, j), v in r.items() if i < nt <= j]
+    long = df.sparkSession.createDataFrame(rows, "target string, feature string, absolute_correlation double")
     # ``long`` holds at most targets x features rows.
     w = Window.partitionBy("target").orderBy(F.desc("absolute_correlation"), "feature")
     ranked = long.withColumn("rank", F.row_number().over(w).cast("bigint")).where(F.col("rank") <= top)
@@ -33,12 +81,9 @@ def target_correlations(df: DataFrame, features: list[str], targets: list[str],
 
 def correlated_feature_pairs(df: DataFrame, features: list[str], threshold: float = 0.95) -> DataFrame:
     """Feature pairs (a before b in column order) with |r| >= threshold, strongest first."""
-    pairs = [(i, j) for i in range(len(features)) for j in range(i + 1, len(features))]
-    agg = df.agg(*[F.abs(pearson(F.col(features[i]), F.col(features[j]))).alias(f"c{i}_{j}") for i, j in pairs])
-    long = agg.select(F.explode(F.array(*[
-        F.struct(F.lit(features[i]).alias("feature_a"), F.lit(features[j]).alias("feature_b"),
-                 F.lit(i).alias("_ia"), F.lit(j).alias("_ib"), F.col(f"c{i}_{j}").alias("absolute_correlation"))
-        for i, j in pairs])).alias("r")).select("r.*")
-    strong = long.where(F.col("absolute_correlation") >= threshold)
-    return strong.orderBy(F.desc("absolute_correlation"), "_ia", "_ib") \
+    r = pairwise_pearson(df, features)
+    rows = [(features[i], features[j], i, j, abs(v)) for (i, j), v in r.items() if abs(v) >= threshold]
+    out = df.sparkSession.createDataFrame(
+        rows, "feature_a string, feature_b string, _ia int, _ib int, absolute_correlation double")
+    return out.orderBy(F.desc("absolute_correlation"), "_ia", "_ib") \
         .select("feature_a", "feature_b", "absolute_correlation")
