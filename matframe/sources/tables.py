@@ -126,13 +126,20 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one table with its declared schema (inferred only for unknown names)."""
+def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """Read one table with its declared schema (inferred only for unknown names).
+
+    ``fmt`` names any Spark source format (for example ``delta`` where that
+    connector is installed); the path is ``<data_dir>/<name>.parquet`` for
+    Parquet and ``<data_dir>/<name>`` otherwise.
+    """
     reader = spark.read
     schema = SCHEMAS.get(name)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(table_path(data_dir, name))
+    if fmt == "parquet":
+        return reader.parquet(table_path(data_dir, name))
+    return reader.format(fmt).load(os.path.join(data_dir, name))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
