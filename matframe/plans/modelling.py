@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from matframe.operators import features as feat
 from matframe.operators import metrics, models, splits
 from matframe.operators.models import ModelSpec
-from matframe.operators.preprocess import balanced_class_weights, fit_median_imputer
+from matframe.operators.preprocess import balanced_class_weights
 from matframe.plans import crystal
 
 DEFAULT_TARGET = "formation_energy_per_atom"
@@ -159,12 +159,10 @@ def importance_table(table: DataFrame, features: list[str], top: int, spec: Mode
     rows_out = []
     for target in feat.TARGETS:
         rows = table.where(F.col(target).isNotNull())
-        imputer = fit_median_imputer(rows, features)
         model = models.fit(rows, features, target, "random_forest", "regression", spec)
         imp = dict(models.feature_importances(model))
         for f in features:
             rows_out.append((target, f, float(imp.get(f, 0.0))))
-        del imputer
     df = spark.createDataFrame(rows_out, "target string, feature string, importance double")
     w = Window.partitionBy("target").orderBy(F.desc("importance"), "feature")
     ranked = df.withColumn("rank", F.row_number().over(w).cast("bigint")).where(F.col("rank") <= top)
