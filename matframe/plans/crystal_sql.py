@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the crystal-track jobs.
+"""Expected results of the crystal-track jobs, stated as DuckDB SQL.
 
 Each constant states, over the raw tables registered as views under their
 own names, what the matching job returns.  They are independent
