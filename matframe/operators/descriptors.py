@@ -132,8 +132,8 @@ def _entropy_term(counts: Column) -> Column:
                   - F.aggregate(counts, F.lit(0.0), lambda acc, c: acc + c * F.log2(c))).otherwise(F.lit(0.0))
 
 
-def _bertz(enriched: Column) -> Column:
-    """Bertz-style complexity: information in bond-pair classes plus in the element mix."""
+def _bond_pairs(enriched: Column) -> Column:
+    """Class label of every pair of bonds sharing an atom (centre element and both bond ends)."""
     def bond_label(n):
         return F.concat(n["o"]["element"], n["order"].cast("string"))
 
@@ -146,13 +146,29 @@ def _bertz(enriched: Column) -> Column:
                 F.element_at(labels, i), F.element_at(labels, j))), ","))))
         return F.flatten(nested)
 
-    pairs = F.filter(F.flatten(F.transform(enriched, pairs_at)), lambda p: p.isNotNull())
-    pair_counts = F.transform(F.array_distinct(pairs),
-                              lambda k: F.size(F.filter(pairs, lambda p: p == k)).cast("double"))
-    elems = F.transform(enriched, lambda x: x["a"]["element"])
-    elem_counts = F.transform(F.array_distinct(elems),
-                              lambda k: F.size(F.filter(elems, lambda e: e == k)).cast("double"))
-    return _entropy_term(pair_counts) + _entropy_term(elem_counts)
+    return F.array_sort(F.filter(F.flatten(F.transform(enriched, pairs_at)), lambda p: p.isNotNull()))
+
+
+def _run_lengths(sorted_values: Column) -> Column:
+    """Counts of equal neighbours in a sorted array, in one pass."""
+    state = F.aggregate(
+        sorted_values,
+        F.struct(F.lit(None).cast("string").alias("prev"), F.array().cast("array<double>").alias("counts")),
+        lambda acc, v: F.when(acc["prev"].isNotNull() & (acc["prev"] == v), F.struct(
+            acc["prev"].alias("prev"),
+            F.concat(F.slice(acc["counts"], 1, F.greatest(F.size(acc["counts"]) - 1, F.lit(0))),
+                     F.array(F.element_at(acc["counts"], -1) + 1)).alias("counts")))
+        .otherwise(F.struct(v.alias("prev"), F.concat(acc["counts"], F.array(F.lit(1.0))).alias("counts"))))
+    return state["counts"]
+
+
+def _bertz(pairs: Column, elements_sorted: Column) -> Column:
+    """Bertz-style complexity: information in bond-pair classes plus in the element mix.
+
+    Both inputs are sorted arrays computed once per row (columns), so each
+    is scanned a single time.
+    """
+    return _entropy_term(_run_lengths(pairs)) + _entropy_term(_run_lengths(elements_sorted))
 
 
 def descriptor_frame(graphs: DataFrame, metrics: DataFrame, elements: ElementLookup) -> DataFrame:
@@ -161,31 +177,35 @@ def descriptor_frame(graphs: DataFrame, metrics: DataFrame, elements: ElementLoo
     atoms, bonds = F.col("atoms"), F.col("bonds")
     x = _enriched(atoms, bonds)
     staged = base.withColumn("_x", x)
+    staged = staged.withColumn("_pairs", _bond_pairs(F.col("_x"))) \
+        .withColumn("_elems", F.array_sort(F.transform(atoms, lambda a: a["element"])))
     ex = F.col("_x")
     mass = elements.property_map("atomic_mass")
     mono = elements.property_map("monoisotopic_mass")
     h_mass = F.try_element_at(mass, F.lit("H"))
     h_mono = F.try_element_at(mono, F.lit("H"))
-    in_ring = F.flatten(F.transform(F.col("rings"), lambda r: r))
     ring_info = F.col("ring_info")
 
     def bond_in_ring(b):
         return F.exists(F.col("rings"), lambda r: F.array_contains(r, b["a"]) & F.array_contains(r, b["b"]))
 
+    def at(i):
+        return F.element_at(ex, i + 1)
+
     def degree(i):
-        return F.size(F.filter(bonds, lambda b: (b["a"] == i) | (b["b"] == i)))
+        return F.size(at(i)["nb"])
 
     def in_triple(i):
-        return F.exists(bonds, lambda b: ((b["a"] == i) | (b["b"] == i)) & (b["order"] == 3.0))
+        return F.exists(at(i)["nb"], lambda n: n["order"] == 3.0)
+
+    def carbonyl_carbon(i):
+        return (at(i)["a"]["element"] == "C") & F.exists(
+            at(i)["nb"], lambda n: (n["o"]["element"] == "O") & (n["order"] == 2.0))
 
     def amide(b):
-        def is_carbonyl_c(i):
-            return (F.element_at(atoms, i + 1)["element"] == "C") & F.exists(bonds, lambda c: (
-                ((c["a"] == i) & (F.element_at(atoms, c["b"] + 1)["element"] == "O"))
-                | ((c["b"] == i) & (F.element_at(atoms, c["a"] + 1)["element"] == "O"))) & (c["order"] == 2.0))
-        ea = F.element_at(atoms, b["a"] + 1)["element"]
-        eb = F.element_at(atoms, b["b"] + 1)["element"]
-        return ((ea == "N") & is_carbonyl_c(b["b"])) | ((eb == "N") & is_carbonyl_c(b["a"]))
+        ea = at(b["a"])["a"]["element"]
+        eb = at(b["b"])["a"]["element"]
+        return ((ea == "N") & carbonyl_carbon(b["b"])) | ((eb == "N") & carbonyl_carbon(b["a"]))
 
     rotatable = _count(bonds, lambda b: (b["order"] == 1.0) & ~b["aromatic"] & ~bond_in_ring(b)
                        & (degree(b["a"]) > 1) & (degree(b["b"]) > 1) & ~amide(b)
@@ -219,9 +239,8 @@ def descriptor_frame(graphs: DataFrame, metrics: DataFrame, elements: ElementLoo
         "MolMR": _sum(ex, lambda v: _mr_atom(v, mr_map)),
         "LabuteASA": _sum(ex, lambda v: _asa_atom(v, radius, covalent)),
         "BalabanJ": F.col("balaban_j"),
-        "BertzCT": _bertz(ex),
+        "BertzCT": _bertz(F.col("_pairs"), F.col("_elems")),
     }
-    del in_ring
     return staged.select("mol_id", *[c.alias(n) for n, c in cols.items()])
 
 
