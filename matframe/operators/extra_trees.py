@@ -71,6 +71,7 @@ class ExtraTreesModel:
     nodes: DataFrame
     n_trees: int
     task: str
+    scored: DataFrame | None = None
 
     def predict(self, rows: DataFrame, key: str, features: list[str]) -> DataFrame:
         """Route rows through every tree; adds ``prediction`` (and ``probability``)."""

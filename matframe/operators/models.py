@@ -121,7 +121,7 @@ def load_model(spark, path: str) -> FittedModel:
     meta = json.loads(spark.read.text(os.path.join(path, "metadata")).first()[0])
     imp = MedianImputerModel(meta["imputer"]["medians"], meta["imputer"]["dropped"])
     pipeline = forest = None
-    if os.path.exists(os.path.join(path, "pipeline")) or meta["kind"] != "extra_trees":
+    if meta["kind"] != "extra_trees":
         pipeline = PipelineModel.load(os.path.join(path, "pipeline"))
     else:
         forest = extra_trees.ExtraTreesModel.load(spark, os.path.join(path, "forest"))
