@@ -35,65 +35,45 @@ def parse_formula(formula: Column, elements: ElementLookup) -> Column:
     structs in order of first appearance.
     """
     tokens = F.regexp_extract_all(formula, F.lit("(" + _TOKEN + ")"), 1)
+    symbols = elements.symbol_set()
+
+    def add_element(items, el, amount):
+        # Repeated elements are summed into the entry already present.
+        seen = F.exists(items, lambda e: e["element"] == el)
+        bumped = F.transform(items, lambda e: F.when(e["element"] == el, F.struct(
+            e["element"].alias("element"), (e["amount"] + amount).alias("amount"))).otherwise(e))
+        return F.when(seen, bumped).otherwise(
+            F.concat(items, F.array(F.struct(el.alias("element"), amount.alias("amount")))))
+
     # Walk the tokens right to left keeping a stack of group multipliers,
     # so every element learns the product of the groups around it.
-    walked = F.aggregate(
-        F.reverse(tokens),
-        F.struct(
-            F.array(F.lit(1.0)).alias("stack"),
-            F.array().cast(ENTRY_TYPE).alias("items"),
-            F.lit(True).alias("ok"),
-        ),
-        lambda acc, t: F.when(
-            t.startswith(")"),
-            F.struct(
-                F.concat(
-                    F.array(F.coalesce(F.regexp_extract(t, "^\\)(.*)$", 1).try_cast("double"), F.lit(1.0))
-                            * F.element_at(acc["stack"], 1)),
-                    acc["stack"]).alias("stack"),
-                acc["items"].alias("items"),
-                acc["ok"].alias("ok"),
-            ),
-        ).when(
-            t == "(",
-            F.struct(
-                F.when(F.size(acc["stack"]) > 1,
-                       F.slice(acc["stack"], 2, F.greatest(F.size(acc["stack"]) - 1, F.lit(1))))
-                .otherwise(acc["stack"]).alias("stack"),
-                acc["items"].alias("items"),
-                (acc["ok"] & (F.size(acc["stack"]) > 1)).alias("ok"),
-            ),
-        ).otherwise(
-            F.struct(
-                acc["stack"].alias("stack"),
-                F.concat(acc["items"], F.array(F.struct(
-                    F.regexp_extract(t, "^([A-Z][a-z]?)", 1).alias("element"),
-                    (F.coalesce(F.regexp_extract(t, "^[A-Z][a-z]?(.*)$", 1).try_cast("double"), F.lit(1.0))
-                     * F.element_at(acc["stack"], 1)).alias("amount"),
-                ))).alias("items"),
-                acc["ok"].alias("ok"),
-            ),
-        ),
-    )
-    items = walked["items"]
-    keys = F.array_distinct(F.reverse(F.transform(items, lambda x: x["element"])))
-    summed = F.filter(
-        F.transform(keys, lambda k: F.struct(
-            k.alias("element"),
-            F.aggregate(F.filter(items, lambda x: x["element"] == k), F.lit(0.0),
-                        lambda a, x: a + x["amount"]).alias("amount"))),
-        lambda e: e["amount"] > 0)
-    known = F.forall(keys, lambda k: F.array_contains(elements.symbol_set(), k))
-    valid = (
-        formula.isNotNull()
-        & formula.rlike(FORMULA_SYNTAX)
-        & ~formula.contains("()")
-        & walked["ok"]
-        & (F.size(walked["stack"]) == 1)
-        & known
-        & (F.size(summed) > 0)
-    )
-    return F.when(valid, summed)
+    def step(acc, t):
+        top = F.element_at(acc["stack"], 1)
+        close = F.struct(
+            F.concat(F.array(F.coalesce(F.regexp_extract(t, "^\\)(.*)$", 1).try_cast("double"), F.lit(1.0)) * top),
+                     acc["stack"]).alias("stack"),
+            acc["items"].alias("items"), acc["ok"].alias("ok"))
+        open_ = F.struct(
+            F.when(F.size(acc["stack"]) > 1, F.filter(acc["stack"], lambda x, i: i > 0))
+            .otherwise(acc["stack"]).alias("stack"),
+            acc["items"].alias("items"), (acc["ok"] & (F.size(acc["stack"]) > 1)).alias("ok"))
+        el = F.regexp_extract(t, "^([A-Z][a-z]?)", 1)
+        amount = F.coalesce(F.regexp_extract(t, "^[A-Z][a-z]?(.*)$", 1).try_cast("double"), F.lit(1.0)) * top
+        atom = F.struct(acc["stack"].alias("stack"), add_element(acc["items"], el, amount).alias("items"),
+                        acc["ok"].alias("ok"))
+        return F.when(t.startswith(")"), close).when(t == "(", open_).otherwise(atom)
+
+    def finish(acc):
+        kept = F.filter(F.reverse(acc["items"]), lambda e: e["amount"] > 0)
+        valid = (acc["ok"] & (F.size(acc["stack"]) == 1)
+                 & F.forall(acc["items"], lambda e: F.array_contains(symbols, e["element"]))
+                 & (F.size(kept) > 0))
+        return F.when(valid, kept)
+
+    init = F.struct(F.array(F.lit(1.0)).alias("stack"), F.array().cast(ENTRY_TYPE).alias("items"),
+                    F.lit(True).alias("ok"))
+    syntax_ok = formula.isNotNull() & formula.rlike(FORMULA_SYNTAX) & ~formula.contains("()")
+    return F.when(syntax_ok, F.aggregate(F.reverse(tokens), init, step, finish))
 
 
 def composition_entries(composition: Column) -> Column:
