@@ -16,6 +16,7 @@ from matframe.operators import audit, cleaning, composition, features, preproces
 from matframe.plans import crystal, modelling
 from matframe.plans import molecules as molecule_jobs
 from matframe.sources.sinks import write_documents, write_json_lines, write_table
+from matframe.session import materialize
 from matframe.sources.tables import read_table
 
 
@@ -122,8 +123,8 @@ def run_benchmarks(spark: SparkSession, data_dir: str, out_dir: str, grouped: bo
     """Run the twelve-fit benchmark, saving every model and the result tables."""
     if grouped:
         reduced = modelling._reduced(spark, data_dir)
-        advanced = features.with_double_features(crystal.build_ml_table(spark, data_dir),
-                                                 features.ADVANCED_FEATURES).persist()
+        advanced = materialize(features.with_double_features(crystal.build_ml_table(spark, data_dir),
+                                                             features.ADVANCED_FEATURES))
         tables = {"reduced": modelling.run_benchmark(reduced, features.REDUCED_FEATURES, spec,
                                                      _path(out_dir, "models_reduced"), grouped=True),
                   "advanced": modelling.run_benchmark(advanced, features.ADVANCED_FEATURES, spec,

@@ -17,6 +17,7 @@ from matframe.operators import metrics, models, splits
 from matframe.operators.models import ModelSpec
 from matframe.operators.preprocess import balanced_class_weights
 from matframe.plans import crystal
+from matframe.session import materialize
 
 DEFAULT_TARGET = "formation_energy_per_atom"
 KEY = "material_id"
@@ -49,7 +50,8 @@ def _classification(reduced: DataFrame, features: list[str], kind: str, spec: Mo
 
 
 def _reduced(spark: SparkSession, data_dir: str) -> DataFrame:
-    return crystal.reduced_table(spark, data_dir).persist()
+    """The reduced table stored once with a short plan, since every fit starts from it."""
+    return materialize(crystal.reduced_table(spark, data_dir))
 
 
 def random_forest_regression(spark: SparkSession, data_dir: str, target: str = DEFAULT_TARGET) -> DataFrame:
@@ -146,7 +148,7 @@ def benchmark_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_grouped(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twelve fits on one formula-grouped split, for the reduced and the advanced tables."""
     reduced = _reduced(spark, data_dir)
-    advanced = feat.with_double_features(crystal.build_ml_table(spark, data_dir), feat.ADVANCED_FEATURES).persist()
+    advanced = materialize(feat.with_double_features(crystal.build_ml_table(spark, data_dir), feat.ADVANCED_FEATURES))
     a = run_benchmark(reduced, feat.REDUCED_FEATURES, grouped=True)
     b = run_benchmark(advanced, feat.ADVANCED_FEATURES, grouped=True)
     return a.select(F.lit("reduced").alias("feature_set"), "*").unionByName(
@@ -171,11 +173,11 @@ def importance_table(table: DataFrame, features: list[str], top: int, spec: Mode
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top 15 features by forest importance per target, on the 39-column table."""
-    ml = feat.with_double_features(crystal.merge_structure_features(spark, data_dir), feat.ML_FEATURES).persist()
+    ml = materialize(feat.with_double_features(crystal.merge_structure_features(spark, data_dir), feat.ML_FEATURES))
     return importance_table(ml, feat.ML_FEATURES, 15)
 
 
 def advanced_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top 20 features by forest importance per target, on the advanced table."""
-    adv = feat.with_double_features(crystal.build_ml_table(spark, data_dir), feat.ADVANCED_FEATURES).persist()
+    adv = materialize(feat.with_double_features(crystal.build_ml_table(spark, data_dir), feat.ADVANCED_FEATURES))
     return importance_table(adv, feat.ADVANCED_FEATURES, 20)

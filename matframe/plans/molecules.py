@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from matframe.functions.elements import ElementLookup
 from matframe.operators import audit, molecule_tables, molecules, splits
+from matframe.session import materialize
 from matframe.sources.tables import read_table
 
 
@@ -117,10 +118,11 @@ def audit_molecules(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- graph analytics: rings, keys, fingerprints and descriptors ------------------
 
 def _graphs_and_metrics(spark: SparkSession, data_dir: str, table: DataFrame | None = None):
+    """Graphs and ring metrics, each stored once with a short plan for the steps that reuse them."""
     from matframe.operators import rings
     src = table if table is not None else read_table(spark, data_dir, "molecules")
-    g = molecules.molecule_graphs(src, _elements(spark, data_dir)).persist()
-    return g, rings.graph_metrics(g).persist()
+    g = materialize(molecules.molecule_graphs(src, _elements(spark, data_dir)))
+    return g, materialize(rings.graph_metrics(g))
 
 
 def ring_descriptors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -222,7 +224,7 @@ def similarity_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_molecules(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """For each valid example, its ``k`` most similar valid library molecules with their rows."""
     from matframe.operators import similarity
-    clean = clean_molecules(spark, data_dir).persist()
+    clean = materialize(clean_molecules(spark, data_dir))
     library = _fingerprinted(spark, data_dir, clean.where(F.col("status") == "valid").drop("status")) \
         .withColumnRenamed("mol_id", "id")
     examples = read_table(spark, data_dir, "examples")

@@ -87,3 +87,17 @@ def ship_with_tasks(module_name: str) -> None:
     module = sys.modules.get(module_name)
     if module is not None and hasattr(cloudpickle, "register_pickle_by_value"):
         cloudpickle.register_pickle_by_value(module)
+
+
+def materialize(df):
+    """Checkpoint a DataFrame that many later plans start from.
+
+    Caching keeps the rows but not a short plan: every DataFrame derived
+    from a cached one still carries (and re-analyzes) the whole plan behind
+    it.  A checkpoint replaces that plan with a scan of the stored rows.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    cached = df.persist()
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
