@@ -378,3 +378,23 @@ ranked AS (
          feature, absolute_correlation
   FROM long WHERE absolute_correlation IS NOT NULL)
 SELECT * FROM ranked WHERE rank <= 10"""
+
+
+def _hash_order(key: str, seed: int = 42) -> str:
+    return f"CAST(('0x' || substr(md5('{seed}:' || CAST({key} AS VARCHAR)), 1, 15)) AS BIGINT)"
+
+
+HOLDOUT_SPLIT_SQL = f"""
+WITH ml AS ({MERGE_STRUCTURE_FEATURES_SQL}),
+rows_ AS (SELECT material_id FROM ml WHERE formation_energy_per_atom IS NOT NULL),
+ranked AS (SELECT material_id, row_number() OVER (ORDER BY {_hash_order('material_id')}, material_id) - 1 AS r,
+                  count(*) OVER () AS n FROM rows_)
+SELECT material_id, CASE WHEN r < (n * 20 + 99) // 100 THEN 'test' ELSE 'train' END AS split FROM ranked"""
+
+GROUPED_SPLIT_SQL = f"""
+WITH ml AS ({MERGE_STRUCTURE_FEATURES_SQL}),
+groups AS (SELECT DISTINCT formula FROM ml WHERE formula IS NOT NULL),
+ranked AS (SELECT formula, row_number() OVER (ORDER BY {_hash_order('formula')}, formula) - 1 AS r,
+                  count(*) OVER () AS g FROM groups)
+SELECT m.material_id, m.formula, CASE WHEN r < (g * 80) // 100 THEN 'train' ELSE 'test' END AS split
+FROM ml m JOIN ranked USING (formula)"""

@@ -104,3 +104,8 @@ def test_impute_and_standardize_queries(spark, sf001):
     assert crystal.standardize(spark, sf001).columns == ["material_id", *REDUCED_FEATURES]
     terms = crystal.ridge_regression(spark, sf001).collect()
     assert terms[0].term == "intercept"
+
+
+@pytest.mark.parametrize("name,sql", [("holdout_split", "HOLDOUT_SPLIT_SQL"), ("grouped_split", "GROUPED_SPLIT_SQL")])
+def test_splits_match_global_order(spark, sf01, name, sql):
+    assert_same_rows(getattr(crystal, name)(spark, sf01), getattr(crystal_sql, sql), sf01)
