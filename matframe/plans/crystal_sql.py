@@ -398,3 +398,43 @@ ranked AS (SELECT formula, row_number() OVER (ORDER BY {_hash_order('formula')},
                   count(*) OVER () AS g FROM groups)
 SELECT m.material_id, m.formula, CASE WHEN r < (g * 80) // 100 THEN 'train' ELSE 'test' END AS split
 FROM ml m JOIN ranked USING (formula)"""
+
+_REDUCED_FEATURES = [f for f in _ML_FEATURES if f not in (
+    "composition_nelements", "structure_volume", "structure_nsites", "structure_volume_per_atom")]
+
+STRATIFIED_SPLIT_SQL = f"""
+WITH ml AS ({MERGE_STRUCTURE_FEATURES_SQL}),
+rows_ AS (SELECT material_id, is_stable FROM ml WHERE is_stable IS NOT NULL),
+classes AS (SELECT is_stable, count(*) AS n_c FROM rows_ GROUP BY is_stable),
+quota AS (SELECT is_stable, (n_c * 20) // 100 AS base,
+                 row_number() OVER (ORDER BY (n_c * 20) % 100 DESC, is_stable) AS extra_rank,
+                 ((sum(n_c) OVER ()) * 20 + 99) // 100 - sum((n_c * 20) // 100) OVER () AS spare
+          FROM classes),
+ranked AS (SELECT material_id, is_stable,
+                  row_number() OVER (PARTITION BY is_stable ORDER BY {_hash_order('material_id')}, material_id) - 1 AS r
+           FROM rows_)
+SELECT r.material_id, r.is_stable,
+       CASE WHEN r.r < q.base + CASE WHEN q.extra_rank <= q.spare THEN 1 ELSE 0 END THEN 'test' ELSE 'train' END AS split
+FROM ranked r JOIN quota q USING (is_stable)"""
+
+BALANCED_CLASS_WEIGHTS_SQL = f"""
+WITH ml AS ({MERGE_STRUCTURE_FEATURES_SQL}),
+rows_ AS (SELECT material_id, is_stable FROM ml WHERE is_stable IS NOT NULL),
+classes AS (SELECT is_stable, count(*) AS n_c FROM rows_ GROUP BY is_stable)
+SELECT r.material_id, r.is_stable,
+       (SELECT count(*) FROM rows_) / ((SELECT count(*) FROM classes) * c.n_c) AS weight
+FROM rows_ r JOIN classes c USING (is_stable)"""
+
+IMPUTE_MEDIAN_SQL = f"""
+WITH ml AS ({MERGE_STRUCTURE_FEATURES_SQL}),
+med AS (SELECT {", ".join(f"median(CAST({f} AS DOUBLE)) AS m_{f}" for f in _REDUCED_FEATURES)} FROM ml)
+SELECT material_id, {", ".join(f"coalesce(CAST({f} AS DOUBLE), m_{f}) AS {f}" for f in _REDUCED_FEATURES)}
+FROM ml, med"""
+
+STANDARDIZE_SQL = f"""
+WITH ml AS ({MERGE_STRUCTURE_FEATURES_SQL}),
+st AS (SELECT {", ".join(f"avg(CAST({f} AS DOUBLE)) AS m_{f}, stddev_pop(CAST({f} AS DOUBLE)) AS s_{f}"
+                        for f in _REDUCED_FEATURES)} FROM ml)
+SELECT material_id, {", ".join(f"CASE WHEN s_{f} = 0 OR s_{f} IS NULL THEN CAST({f} AS DOUBLE) - m_{f} "
+                              f"ELSE (CAST({f} AS DOUBLE) - m_{f}) / s_{f} END AS {f}" for f in _REDUCED_FEATURES)}
+FROM ml, st"""

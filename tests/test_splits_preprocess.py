@@ -109,3 +109,11 @@ def test_impute_and_standardize_queries(spark, sf001):
 @pytest.mark.parametrize("name,sql", [("holdout_split", "HOLDOUT_SPLIT_SQL"), ("grouped_split", "GROUPED_SPLIT_SQL")])
 def test_splits_match_global_order(spark, sf01, name, sql):
     assert_same_rows(getattr(crystal, name)(spark, sf01), getattr(crystal_sql, sql), sf01)
+
+
+@pytest.mark.parametrize("name,sql", [("stratified_split", "STRATIFIED_SPLIT_SQL"),
+                                      ("balanced_class_weights", "BALANCED_CLASS_WEIGHTS_SQL"),
+                                      ("impute_median", "IMPUTE_MEDIAN_SQL"),
+                                      ("standardize", "STANDARDIZE_SQL")])
+def test_preprocessing_matches_sql(spark, sf01, name, sql):
+    assert_same_rows(getattr(crystal, name)(spark, sf01), getattr(crystal_sql, sql), sf01)
