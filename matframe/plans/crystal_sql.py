@@ -438,3 +438,22 @@ st AS (SELECT {", ".join(f"avg(CAST({f} AS DOUBLE)) AS m_{f}, stddev_pop(CAST({f
 SELECT material_id, {", ".join(f"CASE WHEN s_{f} = 0 OR s_{f} IS NULL THEN CAST({f} AS DOUBLE) - m_{f} "
                               f"ELSE (CAST({f} AS DOUBLE) - m_{f}) / s_{f} END AS {f}" for f in _REDUCED_FEATURES)}
 FROM ml, st"""
+
+STRUCTURE_CONSISTENCY_SQL = f"""
+WITH first_s AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY material_id ORDER BY last_updated) AS rn
+    FROM summary WHERE structure IS NOT NULL)
+  WHERE rn = 1),
+v AS (
+  SELECT material_id, nsites, volume, nelements, structure.sites AS sites, {_is_3x3(_M)} AS ok,
+         abs({_M}[1][1] * ({_M}[2][2] * {_M}[3][3] - {_M}[2][3] * {_M}[3][2])
+             - {_M}[1][2] * ({_M}[2][1] * {_M}[3][3] - {_M}[2][3] * {_M}[3][1])
+             + {_M}[1][3] * ({_M}[2][1] * {_M}[3][2] - {_M}[2][2] * {_M}[3][1])) AS vol
+  FROM first_s)
+SELECT material_id,
+       CASE WHEN ok THEN nsites = len(sites) END AS nsites_matches,
+       CASE WHEN ok THEN abs(volume - vol) <= 1e-6 * vol END AS volume_matches,
+       CASE WHEN ok AND sites IS NOT NULL THEN nelements = len(list_distinct(flatten(
+           list_transform(sites, lambda s: list_transform(s.species, lambda x: x.element))))) END AS nelements_matches
+FROM v"""

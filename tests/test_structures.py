@@ -99,3 +99,8 @@ def test_repair_text_matrix_and_pbc(spark):
 def test_structures_match_sql(spark, sf01, odd, name, sql):
     for d in (sf01, odd):
         assert_same_rows(getattr(crystal, name)(spark, d), getattr(crystal_sql, sql), d)
+
+
+def test_structure_consistency_matches_sql(spark, sf01, odd):
+    for d in (sf01, odd):
+        assert_same_rows(crystal.structure_consistency_check(spark, d), crystal_sql.STRUCTURE_CONSISTENCY_SQL, d)
