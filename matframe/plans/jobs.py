@@ -12,7 +12,7 @@ import os
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from matframe.operators import audit, cleaning, composition, features, preprocess, splits, structures
+from matframe.operators import audit, cleaning, composition, features, preprocess, ranking, splits, structures
 from matframe.plans import crystal, modelling
 from matframe.plans import molecules as molecule_jobs
 from matframe.sources.sinks import write_documents, write_json_lines, write_table
@@ -77,7 +77,6 @@ def run_repair_structure_records(spark: SparkSession, data_dir: str, out_dir: st
 
 def run_screen_candidates(spark: SparkSession, data_dir: str, out_dir: str, top_n: int = 10) -> dict:
     """Build and write the clean, ml, reduced and advanced tables, then the ranked shortlist."""
-    from matframe.operators import ranking
     el = crystal.elements_of(spark, data_dir)
     clean = crystal.clean_materials(spark, data_dir)
     write_table(clean, _path(out_dir, "materials_clean"), order_by="material_id")

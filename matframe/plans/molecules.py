@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matframe.functions.elements import ElementLookup
-from matframe.operators import audit, molecule_tables, molecules, splits
+from matframe.operators import audit, molecule_keys, molecule_tables, molecules, rings, similarity, splits
+from matframe.operators import descriptors as ds
 from matframe.session import materialize
 from matframe.sources.tables import read_table
 
@@ -119,62 +120,52 @@ def audit_molecules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _graphs_and_metrics(spark: SparkSession, data_dir: str, table: DataFrame | None = None):
     """Graphs and ring metrics, each stored once with a short plan for the steps that reuse them."""
-    from matframe.operators import rings
     src = table if table is not None else read_table(spark, data_dir, "molecules")
     g = materialize(molecules.molecule_graphs(src, _elements(spark, data_dir)))
     return g, materialize(rings.graph_metrics(g))
 
 
 def ring_descriptors(spark: SparkSession, data_dir: str) -> DataFrame:
-    from matframe.operators import rings
     g, m = _graphs_and_metrics(spark, data_dir)
     return rings.ring_descriptors(g, m)
 
 
 def balaban_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    from matframe.operators import rings
     _, m = _graphs_and_metrics(spark, data_dir)
     return rings.balaban_index(m)
 
 
 def structure_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    from matframe.operators import molecule_keys
     g, m = _graphs_and_metrics(spark, data_dir)
     return molecule_keys.structure_keys(g, m)
 
 
 def dedupe_respelled_molecules(spark: SparkSession, data_dir: str) -> DataFrame:
-    from matframe.operators import molecule_keys
     g, m = _graphs_and_metrics(spark, data_dir)
     return molecule_keys.dedupe_respelled(molecules.valid(g), molecule_keys.structure_keys(g, m))
 
 
 def circular_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    from matframe.operators import molecule_keys
     g, m = _graphs_and_metrics(spark, data_dir)
     return molecule_keys.circular_fingerprints(g, m)
 
 
 def feature_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    from matframe.operators import molecule_keys
     g, m = _graphs_and_metrics(spark, data_dir)
     return molecule_keys.feature_fingerprints(g, m)
 
 
 def descriptors(spark: SparkSession, data_dir: str, table: DataFrame | None = None) -> DataFrame:
     """All 21 raw descriptors of every valid row of ``table`` (default: molecules)."""
-    from matframe.operators import descriptors as ds
     g, m = _graphs_and_metrics(spark, data_dir, table)
     return ds.descriptor_frame(g, m, _elements(spark, data_dir))
 
 
 def descriptor_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    from matframe.operators import descriptors as ds
     return ds.descriptor_table(descriptors(spark, data_dir))
 
 
 def basic_properties(spark: SparkSession, data_dir: str) -> DataFrame:
-    from matframe.operators import descriptors as ds
     return ds.basic_properties(descriptors(spark, data_dir))
 
 
@@ -209,7 +200,6 @@ def complexity_index(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- similarity search over the clean library ------------------------------------
 
 def _fingerprinted(spark: SparkSession, data_dir: str, table: DataFrame) -> DataFrame:
-    from matframe.operators import molecule_keys
     g, m = _graphs_and_metrics(spark, data_dir, table)
     return molecule_keys.circular_fingerprints(g, m)
 
@@ -223,7 +213,6 @@ def similarity_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_molecules(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """For each valid example, its ``k`` most similar valid library molecules with their rows."""
-    from matframe.operators import similarity
     clean = materialize(clean_molecules(spark, data_dir))
     library = _fingerprinted(spark, data_dir, clean.where(F.col("status") == "valid").drop("status")) \
         .withColumnRenamed("mol_id", "id")
