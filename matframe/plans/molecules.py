@@ -119,10 +119,10 @@ def audit_molecules(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- graph analytics: rings, keys, fingerprints and descriptors ------------------
 
 def _graphs_and_metrics(spark: SparkSession, data_dir: str, table: DataFrame | None = None):
-    """Graphs and ring metrics, each stored once with a short plan for the steps that reuse them."""
+    """Graphs and ring metrics; the metrics carry atoms and bonds, so each is read once."""
     src = table if table is not None else read_table(spark, data_dir, "molecules")
-    g = materialize(molecules.molecule_graphs(src, _elements(spark, data_dir)))
-    return g, materialize(rings.graph_metrics(g))
+    g = molecules.molecule_graphs(src, _elements(spark, data_dir))
+    return g, rings.graph_metrics(g)
 
 
 def ring_descriptors(spark: SparkSession, data_dir: str) -> DataFrame:
