@@ -457,3 +457,30 @@ SELECT material_id,
        CASE WHEN ok AND sites IS NOT NULL THEN nelements = len(list_distinct(flatten(
            list_transform(sites, lambda s: list_transform(s.species, lambda x: x.element))))) END AS nelements_matches
 FROM v"""
+
+STRUCTURE_FORMULAS_SQL = f"""
+WITH first_s AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY material_id ORDER BY last_updated) AS rn
+    FROM summary WHERE structure IS NOT NULL)
+  WHERE rn = 1),
+site_rows AS (SELECT material_id, unnest(structure.sites) AS s FROM first_s),
+species AS (SELECT material_id, unnest(s.species) AS sp FROM site_rows),
+amt AS (SELECT material_id, sp.element AS element, sum(coalesce(sp.occu, 0)) AS amount
+        FROM species WHERE sp.element IS NOT NULL GROUP BY material_id, sp.element
+        HAVING sum(coalesce(sp.occu, 0)) > 0),
+scale AS (SELECT material_id,
+                 CASE WHEN bool_and(amount = floor(amount))
+                      THEN list_reduce(list(CAST(amount AS BIGINT)), lambda a, b: gcd(a, b)) ELSE 1 END AS g
+          FROM amt GROUP BY material_id),
+formulas AS (
+  SELECT a.material_id,
+         string_agg(a.element || {_amount_text('a.amount')}, ''
+                    ORDER BY e.electronegativity IS NULL, e.electronegativity, a.element) AS full_formula,
+         string_agg(a.element || {_amount_text('a.amount / s.g')}, ''
+                    ORDER BY e.electronegativity IS NULL, e.electronegativity, a.element) AS reduced_formula
+  FROM amt a JOIN scale s USING (material_id) LEFT JOIN elements e ON e.symbol = a.element
+  GROUP BY a.material_id)
+SELECT f.material_id, x.full_formula, x.reduced_formula,
+       CAST(coalesce(len(f.structure.sites), 0) AS BIGINT) AS nsites
+FROM first_s f LEFT JOIN formulas x USING (material_id)"""

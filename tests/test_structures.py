@@ -104,3 +104,8 @@ def test_structures_match_sql(spark, sf01, odd, name, sql):
 def test_structure_consistency_matches_sql(spark, sf01, odd):
     for d in (sf01, odd):
         assert_same_rows(crystal.structure_consistency_check(spark, d), crystal_sql.STRUCTURE_CONSISTENCY_SQL, d)
+
+
+def test_structure_formulas_match_sql(spark, sf01, odd):
+    for d in (sf01, odd):
+        assert_same_rows(crystal.structure_formulas(spark, d), crystal_sql.STRUCTURE_FORMULAS_SQL, d)
