@@ -484,3 +484,27 @@ formulas AS (
 SELECT f.material_id, x.full_formula, x.reduced_formula,
        CAST(coalesce(len(f.structure.sites), 0) AS BIGINT) AS nsites
 FROM first_s f LEFT JOIN formulas x USING (material_id)"""
+
+CLEAN_STAGE_COUNTS_SQL = f"""
+WITH {CLEAN_MATERIALS_CTE},
+c AS (
+  SELECT (SELECT count(*) FROM raw) AS n_read,
+         (SELECT count(*) FROM (SELECT DISTINCT * FROM raw)) AS n_distinct,
+         (SELECT count(DISTINCT material_id) FROM raw) AS n_ids,
+         (SELECT count(*) FROM raw r JOIN filled f USING (material_id)
+          WHERE r.formula IS NULL AND f.formula IS NOT NULL) AS n_recovered,
+         (SELECT count(*) FROM raw r JOIN filled f USING (material_id)
+          WHERE r.formula IS NULL AND f.formula IS NULL) AS n_unrecovered,
+         (SELECT count(*) FROM filled WHERE band_gap_ev IS NULL OR formation_energy_per_atom IS NULL
+                                          OR energy_above_hull IS NULL) AS n_missing,
+         (SELECT count(*) FROM filled) AS n_filled,
+         (SELECT count(*) FROM clean) AS n_kept)
+SELECT CAST(stage_no AS BIGINT) AS stage_no, stage, CAST(rows AS BIGINT) AS rows FROM (
+  SELECT 1 AS stage_no, 'read' AS stage, n_read AS rows FROM c
+  UNION ALL SELECT 2, 'exact_duplicates', n_read - n_distinct FROM c
+  UNION ALL SELECT 3, 'duplicate_ids', n_distinct - n_ids FROM c
+  UNION ALL SELECT 4, 'formula_recovered', n_recovered FROM c
+  UNION ALL SELECT 5, 'formula_unrecovered', n_unrecovered FROM c
+  UNION ALL SELECT 6, 'missing_targets', n_missing FROM c
+  UNION ALL SELECT 7, 'physical_filter', n_filled - n_missing - n_kept FROM c
+  UNION ALL SELECT 8, 'kept', n_kept FROM c)"""

@@ -33,3 +33,8 @@ def test_constraints_are_inclusive_and_nulls_fail(spark):
     got0 = ranking.rank_by_band_gap(df, max_hull=0.0, stable_only=False).select("material_id").collect()
     assert [r.material_id for r in got0] == ["m1", "m4", "m5"]
     assert ranking.rank_by_band_gap(df).where(F.col("rank") > 0).count() == 3
+
+
+def test_clean_stage_counts_match_sql(spark, sf01, odd):
+    for d in (sf01, odd):
+        assert_same_rows(crystal.clean_stage_counts(spark, d), crystal_sql.CLEAN_STAGE_COUNTS_SQL, d)
