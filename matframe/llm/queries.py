@@ -16,7 +16,10 @@ from matframe.llm.contamination import find_contamination
 from matframe.llm.exact import exact_duplicates
 from matframe.llm.language import identify_languages
 from matframe.llm.line_chunks import repeated_chunks
+from matframe.llm.mixing import score_texts
+from matframe.llm.near_copies import near_copies
 from matframe.llm.quality import score_quality
+from matframe.llm.substrings import remove_shared_strings
 from matframe.llm.token_counts import count_tokens
 
 #: A text counts as good from this score on.
@@ -36,6 +39,24 @@ def digest_of(words: Column) -> Column:
     return F.sha2(words, 256)
 
 
+def document_log_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of every document; learned on six folds of seven."""
+    docs = table(spark, data_dir, "documents")
+    held_out = fold(7) == 2
+    return score_texts(docs, ~held_out).withColumn("held_out", held_out)
+
+
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes of each document that lie in 50-byte strings of an earlier one."""
+    found = remove_shared_strings(table(spark, data_dir, "documents"))
+    return found.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class and number of near copies of every document."""
+    return near_copies(table(spark, data_dir, "documents"))
+
+
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of equal texts, and which document of each stays."""
     return exact_duplicates(table(spark, data_dir, "documents"))

@@ -79,3 +79,40 @@ def labelled_sample(docs: DataFrame, label: str, per_label: int, seed: int = 0)
     ranked = docs.filter(F.col(label).isNotNull()).select(label, "text")
     return ranked.withColumn("_rank", F.row_number().over(order)).filter(
         F.col("_rank") <= per_label).drop("_rank")
+
+
+def in_blocks(docs: DataFrame, blocks: int, *more: Column) -> DataFrame:
+    """doc_id, text and ``more`` columns with a block number that spreads hot ids and texts."""
+    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int")
+    return docs.select("doc_id", "text", *more, block.alias("block"))
+
+
+def by_owner(keys: np.ndarray, owners: int) -> list[tuple[int, slice]]:
+    """Slices of sorted 64-bit keys that belong to each owner of a range of keys."""
+    width = np.uint64(2 ** 64 // owners)
+    starts = np.searchsorted(keys, np.arange(owners, dtype=np.uint64) * width)
+    ends = [*starts[1:].tolist(), len(keys)]
+    return [(i, slice(a, b)) for i, (a, b) in enumerate(zip(starts.tolist(), ends)) if a < b]
+
+
+def ask_owners(questions: DataFrame, answer, values: type) -> DataFrame:
+    """Answer what blocks ask about keys, each key by the one task that owns it.
+
+    ``questions`` (block, owner, keys, values) packs sorted 64-bit keys and one
+    value for each.  ``answer(keys, values)`` gets those of all blocks at once
+    and returns one reply per key and a list of sums.  Returns block, owner,
+    reply (packed in the order of the keys) and sums (once per owner).
+    """
+
+    def reply(table):
+        keys = [np.frombuffer(k, np.uint64) for k in table["keys"].to_pylist()]
+        found, sums = answer(np.concatenate(keys), np.concatenate(
+            [np.frombuffer(v, values) for v in table["values"].to_pylist()]))
+        ends = np.cumsum([len(k) for k in keys])
+        parts = [part.tobytes() for part in np.split(found, ends[:-1])]
+        sums = pa.array([sums] + [None] * (len(parts) - 1), pa.list_(pa.int64()))
+        return pa.table({"block": table["block"], "owner": table["owner"], "reply": parts,
+                         "sums": sums})
+
+    return questions.groupBy("owner").applyInArrow(
+        reply, "block int, owner int, reply binary, sums array<bigint>")
