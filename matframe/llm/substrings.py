@@ -91,7 +91,7 @@ def segments(texts: list[bytes], width: int):
     sums = np.concatenate([[np.uint64(0)], np.cumsum(grams * powers[:-1])])
     back = np.multiply.accumulate(np.full(len(data) + 1, INVERSE))
     digest = mix((sums[end - 7] - sums[start]) * back[start] + (end - start).astype(np.uint64))
-    return data, owner[start], start, end, least[start], digest
+    return data, owner[start], start, end, mix(least[start]), digest  # spread evenly again
 
 
 def cut_block(table, width: int):
@@ -101,7 +101,7 @@ def cut_block(table, width: int):
     lengths = np.diff(np.append(0, np.cumsum([len(t.as_py() or "") for t in texts])))
     for i, length in enumerate(lengths.tolist()):
         size += length
-        if size >= 4_000_000 or i == len(ids) - 1:
+        if size >= 500_000 or i == len(ids) - 1:
             part = [(t or "").encode() for t in texts.slice(first, i + 1 - first).to_pylist()]
             yield ids[first:i + 1], part, segments(part, width)
             first, size = i + 1, 0
