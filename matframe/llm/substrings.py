@@ -233,7 +233,8 @@ def remove_shared_strings(docs: DataFrame, width: int = 50) -> DataFrame:
         keys = keys[flags > 0]
         kept = []
         for ids, data, start, end, found, digest in cuts:
-            at = np.flatnonzero(np.isin(found, keys))
+            place = np.minimum(np.searchsorted(keys, found), max(len(keys) - 1, 0))
+            at = np.flatnonzero(keys[place] == found) if len(keys) else place[:0]
             distinct, _, first, least = smallest(digest[at], ids[at])
             at = at[first]
             kept.append((found[at], distinct, least, end[at] - start[at],
