@@ -27,7 +27,7 @@ ship_with_tasks(__name__)
 WORD_END = "</w>"
 NEVER = np.int64(1 << 40)
 #: Distinct words that a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 800_000
+REMEMBERED_WORDS = 500_000
 
 
 def byte_characters() -> dict[int, str]:

@@ -20,7 +20,7 @@ ship_with_tasks(__name__)
 
 SPACE = "▁"
 #: Distinct pre-tokens that a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 800_000
+REMEMBERED_WORDS = 500_000
 
 
 def load_pieces(path: str) -> dict[str, float]:
