@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 # Tokens: bracket atoms, two-letter organic atoms, two-digit ring labels,
 # one-letter organic and aromatic atoms, digits, bonds, branches, dots,
 # and any other single character (which makes the text unparseable).
-TOKEN = r"(\[[^\]]*\]|Br|Cl|%[0-9]{2}|[BCNOPSFI]|[bcnops]|[0-9]|[=#:().\-]|.)"
+TOKEN = r"(\[[^\]]*\]|Br|Cl|%[0-9]{2}|[BCNOPSFI]|[bcnops]|[0-9]|[=#:().\-]|[\s\S])"
 ORGANIC = r"^(Br|Cl|[BCNOPSFI]|[bcnops])$"
 BRACKET = r"^\[([A-Z][a-z]?|[bcnops])(H[0-9]?)?([+-][0-9]?|\+\+|--)?\]$"
 RING = r"^(%[0-9]{2}|[0-9])$"

@@ -175,20 +175,30 @@ def valid(graphs: DataFrame) -> DataFrame:
 
 
 def atom_rows(graphs: DataFrame) -> DataFrame:
-    """One row per heavy atom of each valid molecule, with sorted neighbours."""
+    """One row per heavy atom of each valid molecule, with sorted neighbours.
+
+    Hydrogens written as atoms of their own are left out, and the other atoms
+    are numbered without them.
+    """
     g = valid(graphs)
+    hydrogens = F.transform(F.filter("atoms", lambda a: a["element"] == "H"), lambda a: a["atom_no"])
+
+    def heavy_no(atom_no):
+        return atom_no - F.size(F.filter("hydrogens", lambda h: h < atom_no))
 
     def ends(atom_no):
         return F.array_sort(F.transform(
-            F.filter(F.col("bonds"), lambda b: (b["a"] == atom_no) | (b["b"] == atom_no)),
+            F.filter(F.col("bonds"), lambda b: ((b["a"] == atom_no) | (b["b"] == atom_no))
+                     & ~F.array_contains("hydrogens", F.when(b["a"] == atom_no, b["b"]).otherwise(b["a"]))),
             lambda b: F.struct(F.when(b["a"] == atom_no, b["b"]).otherwise(b["a"]).alias("n"), b["order"].alias("o"))))
-    exploded = g.select("mol_id", "bonds", F.explode("atoms").alias("at"))
+    exploded = g.select("mol_id", "bonds", hydrogens.alias("hydrogens"), F.explode("atoms").alias("at")) \
+        .filter("at.element != 'H'")
     nb = ends(F.col("at.atom_no"))
     return exploded.select(
-        "mol_id", F.col("at.atom_no").cast("bigint").alias("atom_no"), F.col("at.element").alias("element"),
+        "mol_id", heavy_no(F.col("at.atom_no")).cast("bigint").alias("atom_no"), F.col("at.element").alias("element"),
         F.col("at.aromatic").alias("aromatic"), F.col("at.charge").cast("bigint").alias("charge"),
         F.col("at.h_count").cast("bigint").alias("h_count"),
-        F.transform(nb, lambda x: x["n"].cast("bigint")).alias("neighbours"),
+        F.transform(nb, lambda x: heavy_no(x["n"]).cast("bigint")).alias("neighbours"),
         F.transform(nb, lambda x: x["o"]).alias("bond_orders"))
 
 

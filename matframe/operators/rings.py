@@ -38,59 +38,57 @@ def _components(n, adj):
     return comp, c
 
 
-def _shortest_path(adj, src, dst, banned):
-    """Fewest-bond path from src to dst not using the edge ``banned``."""
-    prev = {src: None}
-    q = deque([src])
-    while q:
-        v = q.popleft()
-        if v == dst:
-            break
-        for u, _ in adj[v]:
-            if (min(u, v), max(u, v)) == banned or u in prev:
-                continue
-            prev[u] = v
-            q.append(u)
-    if dst not in prev:
-        return None
-    path, v = [], dst
-    while v is not None:
-        path.append(v)
-        v = prev[v]
-    return path[::-1]
-
-
 def smallest_rings(n, bonds):
-    """A cycle basis of smallest rings: one per ring-closing edge of a spanning forest."""
-    adj = [[] for _ in range(n)]
-    for a, b, _ in bonds:
-        adj[a].append((b, None))
-        adj[b].append((a, None))
-    seen = [False] * n
-    tree = set()
-    for s in range(n):
-        if seen[s]:
-            continue
-        seen[s] = True
-        q = deque([s])
-        while q:
-            v = q.popleft()
-            for u, _ in adj[v]:
-                if not seen[u]:
-                    seen[u] = True
-                    tree.add((min(u, v), max(u, v)))
-                    q.append(u)
-    rings = []
+    """A minimum cycle basis: independent rings with the fewest atoms in total.
+
+    Every ring closed by one bond between two shortest paths from an atom is
+    a candidate.  Taken by size, each one that is no sum of earlier ones stays.
+    """
+    adj = [set() for _ in range(n)]
     for a, b, _ in bonds:
-        e = (min(a, b), max(a, b))
-        if e in tree:
-            continue
-        path = _shortest_path(adj, a, b, e)
-        if path:
-            rings.append(sorted(path))
+        adj[a].add(b)
+        adj[b].add(a)
+    ends = [v for v in range(n) if len(adj[v]) == 1]
+    while ends:  # chains hold no ring
+        v = ends.pop()
+        if len(adj[v]) == 1:
+            u = adj[v].pop()
+            adj[u].discard(v)
+            if len(adj[u]) == 1:
+                ends.append(u)
+    edges = {e: 1 << i for i, e in enumerate(
+        sorted({(min(a, b), max(a, b)) for a in range(n) for b in adj[a]}))}
+    candidates = {}
+    for root in (v for v in range(n) if adj[v]):
+        path, atoms, queue = {root: 0}, {root: 0}, deque([root])
+        while queue:
+            v = queue.popleft()
+            for u in sorted(adj[v]):
+                if u not in path:
+                    path[u] = path[v] | edges[min(u, v), max(u, v)]
+                    atoms[u] = atoms[v] | 1 << u
+                    queue.append(u)
+        for (a, b), bit in edges.items():
+            if a in path and not (path[a] | path[b]) & bit and not atoms[a] & atoms[b]:
+                candidates[path[a] | path[b] | bit] = atoms[a] | atoms[b] | 1 << root
+    rings, kept = [], {}
+    for ring in sorted(candidates, key=lambda r: (r.bit_count(), r)):
+        rest = ring
+        while rest and (lead := rest.bit_length()) in kept:
+            rest ^= kept[lead]
+        if rest:
+            kept[lead] = rest
+            rings.append([v for v in range(n) if candidates[ring] >> v & 1])
     return rings
 
 
+def without_hydrogens(atoms, bonds):
+    """Number of heavy atoms, and the bonds between them in their own numbering."""
+    heavy = [i for i, a in enumerate(atoms) if a["element"] != "H"]
+    number = {old: new for new, old in enumerate(heavy)}
+    return len(heavy), [(number[a], number[b], o) for a, b, o in bonds if a in number and b in number]
+
+
 def balaban_j(n, bonds, parts):
     """Balaban J with bond length 1/order; 0 without bonds, None for several parts."""
     if parts > 1:
@@ -133,7 +131,7 @@ def graph_metrics(graphs: DataFrame) -> DataFrame:
                 _, parts = _components(n, adj)
                 parts_col.append(parts)
                 rings_col.append(smallest_rings(n, bl))
-                j_col.append(balaban_j(n, bl, parts))
+                j_col.append(balaban_j(*without_hydrogens(atoms, bl), parts))
             yield pd.DataFrame({"mol_id": pdf["mol_id"], "atoms": pdf["atoms"], "bonds": pdf["bonds"],
                                 "parts": parts_col, "rings": rings_col, "balaban_j": j_col})
 

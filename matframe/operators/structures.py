@@ -225,7 +225,8 @@ def _repair_matrix(v: Column) -> Column:
     is_text = _variant_type(v, "$.structure.lattice.matrix") == "STRING"
     nums = F.transform(F.regexp_extract_all(text, F.lit("(" + NUMBER + ")"), 1), lambda x: x.cast("double"))
     from_text = F.when(F.size(nums) == 9, F.array(F.slice(nums, 1, 3), F.slice(nums, 4, 3), F.slice(nums, 7, 3)))
-    chosen = F.when(F.coalesce(is_text, F.lit(False)), from_text).otherwise(as_array)
+    numeric = ~_variant_type(v, "$.structure.lattice.matrix").rlike("STRING|BOOLEAN|VARIANT")
+    chosen = F.when(F.coalesce(is_text, F.lit(False)), from_text).otherwise(F.when(numeric, as_array))
     return F.when(is_3x3(chosen), chosen)
 
 
@@ -237,7 +238,7 @@ def _repair_pbc(v: Column) -> Column:
     words_ok = (F.size(words) == 3) & F.forall(words, lambda w: w.isin("True", "False"))
     from_text = F.when(words_ok, F.transform(words, lambda w: w == "True"))
     all_true = F.array(F.lit(True), F.lit(True), F.lit(True))
-    array_ok = (F.size(as_array) == 3) & F.forall(as_array, lambda b: b.isNotNull())
+    array_ok = (kind == "ARRAY<BOOLEAN>") & (F.size(as_array) == 3) & F.forall(as_array, lambda b: b.isNotNull())
     return (F.when(kind.isNull() | (kind == "VOID"), all_true)
             .when(kind == "STRING", from_text)
             .when(F.coalesce(array_ok, F.lit(False)), as_array))

@@ -46,8 +46,8 @@ def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(current)
         return sc.getCheckpointDir()
-    if not fallback:
-        raise ValueError("spark.checkpoint.dir is not set and no fallback was given")
+    if not fallback or not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     sc.setCheckpointDir(fallback)
     return sc.getCheckpointDir()
 

@@ -142,7 +142,7 @@ def answer_lookups(spark: SparkSession, source_path: str, examples: DataFrame, c
                             & (F.col("_fkey") == F.col("formula_key")), "left") \
             .join(name_index, (F.col("kind") == "example") & (F.col("query") == F.col("e_key")), "left")
         smiles = F.when(F.col("query").isNull(), F.lit(None)) \
-            .when(F.col("kind") == "smiles", F.trim(F.col("query"))) \
+            .when(F.col("kind") == "smiles", F.regexp_replace("query", r"^\s+|\s+$", "")) \
             .when(F.col("kind") == "formula", F.col("f_smiles")) \
             .when(F.col("kind") == "example", F.col("e_smiles"))
         name = F.when(F.col("query").isNull(), F.lit(None)) \

@@ -55,3 +55,19 @@ def test_descriptor_table_is_finite(analysed):
     assert all(v is not None and v == v for r in rows for v in r[1:])
     with pytest.raises(ValueError):
         ds.descriptor_table(ds.descriptor_frame(g, m, elements), ["NoSuchDescriptor"])
+
+
+def test_fused_rings_and_written_hydrogens(spark, analysed):
+    _, _, elements = analysed
+    smiles = ["c1ccc2[nH]ccc2c1", "c1ccc2CCCc2c1", "C1CCC2CCCC2C1", "[H]C([H])([H])C", "CC", "CCO\n"]
+    df = spark.createDataFrame([(i, s, None, None, None, None, None, None) for i, s in enumerate(smiles)], MOLECULES)
+    g = molecules.molecule_graphs(df, elements)
+    m = rings.graph_metrics(g).persist()
+    found = {x.mol_id: tuple(x)[1:] for x in rings.ring_descriptors(g, m).collect()}
+    assert found[0] == (2, 2, 0, 0, 1, 1) and found[1] == (2, 1, 1, 0, 1, 0)
+    assert sorted(len(r) for r in {x.mol_id: x.rings for x in m.collect()}[2]) == [5, 6]
+    index = {r.mol_id: r.balaban_j for r in m.collect()}
+    assert index[3] == index[4] == pytest.approx(1.0)
+    atoms = [tuple(r)[1:3] for r in molecules.atom_rows(g).filter("mol_id = 3").orderBy("atom_no").collect()]
+    assert atoms == [(0, "C"), (1, "C")]
+    assert 5 not in index

@@ -84,13 +84,16 @@ def test_repair_text_matrix_and_pbc(spark):
         json.dumps({"material_id": "t2", "structure": {"lattice": dict(base, matrix="[[1 0 0] [0 1 0] [0 1]]"), "sites": []}}),
         json.dumps({"material_id": "t3", "structure": {"lattice": dict(base, matrix=[[1, 0, 0], [0, 1, 0], [0, 0, 1]])}}),
         json.dumps({"material_id": "t4", "structure": {"lattice": dict(base, matrix=[[1, 0, 0], [0, 1, 0], [0, 0, 1]], pbc="[True maybe]")}}),
+        json.dumps({"material_id": "t5", "structure": {"lattice": dict(base, matrix=[["1", "0", "0"], ["0", "1", "0"], ["0", "0", "1"]])}}),
+        json.dumps({"material_id": "t6", "structure": {"lattice": dict(base, matrix=[[1, 0, 0], [0, 1, 0], [0, 0, 1]], pbc=[1, 1, 1])}}),
     ]
     accepted, rejected = structures.repair_structure_records(_lines(spark, texts))
     acc = {r.material_id: r for r in accepted.collect()}
     assert acc["t1"].matrix == [[1.0, 0.0, 0.0], [0.0, 2.5, 0.0], [0.0, 0.0, -3.0]]
     assert acc["t1"].pbc == [True, False, True] and acc["t1"].volume == pytest.approx(7.5)
     assert acc["t3"].pbc == [True, True, True] and acc["t3"].nsites == 0
-    assert {r.material_id: r.reason for r in rejected.collect()} == {"t2": "bad_matrix", "t4": "bad_pbc"}
+    assert {r.material_id: r.reason for r in rejected.collect()} == {
+        "t2": "bad_matrix", "t4": "bad_pbc", "t5": "bad_matrix", "t6": "bad_pbc"}
 
 
 @pytest.mark.parametrize("name,sql", [("lattice_parameters", "LATTICE_PARAMETERS_SQL"),
