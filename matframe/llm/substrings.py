@@ -156,7 +156,7 @@ def match_segments(table, width: int):
     if len(mixed):
         total = np.cumsum(lengths[first[mixed]])
         borders = np.cumsum(sizes)
-        step = np.searchsorted(total, np.arange(1, total[-1] // 2_000_000 + 1) * 2_000_000)
+        step = np.searchsorted(total, np.arange(1, total[-1] // 300_000 + 1) * 300_000)
         borders = np.unique(np.append(borders[np.searchsorted(borders, step)], len(mixed)))
         runs[0] = tuple(x[np.isin(runs[0][0], mixed, invert=True)] for x in runs[0])
         for a, b in zip([0, *borders.tolist()], borders.tolist()):
