@@ -1,24 +1,14 @@
-"""Extremely randomized trees (Geurts et al., 2006) grown with DataFrame passes.
-
-Every tree sees all training rows (no bootstrap).  Trees are grown level
-by level, all trees at once, on a table of (tree, node, row) that is
-hash-partitioned by tree, so the per-level aggregations and joins on
-(tree, node) reuse that partitioning.  At each node:
-
-1. one aggregation gives the weighted sums of the label and each
-   feature's range over the node's training rows;
-2. candidate features are the node's first ``max_features`` non-constant
-   features in a seeded hash order, each with a seeded uniform threshold
-   inside its range;
-3. a second aggregation scores every candidate by the weighted
-   squared-error reduction (for a 0/1 label this ranks splits exactly as
-   the Gini impurity does), and the best one splits the node.
-
-A node stops when it holds fewer than two training rows or is pure.  Rows
-to be scored can ride along with zero weight: they follow the same
-splits, so predictions come out of training without a second pass.  The
-fitted model is a node table (tree, node, feature, threshold, value) that
-can be stored and used to route new rows.
+"""Extremely randomized trees (Geurts et al., 2006), grown without a depth limit.
+
+Every tree sees all training rows (no bootstrap).  A node tries a few random
+features, each at a random threshold inside the node's range, and takes the
+split that reduces the weighted squared error most; for a 0/1 label this ranks
+splits as the Gini impurity does.  Nodes that are pure, constant or single rows
+become leaves.
+
+Nodes with more than ``task_rows`` rows are split by aggregations over all
+trees at once.  As soon as a node is smaller, one task grows the rest of its
+subtree.  A model holds the upper splits and one packed row per subtree.
 """
 
 from __future__ import annotations
@@ -26,93 +16,173 @@ from __future__ import annotations
 import math
 import os
 from dataclasses import dataclass
+from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matframe.session import ensure_checkpoint_dir
-
-MAX_LEVELS = 64
-EPS = 1e-12
-
-
-def _materialize(df: DataFrame) -> DataFrame:
-    """Checkpoint an intermediate result, cutting the plan's lineage.
+from matframe.session import materialize, ship_with_tasks
 
-    The rows are cached first so the checkpoint writes them without
-    computing them a second time.
-    """
-    ensure_checkpoint_dir(df.sparkSession)
-    cached = df.persist()
-    out = cached.checkpoint(eager=True)
-    cached.unpersist()
-    return out
-
-
-def _cache(df: DataFrame) -> tuple[DataFrame, int]:
-    """Cache a small per-level table and return it with its row count."""
-    out = df.persist()
-    return out, out.count()
+ship_with_tasks(__name__)
 
+NODE = ["tree", "node"]
+SUBTREE = ("tree int, node bigint, feature array<int>, threshold array<double>, left array<int>, "
+           "value array<double>")
 
-def _uniform(seed: int, *cols: Column) -> Column:
-    """Seeded uniform number in [0, 1) from the given columns."""
-    return F.pmod(F.xxhash64(F.lit(seed), *cols), F.lit(1 << 30)).cast("double") / float(1 << 30)
 
+def grow(x: np.ndarray, y: np.ndarray, w: np.ndarray, tried: int, depth: int | None,
+         rng: np.random.Generator) -> tuple[np.ndarray, ...]:
+    """Grow a subtree, a level at a time: feature, threshold, left child and value by node.
 
-def _child(node: Column, left: Column) -> Column:
-    return F.xxhash64(node, left.cast("int"))
+    The right child follows the left one; a leaf has -1 as its left child.
+    """
+    levels, size = [], 1
+    at, mean = np.zeros(len(y), np.int64), np.average(y, weights=w)
+    while len(at):
+        order = np.argsort(at, kind="stable")
+        x, y, w, at = x[order], y[order], w[order], at[order]
+        starts = np.flatnonzero(np.diff(at, prepend=-1))
+        low, high = np.minimum.reduceat(x, starts), np.maximum.reduceat(x, starts)
+        weight, total = np.add.reduceat(w, starts), np.add.reduceat(w * (y - mean), starts)
+        chance = np.where(high > low, rng.random(low.shape), 2.0)
+        tries = np.argsort(chance, axis=1)[:, :tried]
+        varies = np.take_along_axis(chance, tries, 1) < 2
+        low, high = np.take_along_axis(low, tries, 1), np.take_along_axis(high, tries, 1)
+        cuts = low + rng.random(low.shape) * (high - low)
+        cuts = np.where(cuts < high, cuts, low)
+        goes_left = np.take_along_axis(x, tries[at], 1) <= cuts[at]
+        left_weight = np.add.reduceat(w[:, None] * goes_left, starts)
+        left_total = np.add.reduceat((w * (y - mean))[:, None] * goes_left, starts)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            gain = (left_total ** 2 / left_weight
+                    + (total[:, None] - left_total) ** 2 / (weight[:, None] - left_weight))
+        best = np.where(varies, gain, -np.inf).argmax(1)
+        node = np.arange(len(starts))
+        splits = varies.any(1) & (np.minimum.reduceat(y, starts) < np.maximum.reduceat(y, starts))
+        if depth is not None and len(levels) >= depth:
+            splits[:] = False
+        left = np.where(splits, size + 2 * (np.cumsum(splits) - 1), -1)
+        levels.append((tries[node, best], cuts[node, best], left, total / weight + mean))
+        stays = splits[at]
+        child = left[at] - size + ~goes_left[np.arange(len(at)), best[at]]
+        x, y, w, at = x[stays], y[stays], w[stays], child[stays]
+        size += 2 * int(splits.sum())
+    return tuple(np.concatenate(column) for column in zip(*levels))
+
+
+def leaf_values(x: np.ndarray, feature, threshold, left, value) -> np.ndarray:
+    """Value of the leaf that each row of ``x`` reaches."""
+    at, rows = np.zeros(len(x), np.int64), np.arange(len(x))
+    while (inner := left[at] >= 0).any():
+        at = np.where(inner, left[at] + (x[rows, feature[at]] > threshold[at]), at)
+    return value[at]
+
+
+def matrix(column: pa.ChunkedArray) -> np.ndarray:
+    """Rows of equally long lists as a matrix."""
+    return column.combine_chunks().flatten().to_numpy().reshape(len(column), -1)
+
+
+def child(left: Column) -> Column:
+    """Name of the node below ``node`` on the left or right."""
+    return F.xxhash64("node", left.cast("int"))
+
+
+def split_large_nodes(rows: DataFrame, p: int, tried: int, seed: int) -> DataFrame:
+    """Best of a few random splits of each node: tree, node, value, feature and threshold.
+
+    A node that cannot be split has a null feature.
+    """
+    x = [F.col("x")[j] for j in range(p)]
+    ranges = rows.groupBy(NODE).agg(
+        F.array(*map(F.min, x)).alias("low"), F.array(*map(F.max, x)).alias("high"),
+        F.sum("w").alias("weight"), F.sum(F.col("w") * F.col("y")).alias("total"),
+        (F.min("y") < F.max("y")).alias("mixed"))
+    noise = lambda salt, j: F.pmod(F.xxhash64(F.lit(seed + salt), *NODE, j), F.lit(1 << 30)) / float(1 << 30)
+    features = F.filter(F.sequence(F.lit(0), F.lit(p - 1)),
+                        lambda j: F.col("mixed") & (F.get("high", j) > F.get("low", j)))
+    features = F.slice(F.array_sort(F.transform(
+        features, lambda j: F.struct(noise(0, j).alias("order"), j.alias("feature")))), 1, tried)
+    ranges = materialize(ranges.withColumn("tries", F.transform(features, lambda s: F.struct(
+        s["feature"].alias("feature"),
+        (F.get("low", s["feature"]) + noise(1, s["feature"])
+         * (F.get("high", s["feature"]) - F.get("low", s["feature"]))).alias("threshold")))))
+    tries = [F.get("tries", F.lit(i)) for i in range(tried)]
+    sides = [F.when(F.get("x", t["feature"]) <= t["threshold"], F.col("w")).otherwise(0.0) for t in tries]
+    left = rows.join(ranges.select(*NODE, "tries"), NODE).groupBy(NODE).agg(
+        F.array(*map(F.sum, sides)).alias("weights"),
+        F.array(*(F.sum(s * F.col("y")) for s in sides)).alias("totals"))
+
+    def gain(i):
+        weight, total = F.get("weights", F.lit(i)), F.get("totals", F.lit(i))
+        right = F.col("weight") - weight
+        return total * total / weight + (F.col("total") - total) * (F.col("total") - total) / right
+
+    gains = F.array(*(F.when(t.isNotNull(), F.struct(gain(i).alias("gain"), t.alias("split")))
+                      for i, t in enumerate(tries)))
+    best = F.array_max(gains)["split"]
+    return ranges.join(left, NODE).select(*NODE, (F.col("total") / F.col("weight")).alias("value"),
+                                          best["feature"].alias("feature"), best["threshold"].alias("threshold"))
 
 
 @dataclass
 class ExtraTreesModel:
-    """Node table of a fitted forest plus its settings."""
+    """A fitted forest: upper splits, level by level, and the subtrees below them."""
 
-    nodes: DataFrame
+    splits: list[DataFrame]
+    subtrees: DataFrame
     n_trees: int
     task: str
-    scored: DataFrame | None = None
+    task_rows: int = 50_000
 
     def predict(self, rows: DataFrame, key: str, features: list[str]) -> DataFrame:
         """Route rows through every tree; adds ``prediction`` (and ``probability``)."""
-        base = rows.select(F.col(key).alias("_key"), F.array(*[F.col(c).cast("double") for c in features]).alias("x"))
-        walk = base.select("_key", "x", F.explode(F.sequence(F.lit(0), F.lit(self.n_trees - 1))).alias("tree"),
+        walk = rows.select(F.col(key).alias("_key"), F.array(*[F.col(c).cast("double") for c in features]).alias("x"),
+                           F.explode(F.sequence(F.lit(0), F.lit(self.n_trees - 1))).alias("tree"),
                            F.lit(1).cast("bigint").alias("node"))
-        walk = _materialize(walk)
-        nodes = self.nodes.select("tree", "node", "feature", "threshold", "value")
-        leaves = []
-        for _ in range(MAX_LEVELS):
-            at = walk.join(nodes, ["tree", "node"], "inner")
-            done = at.where(F.col("feature").isNull()).select("_key", "tree", "value")
-            leaves.append(_materialize(done))
-            nxt = at.where(F.col("feature").isNotNull()).select(
-                "_key", "x", "tree",
-                _child(F.col("node"), F.element_at(F.col("x"), F.col("feature") + 1) <= F.col("threshold"))
-                .alias("node"))
-            nxt = _materialize(nxt)
-            walk.unpersist()
-            walk = nxt
-            if walk.isEmpty():
-                break
-        allleaves = leaves[0]
-        for part in leaves[1:]:
-            allleaves = allleaves.unionByName(part)
-        avg = allleaves.groupBy("_key").agg(F.avg("value").alias("_p"))
-        out = rows.join(avg.withColumnRenamed("_key", key), key, "left")
+        for level in self.splits:
+            goes_left = F.get("x", F.col("feature")) <= F.col("threshold")
+            walk = walk.join(level, NODE, "left").select(
+                "_key", "x", "tree", F.when(F.col("feature").isNull(), F.col("node"))
+                .otherwise(child(goes_left)).alias("node"))
+        # Rows that meet at one subtree are shared out among as many tasks as they need.
+        parts = walk.groupBy(NODE).agg(F.ceil(F.count("*") / self.task_rows).cast("int").alias("parts"))
+        walk = walk.join(parts, NODE).withColumn("part", F.pmod(F.xxhash64("_key"), F.col("parts")).cast("int")) \
+            .drop("parts")
+        copies = parts.select(*(F.col(c).alias(c) for c in NODE), F.explode(F.expr("sequence(0, parts - 1)")).alias("part"))
+        trees = self.subtrees.join(copies, NODE)
+
+        def vote(here, tree):
+            if not len(here):
+                return pa.table({"_key": here["_key"], "value": pa.array([], pa.float64())})
+            packed = [tree[c][0].values.to_numpy() for c in ("feature", "threshold", "left", "value")]
+            return pa.table({"_key": here["_key"], "value": leaf_values(matrix(here["x"]), *packed)})
+
+        kind = rows.schema[key].dataType.simpleString()
+        votes = walk.groupBy(*NODE, "part").cogroup(trees.groupBy(*NODE, "part")).applyInArrow(
+            vote, f"_key {kind}, value double")
+        out = rows.join(votes.groupBy(F.col("_key").alias(key)).agg(F.avg("value").alias("prediction")), key, "left")
         if self.task == "classification":
-            return out.withColumn("probability", F.col("_p")) \
-                .withColumn("prediction", F.when(F.col("_p") >= 0.5, 1.0).otherwise(0.0)).drop("_p")
-        return out.withColumnRenamed("_p", "prediction")
+            return out.withColumn("probability", F.col("prediction")) \
+                .withColumn("prediction", F.when(F.col("probability") >= 0.5, 1.0).otherwise(0.0))
+        return out
 
     def save(self, path: str) -> None:
-        self.nodes.write.mode("overwrite").parquet(os.path.join(path, "nodes"))
-        self.nodes.sparkSession.createDataFrame([(self.n_trees, self.task)], "n_trees int, task string") \
+        self.subtrees.write.mode("overwrite").parquet(os.path.join(path, "subtrees"))
+        for i, level in enumerate(self.splits):
+            level.write.mode("overwrite").parquet(os.path.join(path, f"splits-{i}"))
+        self.subtrees.sparkSession.createDataFrame(
+            [(self.n_trees, self.task, self.task_rows, len(self.splits))],
+            "n_trees int, task string, task_rows int, levels int") \
             .coalesce(1).write.mode("overwrite").json(os.path.join(path, "settings"))
 
     @classmethod
     def load(cls, spark, path: str) -> "ExtraTreesModel":
         s = spark.read.json(os.path.join(path, "settings")).first()
-        return cls(spark.read.parquet(os.path.join(path, "nodes")), int(s["n_trees"]), s["task"])
+        splits = [spark.read.parquet(os.path.join(path, f"splits-{i}")) for i in range(s["levels"])]
+        return cls(splits, spark.read.parquet(os.path.join(path, "subtrees")), s["n_trees"], s["task"], s["task_rows"])
 
 
 def _n_candidates(max_features, p: int) -> int:
@@ -125,106 +195,49 @@ def _n_candidates(max_features, p: int) -> int:
 
 def fit_extra_trees(train: DataFrame, key: str, features: list[str], label: str, task: str = "regression",
                     n_trees: int = 150, max_features="sqrt", seed: int = 42, weight_col: str | None = None,
-                    max_depth: int | None = None, score: DataFrame | None = None,
-                    partitions: int | None = None) -> ExtraTreesModel:
-    """Grow the forest; with ``score`` also return its rows' predictions on the model.
+                    max_depth: int | None = None, task_rows: int = 50_000) -> ExtraTreesModel:
+    """Grow the forest.
 
-    ``train`` needs non-null features and label (impute first).  For
-    classification the label is 0/1 and leaf values are the weighted share
-    of class 1.
+    ``train`` needs non-null features and label (impute first).  Rows without a
+    positive weight are ignored.  For classification the label is 0/1 and leaf
+    values are the weighted share of class 1.
     """
-    p = len(features)
-    k = _n_candidates(max_features, p)
-    spark = train.sparkSession
-    w = F.col(weight_col).cast("double") if weight_col else F.lit(1.0)
-    base = train.select(F.col(key).alias("_key"), F.array(*[F.col(c).cast("double") for c in features]).alias("x"),
-                        F.col(label).cast("double").alias("y"), w.alias("w"))
-    if score is not None:
-        base = base.unionByName(score.select(
-            F.col(key).alias("_key"), F.array(*[F.col(c).cast("double") for c in features]).alias("x"),
-            F.lit(0.0).alias("y"), F.lit(0.0).alias("w")))
-    parts = partitions or max(1, min(n_trees, int(spark.conf.get("spark.sql.shuffle.partitions"))))
-    rows = base.select("*", F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1))).alias("tree")) \
-        .withColumn("node", F.lit(1).cast("bigint")).repartition(parts, "tree")
-    rows = _materialize(rows)
-    limit = MAX_LEVELS if max_depth is None else min(max_depth, MAX_LEVELS)
-    rows = rows.withColumn("done", F.lit(False))
-    node_tables, cached = [], []
-    train_row = F.col("w") > 0
-    for depth in range(limit + 1):
-        active = rows.where(~F.col("done"))
-        xs = [F.element_at(F.col("x"), j + 1) for j in range(p)]
-        stats = active.groupBy("tree", "node").agg(
-            F.sum("w").alias("sw"), F.sum(F.col("w") * F.col("y")).alias("swy"),
-            F.sum(F.col("w") * F.col("y") * F.col("y")).alias("swyy"), F.count_if(train_row).alias("n"),
-            *[F.min(F.when(train_row, xs[j])).alias(f"mn{j}") for j in range(p)],
-            *[F.max(F.when(train_row, xs[j])).alias(f"mx{j}") for j in range(p)])
-        mins = F.array(*[F.col(f"mn{j}") for j in range(p)])
-        maxs = F.array(*[F.col(f"mx{j}") for j in range(p)])
-        order = F.array_sort(F.transform(F.sequence(F.lit(0), F.lit(p - 1)), lambda j: F.struct(
-            F.xxhash64(F.lit(seed), F.col("tree"), F.col("node"), j).alias("h"), j.alias("f"))))
-        varying = F.filter(order, lambda s: F.element_at(maxs, s["f"] + 1) > F.element_at(mins, s["f"] + 1))
-        chosen = F.transform(F.slice(varying, 1, k), lambda s: F.struct(
-            s["f"].alias("f"),
-            (F.element_at(mins, s["f"] + 1) + _uniform(seed + 1, F.col("tree"), F.col("node"), s["f"])
-             * (F.element_at(maxs, s["f"] + 1) - F.element_at(mins, s["f"] + 1))).alias("t")))
-        sse = F.col("swyy") - F.col("swy") * F.col("swy") / F.col("sw")
-        dec = stats.select(
-            "tree", "node", "sw", "swy", "swyy", (F.col("swy") / F.col("sw")).alias("value"), chosen.alias("cand"),
-            ((F.col("n") < 2) | (sse <= EPS * F.greatest(F.lit(1.0), F.col("swyy"))) | (F.size(chosen) == 0)
-             | F.lit(depth >= limit)).alias("leaf"))
-        at = active.join(dec.where(~F.col("leaf")).select("tree", "node", "cand"), ["tree", "node"], "inner")
-        sides = [F.element_at(F.col("x"), F.try_element_at(F.col("cand"), F.lit(i + 1))["f"] + 1)
-                 <= F.try_element_at(F.col("cand"), F.lit(i + 1))["t"] for i in range(k)]
-        lw = [F.sum(F.when(s, F.col("w")).otherwise(0.0)).alias(f"lw{i}") for i, s in enumerate(sides)]
-        lwy = [F.sum(F.when(s, F.col("w") * F.col("y")).otherwise(0.0)).alias(f"lwy{i}") for i, s in enumerate(sides)]
-        lwyy = [F.sum(F.when(s, F.col("w") * F.col("y") * F.col("y")).otherwise(0.0)).alias(f"lwyy{i}")
-                for i, s in enumerate(sides)]
-        left = at.groupBy("tree", "node").agg(*lw, *lwy, *lwyy)
-        scored = dec.join(left, ["tree", "node"], "left")
-
-        def child_sse(sw, swy, swyy):
-            return F.when(sw > 0, swyy - swy * swy / sw).otherwise(F.lit(0.0))
-
-        gains = []
-        for i in range(k):
-            lsw, lswy, lswyy = F.col(f"lw{i}"), F.col(f"lwy{i}"), F.col(f"lwyy{i}")
-            gain = -(child_sse(lsw, lswy, lswyy)
-                     + child_sse(F.col("sw") - lsw, F.col("swy") - lswy, F.col("swyy") - lswyy))
-            valid = F.try_element_at(F.col("cand"), F.lit(i + 1)).isNotNull()
-            gains.append(F.struct(F.when(valid, gain).alias("g"), F.lit(-i).alias("neg_slot"),
-                                  F.try_element_at(F.col("cand"), F.lit(i + 1)).alias("c")))
-        best = F.array_max(F.filter(F.array(*gains), lambda s: s["g"].isNotNull()))["c"]
-        level, _ = _cache(scored.select(
-            "tree", "node", "value",
-            F.when(~F.col("leaf"), best["f"]).cast("int").alias("feature"),
-            F.when(~F.col("leaf"), best["t"]).alias("threshold")))
-        cached.append(level)
-        node_tables.append(level)
-        splits_here = level.where(F.col("feature").isNotNull())
-        # Rows at a split move to a child; held-out rows at a leaf stay there,
-        # marked done; training rows at a leaf are no longer needed.
-        moved = active.join(level.select("tree", "node", "feature", "threshold"), ["tree", "node"], "inner").select(
-            "_key", "x", "y", "w", "tree",
-            F.when(F.col("feature").isNull(), F.col("node")).otherwise(_child(
-                F.col("node"), F.element_at(F.col("x"), F.col("feature") + 1) <= F.col("threshold"))).alias("node"),
-            F.col("feature").isNull().alias("done")) \
-            .where(~F.col("done") | (F.col("w") == 0))
-        nxt = rows.where(F.col("done")).unionByName(moved).repartition(parts, "tree")
-        previous = rows
-        rows = _materialize(nxt)
-        previous.unpersist()
-        if splits_here.isEmpty():
+    tried = _n_candidates(max_features, len(features))
+    weight = F.col(weight_col).cast("double") if weight_col else F.lit(1.0)
+    base = materialize(train.select(
+        F.col(key).alias("_key"), F.array(*[F.col(c).cast("double") for c in features]).alias("x"),
+        F.col(label).cast("double").alias("y"), weight.alias("w")).filter("w > 0"))
+    rows = base.select("*", F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1))).alias("tree"),
+                       F.lit(1).cast("bigint").alias("node"))
+    splits, subtrees = [], []
+
+    def finish(depth):
+        def grow_rest(names, table):
+            table = table.sort_by("_key")
+            tree, node = (n.as_py() for n in names)
+            packed = grow(matrix(table["x"]), table["y"].to_numpy(), table["w"].to_numpy(), tried, depth,
+                          np.random.default_rng([seed, tree, node % 2 ** 63]))
+            return pa.table([[tree], [node], *([column] for column in packed)],
+                            ["tree", "node", "feature", "threshold", "left", "value"]).cast(pa.schema([
+                                ("tree", pa.int32()), ("node", pa.int64()), ("feature", pa.list_(pa.int32())),
+                                ("threshold", pa.list_(pa.float64())), ("left", pa.list_(pa.int32())),
+                                ("value", pa.list_(pa.float64()))]))
+        return grow_rest
+
+    while True:
+        left = None if max_depth is None else max_depth - len(splits)
+        large = materialize(rows.groupBy(NODE).count().filter(F.col("count") > task_rows).select(NODE))
+        subtrees.append(rows.join(large, NODE, "left_anti").groupBy(NODE).applyInArrow(finish(left), SUBTREE))
+        if large.isEmpty():
             break
-    nodes = node_tables[0]
-    for t in node_tables[1:]:
-        nodes = nodes.unionByName(t)
-    model = ExtraTreesModel(_materialize(nodes), n_trees, task)
-    if score is not None:
-        leaves = model.nodes.select("tree", "node", "value")
-        preds = rows.where(F.col("done") & (F.col("w") == 0)).join(leaves, ["tree", "node"], "inner")
-        model.scored = _materialize(preds.groupBy("_key").agg(F.avg("value").alias("prediction")))
-    rows.unpersist()
-    for df in cached:
-        df.unpersist()
-    return model
+        rows = rows.join(large, NODE, "left_semi")
+        found = materialize(split_large_nodes(rows, len(features), tried, seed))
+        if left == 0:
+            found = found.withColumn("feature", F.lit(None).cast("int"))
+        subtrees.append(found.filter("feature is null").selectExpr(
+            "tree", "node", "array(0) feature", "array(0D) threshold", "array(-1) left", "array(value) value"))
+        splits.append(found.filter("feature is not null").select(*NODE, "feature", "threshold"))
+        goes_left = F.get("x", F.col("feature")) <= F.col("threshold")
+        rows = materialize(rows.join(splits[-1], NODE).select(
+            "_key", "x", "y", "w", "tree", child(goes_left).alias("node")))
+    return ExtraTreesModel(splits, materialize(reduce(DataFrame.unionByName, subtrees)), n_trees, task, task_rows)

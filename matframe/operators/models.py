@@ -9,6 +9,7 @@ trees, which MLlib lacks, come from ``matframe.operators.extra_trees``.
 from __future__ import annotations
 
 import json
+import math
 import os
 from dataclasses import dataclass, field
 
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 
 from matframe.operators import extra_trees
 from matframe.operators.preprocess import MedianImputerModel, fit_median_imputer
+from matframe.session import materialize
 
 SEED = 42
 REGRESSORS = ["random_forest", "gradient_boosting", "extra_trees"]
@@ -73,6 +75,17 @@ def make_classifier(kind: str, spec: ModelSpec, weighted: bool):
     raise ValueError(f"unknown classifier {kind}")
 
 
+def in_few_tasks(rows: DataFrame, task_rows: int = 20_000) -> DataFrame:
+    """Training rows in as few partitions as their number needs.
+
+    Boosting runs several jobs per round over the same rows, so partitions that
+    hold next to nothing cost more than the work itself.  The rows are stored
+    first, for only the stored table is read in fewer tasks.
+    """
+    stored = materialize(rows)
+    return stored.coalesce(max(1, math.ceil(stored.count() / task_rows)))
+
+
 @dataclass
 class FittedModel:
     """A fitted model with what is needed to score new rows."""
@@ -92,13 +105,6 @@ class FittedModel:
         """Adds ``prediction`` (and ``probability`` of class 1 for classifiers)."""
         rows = self.prepare(df)
         if self.forest is not None:
-            scored = getattr(self.forest, "scored", None)
-            if scored is not None:
-                out = rows.join(scored.withColumnRenamed("_key", key), key, "inner")
-                if self.task == "classification":
-                    out = out.withColumn("probability", F.col("prediction")) \
-                        .withColumn("prediction", F.when(F.col("probability") >= 0.5, 1.0).otherwise(0.0))
-                return out
             return self.forest.predict(rows, key, self.features)
         out = self.pipeline.transform(rows)
         if self.task == "classification":
@@ -129,13 +135,8 @@ def load_model(spark, path: str) -> FittedModel:
 
 
 def fit(train: DataFrame, features: list[str], target: str, kind: str, task: str = "regression",
-        spec: ModelSpec | None = None, weight_col: str | None = None, key: str = "material_id",
-        score: DataFrame | None = None) -> FittedModel:
-    """Fit imputation and a model on ``train`` (rows with a null target must be removed first).
-
-    For extremely randomized trees, rows in ``score`` are predicted while
-    the forest grows (see ``FittedModel.scored``).
-    """
+        spec: ModelSpec | None = None, weight_col: str | None = None, key: str = "material_id") -> FittedModel:
+    """Fit imputation and a model on ``train`` (rows with a null target must be removed first)."""
     spec = spec or ModelSpec()
     imputer = fit_median_imputer(train, features)
     feats = imputer.features
@@ -143,15 +144,14 @@ def fit(train: DataFrame, features: list[str], target: str, kind: str, task: str
     if kind == "extra_trees":
         forest = extra_trees.fit_extra_trees(rows, key, feats, "label", task=task, n_trees=spec.n_trees,
                                              max_features=spec.subset, seed=spec.seed,
-                                             weight_col=weight_col, max_depth=spec.max_depth,
-                                             score=None if score is None else imputer.transform(score))
+                                             weight_col=weight_col, max_depth=spec.max_depth)
         model = FittedModel(kind, task, target, feats, imputer, forest=forest)
     else:
         est = make_regressor(kind, spec) if task == "regression" else make_classifier(kind, spec, weight_col is not None)
         if weight_col is not None and task == "classification" and kind != "gradient_boosting":
             rows = rows.withColumn("weight", F.col(weight_col))
         pipe = Pipeline(stages=[VectorAssembler(inputCols=feats, outputCol="features", handleInvalid="keep"), est])
-        model = FittedModel(kind, task, target, feats, imputer, pipeline=pipe.fit(rows))
+        model = FittedModel(kind, task, target, feats, imputer, pipeline=pipe.fit(in_few_tasks(rows)))
     return model
 
 

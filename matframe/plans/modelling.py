@@ -8,6 +8,7 @@ training rows only and scores the held-out rows.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,6 +22,8 @@ from matframe.session import materialize
 
 DEFAULT_TARGET = "formation_energy_per_atom"
 KEY = "material_id"
+#: Independent fits that run at the same time.
+THREADS = 12
 
 
 def _regression(reduced: DataFrame, features: list[str], target: str, kind: str,
@@ -29,7 +32,7 @@ def _regression(reduced: DataFrame, features: list[str], target: str, kind: str,
     split = split if split is not None else splits.holdout_split(rows, target)
     train = split.where(F.col("split") == "train")
     test = split.where(F.col("split") == "test")
-    model = models.fit(train, features, target, kind, "regression", spec, score=test)
+    model = models.fit(train, features, target, kind, "regression", spec)
     return model, models.regression_predictions(model, test)
 
 
@@ -45,7 +48,7 @@ def _classification(reduced: DataFrame, features: list[str], kind: str, spec: Mo
         weights = balanced_class_weights(train, label, KEY).select(KEY, "weight")
         train = train.join(weights, KEY, "inner")
         weight = "weight"
-    model = models.fit(train, features, label, kind, "classification", spec, weight_col=weight, score=test)
+    model = models.fit(train, features, label, kind, "classification", spec, weight_col=weight)
     return model, models.classification_predictions(model, test)
 
 
@@ -117,26 +120,24 @@ def run_benchmark(reduced: DataFrame, features: list[str], spec: ModelSpec | Non
     if grouped:
         group_split = splits.grouped_split(reduced).persist()
         splits.check_no_leakage(group_split)
-    results = []
-    for target in feat.TARGETS:
-        for kind in models.REGRESSORS:
-            split = None
-            if group_split is not None:
-                split = group_split.where(F.col(target).isNotNull())
+
+    def run(fit):
+        target, kind = fit
+        split = None if group_split is None else group_split.where(F.col(target).isNotNull())
+        if target == "is_stable":
+            model, preds = _classification(reduced, features, kind, spec, split)
+            result = _score_classification(materialize(preds), target, kind).first()
+        else:
             model, preds = _regression(reduced, features, target, kind, spec, split)
-            preds = preds.persist()
-            results.append(_score_regression(preds, target, kind).collect()[0])
-            if model_dir:
-                model.save(spark, os.path.join(model_dir, f"{target}__{kind}"))
-    for kind in models.CLASSIFIERS:
-        split = None
-        if group_split is not None:
-            split = group_split.where(F.col("is_stable").isNotNull())
-        model, preds = _classification(reduced, features, kind, spec, split)
-        preds = preds.persist()
-        results.append(_score_classification(preds, "is_stable", kind).collect()[0])
+            result = _score_regression(materialize(preds), target, kind).first()
         if model_dir:
-            model.save(spark, os.path.join(model_dir, f"is_stable__{kind}"))
+            model.save(spark, os.path.join(model_dir, f"{target}__{kind}"))
+        return result
+
+    fits = [(target, kind) for target in feat.TARGETS for kind in models.REGRESSORS]
+    fits += [("is_stable", kind) for kind in models.CLASSIFIERS]
+    with ThreadPoolExecutor(THREADS) as pool:
+        results = list(pool.map(run, fits))
     return spark.createDataFrame([tuple(r) for r in results], RESULT_SCHEMA)
 
 

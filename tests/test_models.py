@@ -28,7 +28,7 @@ def planted(spark):
 def test_regressors_beat_the_mean(spark, planted, kind):
     train, test = planted.where(~F.col("test")), planted.where(F.col("test"))
     spec = ModelSpec(n_trees=20)
-    model = models.fit(train, ["a", "b", "c", "d"], "y", kind, "regression", spec, score=test)
+    model = models.fit(train, ["a", "b", "c", "d"], "y", kind, "regression", spec)
     preds = models.regression_predictions(model, test)
     r2 = metrics.regression_metrics(preds, "actual", "prediction").first()["r2"]
     assert r2 > 0.8
@@ -37,8 +37,7 @@ def test_regressors_beat_the_mean(spark, planted, kind):
 @pytest.mark.parametrize("kind", ["random_forest", "gradient_boosting", "extra_trees"])
 def test_classifiers_rank_the_planted_feature(spark, planted, kind):
     train, test = planted.where(~F.col("test")), planted.where(F.col("test"))
-    model = models.fit(train, ["a", "b", "c", "d"], "is_stable", kind, "classification", ModelSpec(n_trees=20),
-                       score=test)
+    model = models.fit(train, ["a", "b", "c", "d"], "is_stable", kind, "classification", ModelSpec(n_trees=20))
     preds = models.classification_predictions(model, test)
     assert metrics.roc_auc(preds, "actual", "probability").first()["auc"] > 0.9
 
@@ -55,13 +54,30 @@ def test_saved_model_predicts_the_same(spark, planted):
     assert again.imputer.medians == model.imputer.medians
 
 
-def test_extra_trees_routing_equals_training_scores(spark, planted):
+@pytest.mark.parametrize("task_rows", [50_000, 60])
+def test_extra_trees_fit_their_training_rows_and_answer_new_ones(spark, planted, task_rows):
     train, test = planted.where(~F.col("test")), planted.where(F.col("test"))
-    forest = extra_trees.fit_extra_trees(train, "material_id", ["a", "b", "c"], "y", n_trees=5, score=test)
-    routed = forest.predict(test, "material_id", ["a", "b", "c"]).select("material_id", F.col("prediction").alias("p"))
-    both = routed.join(forest.scored.withColumnRenamed("_key", "material_id"), "material_id")
-    assert both.count() == test.count()
-    assert both.agg(F.max(F.abs(F.col("p") - F.col("prediction")))).first()[0] < 1e-9
+    names = ["a", "b", "c"]
+    forest = extra_trees.fit_extra_trees(train, "material_id", names, "y", n_trees=5, task_rows=task_rows)
+    assert bool(forest.splits) == (task_rows < train.count())
+    # Without a depth limit every leaf holds one training row.
+    error = F.max(F.abs(F.col("prediction") - F.col("y")))
+    assert forest.predict(train, "material_id", names).agg(error).first()[0] < 1e-9
+    new = forest.predict(test, "material_id", names)
+    assert new.where("prediction is not null").count() == test.count()
+    assert metrics.regression_metrics(new, "y", "prediction").first()["r2"] > 0.7
+    path = os.path.join(tempfile.mkdtemp(prefix="model-test-"), "m")
+    forest.save(path)
+    again = extra_trees.ExtraTreesModel.load(spark, path).predict(test, "material_id", names)
+    assert sorted(again.collect()) == sorted(new.collect())
+
+
+def test_extra_trees_keep_to_a_depth_limit(spark, planted):
+    for task_rows in (50_000, 60):
+        forest = extra_trees.fit_extra_trees(planted, "material_id", ["a", "b"], "y", n_trees=2, max_depth=2,
+                                             task_rows=task_rows)
+        found = forest.predict(planted, "material_id", ["a", "b"])
+        assert 4 < found.select("prediction").distinct().count() <= 16
 
 
 def test_importances_rank_the_planted_feature(spark, planted):
