@@ -136,13 +136,13 @@ def balaban_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def structure_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    g, m = _graphs_and_metrics(spark, data_dir)
-    return molecule_keys.structure_keys(g, m)
+    _, m = _graphs_and_metrics(spark, data_dir)
+    return molecule_keys.structure_keys(m)
 
 
 def dedupe_respelled_molecules(spark: SparkSession, data_dir: str) -> DataFrame:
     g, m = _graphs_and_metrics(spark, data_dir)
-    return molecule_keys.dedupe_respelled(molecules.valid(g), molecule_keys.structure_keys(g, m))
+    return molecule_keys.dedupe_respelled(molecules.valid(g), molecule_keys.structure_keys(m))
 
 
 def circular_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:

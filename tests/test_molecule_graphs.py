@@ -1,3 +1,5 @@
+import random
+
 import pytest
 
 from matframe.functions.elements import ElementLookup
@@ -35,8 +37,8 @@ def test_ring_examples(analysed):
 
 
 def test_structure_keys_group_spellings(analysed):
-    g, m, _ = analysed
-    k = {r.mol_id: r.structure_key for r in molecule_keys.structure_keys(g, m).collect()}
+    _, m, _ = analysed
+    k = {r.mol_id: r.structure_key for r in molecule_keys.structure_keys(m).collect()}
     assert k[3] == k[4] and k[5] == k[6] and k[9] == k[10]
     assert len({k[0], k[1], k[2], k[3], k[5], k[9], k[11], k[12]}) == 8
 
@@ -71,3 +73,34 @@ def test_fused_rings_and_written_hydrogens(spark, analysed):
     atoms = [tuple(r)[1:3] for r in molecules.atom_rows(g).filter("mol_id = 3").orderBy("atom_no").collect()]
     assert atoms == [(0, "C"), (1, "C")]
     assert 5 not in index
+
+
+def test_structure_keys_tell_graphs_apart(spark, analysed):
+    _, _, elements = analysed
+    same = [["c1ccc2ccccc2c1", "C1=CC=C2C=CC=CC2=C1", "C1=CC2=CC=CC=C2C=C1"], ["CC", "[H]C([H])([H])C"],
+            ["c1ccoc1", "C1=COC=C1"], ["c1ccccc1c1ccccc1", "C1=CC=CC=C1C2=CC=CC=C2"],
+            ["C1CCC2CCCCC2C1"], ["C1CCCC1C1CCCC1"], ["C1CCCCC1"], ["C1CC1.C1CC1"], ["O=C1C=CC(=O)C=C1"],
+            ["CC(C)(C)C(C(C)(C)C)C(C)(C)C", "C(C(C)(C)C)(C(C)(C)C)C(C)(C)C"],
+            ["c1ccc(cc1)C(c1ccccc1)(c1ccccc1)c1ccccc1", "C(c1ccccc1)(c1ccccc1)(c1ccccc1)C1=CC=CC=C1"]]
+    rows = [(i, s) for i, group in enumerate(same) for s in group]
+    df = spark.createDataFrame([(n, s, str(i), None, None, None, None, None) for n, (i, s) in enumerate(rows)],
+                               MOLECULES)
+    m = rings.graph_metrics(molecules.molecule_graphs(df, elements))
+    keys = {r.mol_id: r.structure_key for r in molecule_keys.structure_keys(m).collect()}
+    assert len(keys) == len(rows)
+    for n, (i, _) in enumerate(rows):
+        for k, (j, _) in enumerate(rows):
+            assert (keys[n] == keys[k]) == (i == j), (rows[n], rows[k])
+
+
+def test_canonical_form_ignores_atom_order():
+    bonds = [(i, (i + 1) % 8) for i in range(8)] + [(0, 4), (1, 8), (5, 9)]
+    forms = set()
+    for seed in range(20):
+        order = random.Random(seed).sample(range(10), 10)
+        adj = [[] for _ in order]
+        for a, b in bonds:
+            adj[order[a]].append((order[b], 1.0))
+            adj[order[b]].append((order[a], 1.0))
+        forms.add(molecule_keys.canonical_form(["C"] * 10, adj))
+    assert len(forms) == 1
