@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from matframe.functions.elements import ElementLookup
 
-# An amount: digits with an optional fraction, or a bare fraction.
-_NUM = r"(?:\d+(?:\.\d*)?|\.\d+)"
+# An amount: digits with an optional fraction.
+_NUM = r"(?:\d+(?:\.\d+)?)"
 # One token: an element symbol or a bracket, each with an optional amount.
 _TOKEN = r"(?:[A-Z][a-z]?|\(|\))" + _NUM + "?"
-FORMULA_SYNTAX = "^(?:" + _TOKEN + ")+$"
+FORMULA_SYNTAX = r"\A(?:" + _TOKEN + r")+\z"
 
 ENTRY_TYPE = "array<struct<element:string,amount:double>>"
 

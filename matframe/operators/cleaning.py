@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matframe.functions.elements import ElementLookup
-from matframe.functions.formulas import reduced_formula_of_composition
+from matframe.functions.formulas import parse_formula, reduced_formula_of_composition
+from matframe.functions.lattice import is_3x3
 
 TARGETS = ["band_gap_ev", "formation_energy_per_atom", "energy_above_hull"]
 SOURCE_TARGETS = ["band_gap", "formation_energy_per_atom", "energy_above_hull"]
@@ -174,3 +175,27 @@ def clean_stage_counts(tagged: DataFrame) -> DataFrame:
                  F.coalesce(F.col(s), F.lit(0)).cast("bigint").alias("rows"))
         for i, s in enumerate(STAGES)]))
     return totals.select(stacked.alias("s")).select("s.*")
+
+
+def judge_delivery(delivery: DataFrame, elements: ElementLookup) -> DataFrame:
+    """The rows of a source delivery with ``status``: 'admitted', or the first check that fails.
+
+    A row needs all three targets and physical values.  A formula must parse
+    and a structure must have a 3x3 matrix and species on every site, where
+    they are stated at all.
+    """
+    renamed = delivery.withColumnsRenamed(RENAMES)
+    site_without_species = F.exists("structure.sites", lambda s: F.coalesce(F.size(s["species"]), F.lit(0)) < 1)
+    bad_structure = ~F.coalesce(is_3x3(F.col("structure.lattice.matrix")), F.lit(False)) | F.coalesce(
+        site_without_species, F.lit(False))
+    status = (F.when(F.greatest(*[F.col(c).isNull() for c in TARGETS]), "missing_target")
+              .when(physical_violation(), "unphysical")
+              .when(F.col("formula").isNotNull() & parse_formula(F.col("formula"), elements).isNull(), "formula")
+              .when(F.col("structure").isNotNull() & bad_structure, "structure")
+              .otherwise("admitted"))
+    return renamed.withColumn("status", status).withColumnsRenamed({new: old for old, new in RENAMES.items()})
+
+
+def delivery_statuses(judged: DataFrame) -> DataFrame:
+    """Status of each version of a material; exact copies count once."""
+    return judged.groupBy("material_id", "last_updated").agg(F.max("status").alias("status"))

@@ -86,9 +86,9 @@ def composition_features(materials: DataFrame, elements: ElementLookup) -> DataF
 
 
 def formula_parse_failures(materials: DataFrame, elements: ElementLookup) -> DataFrame:
-    """Distinct formulas (null included) that fail to parse, with their row counts."""
-    parsed = parse_formula(F.col("formula"), elements)
-    return materials.where(parsed.isNull()).groupBy("formula").agg(F.count(F.lit(1)).alias("rows"))
+    """Distinct formulas that fail to parse, with the number of rows carrying each."""
+    formulas = materials.where("formula is not null").groupBy("formula").agg(F.count(F.lit(1)).alias("rows"))
+    return formulas.where(parse_formula(F.col("formula"), elements).isNull())
 
 
 def stoich_feature_columns(entries: Column) -> list[Column]:

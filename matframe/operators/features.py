@@ -29,13 +29,28 @@ def merge_structure_features(composition: DataFrame, structure: DataFrame) -> Da
     return composition.join(right, "material_id", "inner").select(*ML_COLUMNS)
 
 
-def merge_report(composition: DataFrame, structure: DataFrame, merged: DataFrame) -> DataFrame:
-    """Repeated ids on each side and the row counts before and after the join."""
-    def side(df, name):
-        return df.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("material_id").alias("ids")) \
-            .select(F.lit(name).alias("table"), "rows", (F.col("rows") - F.col("ids")).alias("repeated_ids"))
-    return side(composition, "composition").unionByName(side(structure, "structure")) \
-        .unionByName(side(merged, "merged"))
+def merge_report(composition: DataFrame, structure: DataFrame) -> DataFrame:
+    """What joining the two feature tables on material_id meets, one row per table.
+
+    Gives the table's rows, those that repeat an id, those that the join loses,
+    and the nulls of each of its columns that has any among the joined rows.
+    """
+    sides = {"composition": composition, "structure": structure}
+    ids = [df.groupBy("material_id").agg(F.count("*").alias(name)) for name, df in sides.items()]
+    counts = ids[0].join(ids[1], "material_id", "full").agg(*[x for name, other in (
+        ("composition", "structure"), ("structure", "composition")) for x in (
+        F.coalesce(F.sum(name), F.lit(0)).alias(f"{name}_rows"), F.count(name).alias(f"{name}_ids"),
+        F.coalesce(F.sum(F.when(F.col(other).isNull(), F.col(name))), F.lit(0)).alias(f"{name}_lost"))])
+    columns = {name: [c for c in df.columns if c != "material_id"] for name, df in sides.items()}
+    nulls = merge_structure_features(composition, structure).agg(
+        *[F.count_if(F.col(c).isNull()).alias(c) for c in columns["composition"] + columns["structure"]])
+    # Both sides of this join hold one row.
+    return counts.join(nulls, F.lit(True)).select(F.explode(F.array(*[F.struct(
+        F.lit(name).alias("source_table"), F.col(f"{name}_rows").alias("rows"),
+        (F.col(f"{name}_rows") - F.col(f"{name}_ids")).alias("repeated_rows"),
+        F.col(f"{name}_lost").alias("lost_rows"),
+        F.map_filter(F.create_map(*[x for c in columns[name] for x in (F.lit(c), F.col(c))]),
+                     lambda _, n: n > 0).alias("null_counts")) for name in sides])).alias("r")).select("r.*")
 
 
 def reduced_table(ml: DataFrame) -> DataFrame:

@@ -33,35 +33,36 @@ def apply_corrections(df: DataFrame, corrections: DataFrame, column: str = "smil
                            for c in df.columns], F.col("_fix").isNotNull().alias("corrected"))
 
 
+STAGES = ["read", "duplicates", "corrected", "duplicates_after_correction", "kept", "invalid"]
+
+
 @dataclass
 class CleanMolecules:
-    """Clean molecule rows (with status) and the intermediate tables for counting."""
+    """Clean molecule rows with their status and the numbers of rows behind each."""
 
-    table: DataFrame
-    read: DataFrame
-    first: DataFrame
-    fixed: DataFrame
-    second: DataFrame
+    tagged: DataFrame
 
     @property
-    def invalid(self) -> DataFrame:
-        return self.table.where(F.col("status") != "valid")
+    def table(self) -> DataFrame:
+        return self.tagged.select("mol_id", *DATA_COLUMNS, "status")
 
-    def counts(self) -> dict[str, int]:
-        """Rows read, removed by each de-duplication, corrected and kept."""
-        read, first, second = self.read.count(), self.first.count(), self.second.count()
-        return {"read": read, "repeats_removed_first": read - first,
-                "corrected": self.fixed.where("corrected").count(),
-                "repeats_removed_second": first - second, "kept": second}
+    def stage_counts(self) -> DataFrame:
+        """Rows read, removed by each de-duplication, corrected, kept and found invalid."""
+        counts = [F.sum("rows_read"), F.sum(F.col("rows_read") - F.col("distinct_rows")), F.sum("corrected_rows"),
+                  F.sum(F.col("distinct_rows") - 1), F.count("*"), F.count_if(F.col("status") != "valid")]
+        total = self.tagged.agg(*[F.coalesce(c, F.lit(0)).alias(s) for s, c in zip(STAGES, counts)])
+        return total.select(F.explode(F.array(*[F.struct(
+            F.lit(i).cast("bigint").alias("stage_no"), F.lit(s).alias("stage"), F.col(s).alias("rows"))
+            for i, s in enumerate(STAGES, 1)])).alias("r")).select("r.*")
 
 
 def clean_molecules(molecules: DataFrame, corrections: DataFrame, elements: ElementLookup) -> CleanMolecules:
     """Remove repeated rows, apply SMILES corrections, remove repeats again, label validity."""
-    first = drop_repeats(molecules.select("mol_id", *DATA_COLUMNS))
-    fixed = apply_corrections(first, corrections)
-    second = drop_repeats(fixed.drop("corrected"))
-    labelled = molecule_graphs(second, elements).select("mol_id", *DATA_COLUMNS, "status")
-    return CleanMolecules(labelled, molecules, first, fixed, second)
+    first = molecules.groupBy(*DATA_COLUMNS).agg(F.min("mol_id").alias("mol_id"), F.count("*").alias("rows_read"))
+    second = apply_corrections(first, corrections).groupBy(*DATA_COLUMNS).agg(
+        F.min("mol_id").alias("mol_id"), F.sum("rows_read").alias("rows_read"),
+        F.count("*").alias("distinct_rows"), F.count_if("corrected").alias("corrected_rows"))
+    return CleanMolecules(molecule_graphs(second, elements).drop("atoms", "bonds"))
 
 
 def dataset_overview(clean: DataFrame) -> DataFrame:

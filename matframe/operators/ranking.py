@@ -8,9 +8,15 @@ the candidates is needed.
 
 from __future__ import annotations
 
+from bisect import bisect_right
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from matframe.session import materialize, ship_with_tasks
+
 
 def filter_candidates(df: DataFrame, max_hull: float | None = None,
                       max_formation_energy: float | None = None,
@@ -65,3 +71,62 @@ def rank_by_stability(df: DataFrame, max_hull: float | None = None,
              F.col("material_id").asc_nulls_last()]
     cols = ["material_id", "formula", "energy_above_hull", "formation_energy_per_atom", "is_stable"]
     return _numbered(cands.select(*cols), top_n, order, cols)
+
+
+def unbeaten(points: np.ndarray) -> np.ndarray:
+    """Which rows of (x, y, z), all different, no other row matches or undercuts in all three."""
+    keep, ys, zs = np.zeros(len(points), bool), [], []
+    for row in np.lexsort(points.T[::-1]).tolist():
+        _, y, z = points[row].tolist()
+        at = bisect_right(ys, y)
+        if at and zs[at - 1] <= z:
+            continue
+        keep[row] = True
+        # The front over y and z falls from left to right; drop what the new point covers.
+        at -= bool(at and ys[at - 1] == y)
+        end = at
+        while end < len(ys) and zs[end] >= z:
+            end += 1
+        ys[at:end], zs[at:end] = [y], [z]
+    return keep
+
+
+def pareto_front(df: DataFrame, objectives: list[str], block: int = 100_000) -> DataFrame:
+    """Rows of ``df`` that no other row beats on three ``objectives``, smaller being better.
+
+    Each task first keeps the front of its own rows.  What is left is small as a
+    rule; it is compared in blocks of about ``block`` points, each with each.
+    """
+    x = ", ".join(f"{c} double" for c in objectives)
+
+    def front(batches):
+        best = pd.DataFrame(columns=objectives, dtype=float)
+        for batch in batches:
+            both = pd.concat([best, batch]).drop_duplicates()
+            best = both[unbeaten(both.to_numpy(float))]
+        yield best
+
+    def judge(rows):
+        points = rows.drop_duplicates(objectives)
+        return rows[["part", *objectives]].merge(points[unbeaten(points[objectives].to_numpy(float))][objectives])
+
+    points = materialize(df.select(*objectives).mapInPandas(front, x).distinct())
+    blocks = points.count() // block + 1
+    parts = F.sequence(F.lit(0), F.lit(blocks - 1))
+    part = F.pmod(F.xxhash64(*objectives), F.lit(blocks)).cast("int")
+    pairs = points.withColumn("part", part).withColumn("other", F.explode(parts)).select(
+        F.least("part", "other").alias("first"), F.greatest("part", "other").alias("second"), "part", *objectives)
+    kept = pairs.groupBy("first", "second").applyInPandas(judge, f"part int, {x}")
+    front_points = kept.groupBy(*objectives).count().where(F.col("count") == blocks).drop("count")
+    return df.join(front_points, objectives, "left_semi")
+
+
+def pareto_candidates(clean: DataFrame, target_gap: float = 1.5) -> DataFrame:
+    """Materials that none beats on band-gap error, hull energy and formation energy at once."""
+    rows = clean.withColumn("band_gap_error", F.abs(F.col("band_gap_ev") - target_gap)) \
+        .withColumn("hull", F.greatest("energy_above_hull", F.lit(0.0)))
+    return pareto_front(rows, ["band_gap_error", "hull", "formation_energy_per_atom"]).select(
+        "material_id", "formula", "band_gap_ev", "band_gap_error", "energy_above_hull", "formation_energy_per_atom")
+
+
+ship_with_tasks(__name__)

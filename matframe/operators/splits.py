@@ -106,9 +106,15 @@ def check_no_leakage(split_df: DataFrame, group: str = "formula") -> None:
 
 
 def split_report(split_df: DataFrame, group: str = "formula") -> DataFrame:
-    """Group and row counts per side."""
-    return split_df.groupBy("split").agg(F.count_distinct(group).alias("groups"),
-                                         F.count(F.lit(1)).alias("rows"))
+    """Groups and rows on each side, and the groups that the other side has too."""
+    on = {side: F.count_if(F.col("split") == side).alias(side) for side in ("train", "test")}
+    groups = split_df.groupBy(group).agg(*on.values())
+    shared = F.count_if((F.col("train") > 0) & (F.col("test") > 0)).alias("shared")
+    counts = groups.agg(shared, *[x for side in on for x in (
+        F.count_if(F.col(side) > 0).alias(f"{side}_groups"), F.coalesce(F.sum(side), F.lit(0)).alias(f"{side}_rows"))])
+    return counts.select(F.explode(F.array(*[F.struct(
+        F.lit(side).alias("split"), F.col(f"{side}_groups").alias(f"{group}s"), F.col(f"{side}_rows").alias("rows"),
+        F.col("shared").alias(f"shared_{group}s")) for side in on])).alias("r")).select("r.*")
 
 
 def kfold_assign(df: DataFrame, key: str, k: int = 5, seed: int = 42) -> DataFrame:

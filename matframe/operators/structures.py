@@ -152,6 +152,12 @@ def _variant_type(v: Column, path: str) -> Column:
     return F.schema_of_variant(F.variant_get(v, path, "variant"))
 
 
+def parse_line(line: Column) -> Column:
+    """The one JSON value that a line holds, or null when it holds anything else."""
+    whole = F.try_parse_json(F.concat(F.lit("["), line, F.lit("]")))
+    return F.when(F.try_variant_get(whole, "$[1]", "variant").isNull(), F.try_variant_get(whole, "$[0]", "variant"))
+
+
 def parse_structure_lines(lines: DataFrame) -> DataFrame:
     """Parse lines to variants and classify each as accepted or rejected.
 
@@ -160,7 +166,7 @@ def parse_structure_lines(lines: DataFrame) -> DataFrame:
     alpha, beta, gamma and volume.  Output keeps the file position, the
     parsed value and the ``reason`` (null when accepted).
     """
-    v = F.try_parse_json(F.col("line"))
+    v = parse_line(F.col("line"))
     parsed = lines.select("source_file", "line_no", v.alias("v"))
     is_object = F.coalesce(F.schema_of_variant(F.col("v")).startswith("OBJECT"), F.lit(False))
     id_is_text = F.coalesce(_variant_type(F.col("v"), "$.material_id") == "STRING", F.lit(False))
@@ -168,9 +174,9 @@ def parse_structure_lines(lines: DataFrame) -> DataFrame:
     for name in ("a", "b", "c", "alpha", "beta", "gamma", "volume"):
         lattice_ok = lattice_ok & F.coalesce(
             _variant_type(F.col("v"), f"$.structure.lattice.{name}").rlike(NUMERIC_VARIANT), F.lit(False))
-    reason = (F.when(~is_object, F.lit("not_json_object"))
-              .when(~id_is_text, F.lit("missing_material_id"))
-              .when(~lattice_ok, F.lit("missing_lattice_values")))
+    reason = (F.when(~is_object, F.lit("not_an_object"))
+              .when(~id_is_text, F.lit("no_material_id"))
+              .when(~lattice_ok, F.lit("no_lattice_value")))
     return parsed.withColumn("reason", reason)
 
 
@@ -244,14 +250,14 @@ def _repair_pbc(v: Column) -> Column:
             .when(F.coalesce(array_ok, F.lit(False)), as_array))
 
 
-def repair_structure_records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def repaired_records(lines: DataFrame, ids: DataFrame | None = None) -> DataFrame:
     """First record per material in file order, with text matrices and flags repaired.
 
-    Returns (accepted, rejected): accepted rows carry the repaired matrix and
-    flags with derived lattice parameters and the site count; rejected rows
-    give the material id and the reason.
+    ``reason`` says why a record cannot be used and is null for the others,
+    which carry lattice parameters and the site count.  With ``ids``
+    (material_id) only the records of these materials are repaired.
     """
-    v = F.try_parse_json(F.col("line"))
+    v = parse_line(F.col("line"))
     parsed = lines.select("source_file", "line_no", v.alias("v"))
     usable = (F.coalesce(F.schema_of_variant(F.col("v")).startswith("OBJECT"), F.lit(False))
               & F.coalesce(_variant_type(F.col("v"), "$.material_id") == "STRING", F.lit(False))
@@ -259,6 +265,8 @@ def repair_structure_records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     records = parsed.where(usable).select(
         F.variant_get(F.col("v"), "$.material_id", "string").alias("material_id"),
         F.struct("source_file", "line_no").alias("_pos"), "v")
+    if ids is not None:
+        records = records.join(ids, "material_id", "left_semi")
     first = earliest_per_key(records, "material_id", "_pos", ["v"])
     repaired = first.select(
         "material_id", _repair_matrix(F.col("v")).alias("matrix"), _repair_pbc(F.col("v")).alias("pbc"),
@@ -266,8 +274,26 @@ def repair_structure_records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         .cast("bigint").alias("nsites"))
     reason = (F.when(F.col("matrix").isNull(), F.lit("bad_matrix"))
               .when(F.col("pbc").isNull(), F.lit("bad_pbc")))
-    tagged = repaired.withColumn("reason", reason)
-    accepted = tagged.where(F.col("reason").isNull()).select(
-        "material_id", "matrix", "pbc", *lattice_columns(F.col("matrix")), "nsites")
-    rejected = tagged.where(F.col("reason").isNotNull()).select("material_id", "reason")
-    return accepted, rejected
+    return repaired.select("material_id", "matrix", "pbc", *lattice_columns(F.col("matrix")), "nsites",
+                           reason.alias("reason"))
+
+
+def repair_structure_records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The usable first records of all materials, and the others' ids with the reason."""
+    tagged = repaired_records(lines)
+    return (tagged.where(F.col("reason").isNull()).drop("reason"),
+            tagged.where(F.col("reason").isNotNull()).select("material_id", "reason"))
+
+
+def look_up_structures(ids: DataFrame, lines: DataFrame) -> DataFrame:
+    """One row per requested material_id: its repaired structure and whether there is one.
+
+    ``status`` is 'saved', 'rejected' (the first record cannot be repaired) or
+    'missing'; the structure is null unless it is 'saved'.
+    """
+    wanted = ids.select("material_id").distinct()
+    found = repaired_records(lines, wanted)
+    usable = F.col("status") == "saved"
+    status = F.when(F.col("nsites").isNull(), "missing").when(F.col("reason").isNull(), "saved").otherwise("rejected")
+    return wanted.join(found, "material_id", "left").withColumn("status", status).select(
+        "material_id", "status", *[F.when(usable, F.col(c)).alias(c) for c in found.columns[1:-1]])

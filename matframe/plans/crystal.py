@@ -262,3 +262,49 @@ def ridge_regression(spark: SparkSession, data_dir: str, target: str = "formatio
     imputer = preprocess.fit_median_imputer(rows, features.REDUCED_FEATURES)
     coef = preprocess.fit_ridge(imputer.transform(rows), imputer.features, target, alpha)
     return spark.createDataFrame(list(coef.items()), "term string, coefficient double")
+
+
+# --- deliveries, reports and further searches ---------------------------------------
+
+def formula_parse_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean formulas of the source and of the newest delivery that fail to parse."""
+    elements = elements_of(spark, data_dir)
+    formulas = []
+    for name in ("summary", "summary_delivery"):
+        source = read_table(spark, data_dir, name)
+        clean = cleaning.clean_materials(cleaning.build_materials(source), source, elements).clean
+        formulas.append(clean.select("formula"))
+    return composition.formula_parse_failures(formulas[0].unionByName(formulas[1]), elements)
+
+
+def merge_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated ids, lost rows and nulls of the composition and structure join."""
+    return features.merge_report(composition_features(spark, data_dir), structure_features(spark, data_dir))
+
+
+def split_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Formulas and rows on each side of the formula-grouped split."""
+    return splits.split_report(grouped_split(spark, data_dir))
+
+
+def structure_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Structure lines that the reader rejects, with the reason."""
+    _, rejected = structures.structure_features(read_table(spark, data_dir, "structure_lines"))
+    return rejected
+
+
+def admit_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Status of each delivered material version: admitted, or the check that it fails."""
+    return cleaning.delivery_statuses(cleaning.judge_delivery(read_table(spark, data_dir, "summary_delivery"),
+                                                              elements_of(spark, data_dir)))
+
+
+def candidate_structures(spark: SparkSession, data_dir: str, ids: DataFrame | None = None) -> DataFrame:
+    """Repaired structures of the requested materials (default: the shortlist)."""
+    ids = rank_by_band_gap(spark, data_dir) if ids is None else ids
+    return structures.look_up_structures(ids, read_table(spark, data_dir, "structure_lines"))
+
+
+def pareto_candidates(spark: SparkSession, data_dir: str, target_gap: float = 1.5) -> DataFrame:
+    """Clean materials that no other beats on all three objectives."""
+    return ranking.pareto_candidates(clean_materials(spark, data_dir), target_gap)

@@ -12,7 +12,8 @@ import os
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from matframe.operators import audit, cleaning, composition, features, preprocess, ranking, splits, structures
+from matframe.operators import (audit, cleaning, composition, features, molecule_tables, preprocess, ranking, splits,
+                                structures)
 from matframe.plans import crystal, modelling
 from matframe.plans import molecules as molecule_jobs
 from matframe.sources.sinks import write_documents, write_json_lines, write_table
@@ -114,7 +115,7 @@ def run_grouped_split(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
     splits.check_no_leakage(split)
     write_table(split.select("material_id", "formula", "split"), _path(out_dir, "grouped_split"),
                 order_by="material_id")
-    return {r.split: {"formulas": r.groups, "rows": r.rows} for r in splits.split_report(split).collect()}
+    return {r.split: {"formulas": r.formulas, "rows": r.rows} for r in splits.split_report(split).collect()}
 
 
 def run_benchmarks(spark: SparkSession, data_dir: str, out_dir: str, grouped: bool = False,
@@ -151,13 +152,42 @@ def run_feature_importance(spark: SparkSession, data_dir: str, out_dir: str, adv
 
 def run_clean_molecules(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
     """Clean the molecule table; write it only when every SMILES is valid."""
-    result = molecule_jobs.clean_result(spark, data_dir)
-    table = result.table.persist()
-    report = result.counts()
-    invalid = table.where(F.col("status") != "valid").select("mol_id", "smiles", "status").collect()
-    report["invalid"] = [r.asDict() for r in invalid]
-    report["written"] = not invalid
-    if not invalid:
-        write_table(table, _path(out_dir, "molecules_clean"), order_by="mol_id")
-    table.unpersist()
+    tagged = molecule_jobs.clean_result(spark, data_dir).tagged.persist()
+    result = molecule_tables.CleanMolecules(tagged)
+    report = {r.stage: r.rows for r in result.stage_counts().collect()}
+    if report["invalid"]:
+        write_table(result.table.where("status != 'valid'"), _path(out_dir, "molecules_invalid"), order_by="mol_id")
+    else:
+        write_table(result.table, _path(out_dir, "molecules_clean"), order_by="mol_id")
+    tagged.unpersist()
     return report
+
+
+def run_merge_report(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Write the composition and stoichiometry tables, unparseable formulas and the merge report."""
+    clean = materialize(crystal.clean_materials(spark, data_dir))
+    elements = crystal.elements_of(spark, data_dir)
+    write_table(composition.composition_features(clean, elements), _path(out_dir, "composition"), "material_id")
+    write_table(composition.stoich_features(clean, elements), _path(out_dir, "stoichiometry"), "material_id")
+    write_table(composition.formula_parse_failures(clean, elements), _path(out_dir, "formula_failures"), "formula")
+    report = features.merge_report(spark.read.parquet(_path(out_dir, "composition")),
+                                   crystal.structure_features(spark, data_dir))
+    write_table(report, _path(out_dir, "merge_report"))
+
+
+def run_admit_delivery(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
+    """Write the sound rows of a delivery apart from the others; report versions per status."""
+    judged = materialize(cleaning.judge_delivery(read_table(spark, data_dir, "summary_delivery"),
+                                                 crystal.elements_of(spark, data_dir)))
+    write_table(judged.where("status = 'admitted'").drop("status"), _path(out_dir, "admitted"))
+    write_table(judged.where("status != 'admitted'"), _path(out_dir, "quarantine"))
+    return {r.status: r["count"] for r in cleaning.delivery_statuses(judged).groupBy("status").count().collect()}
+
+
+def run_candidate_structures(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
+    """Write one document per shortlisted structure, and the ids without a usable one."""
+    found = materialize(crystal.candidate_structures(spark, data_dir))
+    write_documents(found.where("status = 'saved'").drop("status"), _path(out_dir, "candidate_documents"),
+                    "material_id")
+    write_table(found.where("status != 'saved'").select("material_id", "status"), _path(out_dir, "candidates_without"))
+    return {r.status: r["count"] for r in found.groupBy("status").count().collect()}

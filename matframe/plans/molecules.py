@@ -60,6 +60,13 @@ def clean_molecules(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_result(spark, data_dir).table
 
 
+def clean_molecule_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows at each stage of cleaning the molecules together with the newest delivery."""
+    rows = read_table(spark, data_dir, "molecules").unionByName(read_table(spark, data_dir, "molecule_delivery"))
+    return molecule_tables.clean_molecules(rows, read_table(spark, data_dir, "corrections"),
+                                           _elements(spark, data_dir)).stage_counts()
+
+
 def dataset_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     return molecule_tables.dataset_overview(clean_molecules(spark, data_dir))
 

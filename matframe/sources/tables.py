@@ -111,8 +111,10 @@ FORMULA_ALIASES = T.StructType([
 
 SCHEMAS = {
     "summary": SUMMARY,
+    "summary_delivery": SUMMARY,
     "structure_lines": STRUCTURE_LINES,
     "molecules": MOLECULES,
+    "molecule_delivery": MOLECULES,
     "examples": EXAMPLES,
     "lookups": LOOKUPS,
     "elements": ELEMENTS,

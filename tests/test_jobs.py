@@ -42,8 +42,7 @@ def test_structure_jobs_write_documents_and_rejects(spark, sf001):
 def test_clean_molecules_writes_only_when_all_valid(spark, sf001):
     out = tempfile.mkdtemp(prefix="jobs-test-")
     report = jobs.run_clean_molecules(spark, sf001, out)
-    assert report["written"] == (not report["invalid"])
-    assert os.path.isdir(os.path.join(out, "molecules_clean")) == report["written"]
+    assert os.path.isdir(os.path.join(out, "molecules_clean")) == (report["invalid"] == 0)
 
 
 def test_csv_round_trip_keeps_nan_text(spark):

@@ -62,8 +62,8 @@ def test_atom_counts_and_mass(spark, elements):
 def test_clean_molecules_is_idempotent(spark, sf01):
     result = mplans.clean_result(spark, sf01)
     clean = result.table
-    counts = result.counts()
-    assert counts["read"] - counts["repeats_removed_first"] - counts["repeats_removed_second"] == counts["kept"]
+    counts = {r.stage: r.rows for r in result.stage_counts().collect()}
+    assert counts["read"] - counts["duplicates"] - counts["duplicates_after_correction"] == counts["kept"]
     corrections = read_table(spark, sf01, "corrections")
     again = molecule_tables.clean_molecules(clean.drop("status"), corrections,
                                             ElementLookup.from_table(read_table(spark, sf01, "elements"))).table

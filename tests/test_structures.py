@@ -72,8 +72,8 @@ def test_structure_features_quarantine_and_first_line(spark):
     assert rows["m1"].structure_nsites == 2 and rows["m1"].structure_volume_per_atom == 3.0
     assert rows["m4"].structure_nsites == 0 and rows["m4"].structure_volume_per_atom is None
     reasons = {r.line_no: r.reason for r in rejected.collect()}
-    assert reasons == {3: "missing_material_id", 4: "missing_lattice_values", 5: "not_json_object",
-                       6: "missing_material_id", 7: "not_json_object"}
+    assert reasons == {3: "no_material_id", 4: "no_lattice_value", 5: "not_an_object",
+                       6: "no_material_id", 7: "not_an_object"}
 
 
 def test_repair_text_matrix_and_pbc(spark):
