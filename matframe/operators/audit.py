@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matframe.operators.cleaning import MATERIAL_COLUMNS, sanity_rules
+from matframe.operators.preprocess import exact_medians
 
 NUMERIC_COLUMNS = ["band_gap_ev", "formation_energy_per_atom", "energy_above_hull",
                    "density", "volume", "nsites", "nelements"]
@@ -89,17 +90,17 @@ def approx_distinct_counts(df: DataFrame, columns: list[str] | None = None, rsd:
 def numeric_summary(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """n, min, max, mean, median, sample std and distinct count per numeric column."""
     cols = columns or [c for c in NUMERIC_COLUMNS if c in df.columns]
-    aggs = []
+    aggs, medians = [], exact_medians(df, cols)
     for i, c in enumerate(cols):
         x = F.col(c).cast("double")
         aggs += [F.count(x).alias(f"n{i}"), F.min(x).alias(f"mn{i}"), F.max(x).alias(f"mx{i}"),
-                 F.avg(x).alias(f"av{i}"), F.median(x).alias(f"md{i}"), F.stddev_samp(x).alias(f"sd{i}"),
+                 F.avg(x).alias(f"av{i}"), F.stddev_samp(x).alias(f"sd{i}"),
                  F.count_distinct(x).alias(f"dc{i}")]
     agg = df.agg(*aggs)
     return _rows(agg, [F.struct(
         F.lit(c).alias("column_name"), F.col(f"n{i}").cast("bigint").alias("n"),
         F.col(f"mn{i}").alias("min"), F.col(f"mx{i}").alias("max"), F.col(f"av{i}").alias("mean"),
-        F.col(f"md{i}").cast("double").alias("median"),
+        F.lit(medians[c]).cast("double").alias("median"),
         F.when(F.col(f"n{i}") >= 2, F.col(f"sd{i}")).alias("std"),
         F.col(f"dc{i}").cast("bigint").alias("distinct_count")) for i, c in enumerate(cols)])
 

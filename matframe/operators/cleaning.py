@@ -91,6 +91,20 @@ def build_report(summary: DataFrame) -> DataFrame:
         "rows_kept")
 
 
+def incomplete_materials(summary: DataFrame, elements: ElementLookup) -> DataFrame:
+    """Earliest version of each material that no version gives all three targets.
+
+    It has the columns of the materials table, its formula recovered as in cleaning.
+    """
+    complete = F.greatest(*[F.col(c).isNull() for c in SOURCE_TARGETS]) == F.lit(False)
+    names = [c for c in summary.columns if c not in ("material_id", "structure")]
+    rows = summary.groupBy("material_id").agg(
+        F.max(complete).alias("complete"), F.min_by(F.struct(*names), "last_updated").alias("row"))
+    formula = F.coalesce("formula_pretty", reduced_formula_of_composition(F.col("composition"), elements))
+    return rows.where(~F.col("complete")).select("material_id", "row.*").withColumn("formula_pretty", formula) \
+        .withColumnsRenamed(RENAMES).select(*MATERIAL_COLUMNS)
+
+
 @dataclass
 class CleanResult:
     """The clean table together with the per-material audit trail."""

@@ -23,10 +23,10 @@ ADVANCED_FEATURES = REDUCED_FEATURES + STOICH_FEATURES
 TARGETS = ["band_gap_ev", "formation_energy_per_atom", "energy_above_hull"]
 
 
-def merge_structure_features(composition: DataFrame, structure: DataFrame) -> DataFrame:
-    """Inner join on material_id: 30 composition columns, then 9 structure columns."""
+def merge_structure_features(composition: DataFrame, structure: DataFrame, how: str = "inner") -> DataFrame:
+    """Join on material_id: 30 composition columns, then 9 structure columns."""
     right = structure.select("material_id", *STRUCTURE_FEATURES)
-    return composition.join(right, "material_id", "inner").select(*ML_COLUMNS)
+    return composition.join(right, "material_id", how).select(*ML_COLUMNS)
 
 
 def merge_report(composition: DataFrame, structure: DataFrame) -> DataFrame:

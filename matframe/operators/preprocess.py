@@ -88,16 +88,52 @@ class MedianImputerModel:
         return spark.createDataFrame([(f, v) for f, v in self.medians.items()], "feature string, median double")
 
 
+def exact_medians(df: DataFrame, columns: list[str], few: int = 10_000) -> dict[str, float | None]:
+    """Median per column, the mean of the two middle values for an even count; None without values.
+
+    Quantile sketches narrow the range around each middle value until at most
+    ``few`` values lie inside it.  Only these are gathered, so no task holds a
+    whole column.
+    """
+    value = {c: F.col(c).cast("double") for c in columns}
+    counts = df.agg(*[F.count(value[c]).alias(c) for c in columns]).first()
+    middles = {c: ((counts[c] - 1) // 2, counts[c] // 2) for c in columns if counts[c]}
+    # Per column and rank: the range, the values up to its lower end, and those inside it.
+    ranges = {(c, k): (None, None, 0, counts[c]) for c, ranks in middles.items() for k in ranks}
+    found = {}
+
+    def inside(c, low, high):
+        return value[c] if low is None else F.when((value[c] > low) & (value[c] < high), value[c])
+
+    while wide := [key for key, (*_, size) in ranges.items() if size > few]:
+        sketches = []
+        for i, (c, k) in enumerate(wide):
+            low, high, before, size = ranges[c, k]
+            shares = [max(0.0, (k - before) / size - 0.001), min(1.0, (k - before + 1) / size + 0.001)]
+            sketches.append(F.percentile_approx(inside(c, low, high), shares, 10_000).alias(str(i)))
+        ends = df.agg(*sketches).first()
+        ranks = df.agg(*[F.count_if(test) for (c, _), (low, high) in zip(wide, ends)
+                         for test in (value[c] <= low, value[c] < high)]).first()
+        for i, (c, k) in enumerate(wide):
+            (low, high), (to_low, to_high) = ends[i], ranks[2 * i:2 * i + 2]
+            if to_low <= k < to_high:
+                ranges[c, k] = low, high, to_low, to_high - to_low
+            else:
+                found[c, k] = low if k < to_low else high
+                del ranges[c, k]
+    if ranges:
+        rest = df.agg(*[F.sort_array(F.collect_list(inside(c, low, high))).alias(f"{c} {k}")
+                        for (c, k), (low, high, *_) in ranges.items()]).first()
+        found |= {key: values[key[1] - ranges[key][2]] for key, values in zip(ranges, rest)}
+    return {c: 0.5 * found[c, middles[c][0]] + 0.5 * found[c, middles[c][1]] if c in middles else None
+            for c in columns}
+
+
 def fit_median_imputer(df: DataFrame, features: list[str]) -> MedianImputerModel:
-    """Exact medians (mean of the two middle values for an even count)."""
-    row = df.agg(*[F.median(F.col(c)).alias(f"m_{i}") for i, c in enumerate(features)]).first()
-    medians, dropped = {}, []
-    for i, c in enumerate(features):
-        if row[f"m_{i}"] is None:
-            dropped.append(c)
-        else:
-            medians[c] = float(row[f"m_{i}"])
-    return MedianImputerModel(medians, dropped)
+    """Exact medians; features without any value are dropped."""
+    medians = exact_medians(df, features)
+    return MedianImputerModel({c: medians[c] for c in features if medians[c] is not None},
+                              [c for c in features if medians[c] is None])
 
 
 def balanced_class_weights(df: DataFrame, label: str = "is_stable", key: str = "material_id") -> DataFrame:

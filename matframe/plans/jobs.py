@@ -142,6 +142,12 @@ def run_benchmarks(spark: SparkSession, data_dir: str, out_dir: str, grouped: bo
     return {name: len(t.collect()) for name, t in tables.items()}
 
 
+def run_predict_missing_targets(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Write the models of the energy targets and the predictions for materials that lack them."""
+    write_table(modelling.predict_missing_targets(spark, data_dir, _path(out_dir, "target_models")),
+                _path(out_dir, "predicted_targets"), order_by="material_id")
+
+
 def run_feature_importance(spark: SparkSession, data_dir: str, out_dir: str, advanced: bool = False) -> dict:
     table = modelling.advanced_feature_importance(spark, data_dir) if advanced \
         else modelling.feature_importance(spark, data_dir)

@@ -9,16 +9,19 @@ from __future__ import annotations
 
 import os
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matframe.operators import features as feat
-from matframe.operators import metrics, models, splits
+from matframe.operators import cleaning, metrics, models, splits
+from matframe.operators.composition import composition_features
 from matframe.operators.models import ModelSpec
 from matframe.operators.preprocess import balanced_class_weights
 from matframe.plans import crystal
-from matframe.session import materialize
+from matframe.session import materialize, new_folder
+from matframe.sources.tables import read_table
 
 DEFAULT_TARGET = "formation_energy_per_atom"
 KEY = "material_id"
@@ -182,3 +185,29 @@ def advanced_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame
     """Top 20 features by forest importance per target, on the advanced table."""
     adv = materialize(feat.with_double_features(crystal.build_ml_table(spark, data_dir), feat.ADVANCED_FEATURES))
     return importance_table(adv, feat.ADVANCED_FEATURES, 20)
+
+
+def predict_missing_targets(spark: SparkSession, data_dir: str, folder: str | None = None,
+                            spec: ModelSpec | None = None) -> DataFrame:
+    """Forest predictions of the energy targets that source materials lack.
+
+    One model per target is fitted on all materials that have it and saved
+    under ``folder``; the loaded models predict.
+    """
+    folder = folder or new_folder(spark, "target-models")
+    elements = crystal.elements_of(spark, data_dir)
+    lacking = cleaning.incomplete_materials(read_table(spark, data_dir, "summary"), elements)
+    lacking = feat.merge_structure_features(composition_features(lacking, elements),
+                                            crystal.structure_features(spark, data_dir), "left")
+    lacking = materialize(feat.with_double_features(feat.reduced_table(lacking), feat.REDUCED_FEATURES))
+    known = _reduced(spark, data_dir)
+
+    def run(target):
+        models.fit(known.where(F.col(target).isNotNull()), feat.REDUCED_FEATURES, target, "random_forest",
+                   spec=spec).save(spark, f"{folder}/{target}")
+
+    with ThreadPoolExecutor(THREADS) as pool:
+        list(pool.map(run, feat.TARGETS))
+    return reduce(DataFrame.unionByName, [
+        models.load_model(spark, f"{folder}/{target}").predict(lacking.where(F.col(target).isNull()), KEY)
+        .select(KEY, F.lit(target).alias("target"), "prediction") for target in feat.TARGETS])

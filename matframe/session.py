@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 DEFAULT_CONF = {
@@ -73,6 +75,11 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def new_folder(spark: SparkSession, name: str) -> str:
+    """Path of a folder, not made yet, for one run's files beside the session's checkpoints."""
+    return f"{ensure_checkpoint_dir(spark)}/{name}-{uuid4().hex}"
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions to Python workers by value.
 

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from matframe.operators import extra_trees, metrics, models
 from matframe.operators.models import ModelSpec
+from matframe.plans import crystal, modelling, molecule_models
+from matframe.session import new_folder
 
 
 @pytest.fixture(scope="module")
@@ -84,3 +86,30 @@ def test_importances_rank_the_planted_feature(spark, planted):
     model = models.fit(planted, ["a", "b", "c", "d"], "y", "random_forest", "regression", ModelSpec(n_trees=20))
     imp = dict(models.feature_importances(model))
     assert max(imp, key=imp.get) == "a" and abs(sum(imp.values()) - 1) < 1e-9
+
+
+def test_saved_property_models(spark, monkeypatch):
+    names = molecule_models.ds.DESCRIPTORS_21
+    rows = spark.range(60).select(F.col("id").alias("mol_id"), *[(F.col("id") * (i + 1) % 17).cast("double").alias(n)
+                                                                 for i, n in enumerate(names)],
+                                  *[F.when(F.col("id") % 5 > 0, F.col("id") % 17.0).alias(t)
+                                    for t in molecule_models.TARGETS])
+    monkeypatch.setattr(molecule_models, "modelling_rows", lambda *_: rows)
+    filled = molecule_models.fill_molecule_properties(spark, "", {"melting_point_k": "random_forest"}).collect()
+    assert len(filled) == 12 * 4 and all(0 <= r.prediction <= 17 for r in filled if r.model_kind == "random_forest")
+    assert {r.target for r in filled if r.model_kind == "gradient_boosting"} == {"band_gap_ev"}
+    for kind in ("random_forest",):
+        model = molecule_models.PropertyModel("band_gap_ev", kind, names)
+        folder = new_folder(spark, "test-model")
+        with pytest.raises(ValueError):
+            model.save(spark, folder)
+        model.fit(rows).save(spark, folder)
+        again = molecule_models.PropertyModel.load(spark, folder)
+        assert model.predict(rows).select("prediction").collect() == again.predict(rows).select("prediction").collect()
+
+
+def test_predictions_for_missing_targets(spark, sf001):
+    found = modelling.predict_missing_targets(spark, sf001, spec=models.ModelSpec(n_trees=5)).collect()
+    complete = {r[0] for r in crystal.build_materials(spark, sf001).select("material_id").collect()}
+    assert found and len({(r.material_id, r.target) for r in found}) == len(found)
+    assert all(r.prediction is not None and r.material_id not in complete for r in found)

@@ -117,3 +117,14 @@ def test_splits_match_global_order(spark, sf01, name, sql):
                                       ("standardize", "STANDARDIZE_SQL")])
 def test_preprocessing_matches_sql(spark, sf01, name, sql):
     assert_same_rows(getattr(crystal, name)(spark, sf01), getattr(crystal_sql, sql), sf01)
+
+
+def test_exact_medians_in_narrow_steps(spark):
+    rows = spark.range(5001).selectExpr(
+        "double(pmod(xxhash64(id), 100003)) as a", "if(id % 3 = 0, null, double(id * id)) as b",
+        "if(id < 3000, 7.0, double(id)) as c", "double(null) as d", "id % 2 as e")
+    values = rows.toPandas()
+    for few in (10, 100_000):
+        found = preprocess.exact_medians(rows, rows.columns, few)
+        assert found.pop("d") is None
+        assert found == {c: values[c].median() for c in "abce"}
