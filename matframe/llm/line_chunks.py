@@ -1,12 +1,14 @@
 """Removes runs of lines that repeat across a corpus.
 
-A rolling hash over neighbouring lines decides where a chunk ends, so equal
-passages fall into equal chunks wherever they start.  Of equal chunks, compared
-by their bytes, only the first stays.
+A run counts if it has two lines or one long line.  Every place where such a
+chunk can start is looked at, so a repeated passage is found whole wherever it
+stands.  Of equal chunks only the first stays; its lines are never cut, so each
+line of the corpus is kept at least once.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from hashlib import blake2b
 
 import pyarrow as pa
@@ -19,67 +21,67 @@ from matframe.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 
-def chunk_lines(text: str, least: int, spread: int) -> list[str]:
-    """Cut a text after lines whose hash with the line before is divisible by ``spread``.
+def chunks_of(text: str, least: int, words: int) -> Iterator[tuple[int, int, bytes]]:
+    """First line, number of lines and digest of every chunk of a text.
 
-    Every chunk but the last has ``least`` lines or more.  Joined by line
-    breaks, the chunks give the text back.
+    Any ``least`` neighbouring lines are a chunk, unless all are blank, and so
+    is any line of ``words`` words or more.
     """
-    chunks, current, before = [], [], 0
-    for line in text.split("\n"):
-        own = int.from_bytes(blake2b(line.strip().encode(), digest_size=8).digest())
-        current.append(line)
-        if len(current) >= least and (own + 3 * before) % spread == 0:
-            chunks.append("\n".join(current))
-            current = []
-        before = own
-    return chunks + ["\n".join(current)] * bool(current)
-
-
-def line_chunks(docs: DataFrame, least: int, spread: int) -> DataFrame:
-    """One row per chunk of at least ``least`` lines: doc_id, place in the text, chunk."""
+    lines = text.split("\n")
+    for place, line in enumerate(lines):
+        if len(line) >= 2 * words - 1 and len(line.split()) >= words:
+            yield place, 1, blake2b(line.encode(), digest_size=16).digest()
+        chunk = "\n".join(lines[place:place + least])
+        if place + least <= len(lines) and chunk.strip():
+            yield place, least, blake2b(chunk.encode(), digest_size=16).digest()
+
+
+def line_chunks(docs: DataFrame, least: int, words: int) -> DataFrame:
+    """One row per chunk: doc_id, place of its first line, number of lines, digest."""
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def cut(batches):
         for batch in batches:
             for start, texts in text_slices(batch.column(1)):
                 ids = batch.column(0).slice(start, len(texts))
-                found = [(row, place, chunk) for row, text in enumerate(texts)
-                         for place, chunk in enumerate(chunk_lines(text, least, spread))
-                         if chunk.count("\n") >= least - 1 and not chunk.isspace()]
-                rows, places, chunks = zip(*found) if found else ((), (), ())
+                found = [(row, *chunk) for row, text in enumerate(texts)
+                         for chunk in chunks_of(text, least, words)]
+                rows, places, lines, digests = zip(*found) if found else ((), (), (), ())
                 yield pa.RecordBatch.from_arrays(
                     [ids.take(pa.array(rows, pa.int64())), pa.array(places, pa.int32()),
-                     pa.array(chunks, pa.string())], ["doc_id", "place", "chunk"])
+                     pa.array(lines, pa.int32()), pa.array(digests, pa.binary())],
+                    ["doc_id", "place", "lines", "digest"])
 
-    return docs.select("doc_id", "text").mapInArrow(cut, f"doc_id {kind}, place int, chunk string")
+    return docs.select("doc_id", "text").mapInArrow(
+        cut, f"doc_id {kind}, place int, lines int, digest binary")
 
 
-def repeated_chunks(docs: DataFrame, least: int = 2, spread: int = 2) -> DataFrame:
-    """Chunks of ``docs`` (doc_id, text) that repeat an earlier one.
+def repeated_chunks(docs: DataFrame, least: int = 2, words: int = 50) -> DataFrame:
+    """Lines of ``docs`` (doc_id, text) in runs that repeat an earlier one.
 
-    Returns doc_id, places (of the chunks to remove) and n_repeated.  The first
-    copy, by doc_id and then by place in the text, stays.  Rows that repeat a
-    doc_id count as one document.  Null and empty texts have no chunks.
+    A run has ``least`` lines or more, or one line of ``words`` words or more.
+    Returns doc_id, places (numbers of the lines to remove, from 0) and
+    n_repeated (how many).  The first copy, by doc_id and then by place in the
+    text, stays.  Rows that repeat a doc_id count as one document.  Null and
+    empty texts have no chunks.
     """
-    chunks = line_chunks(docs, least, spread)
-    key = [F.xxhash64("chunk").alias("key"), F.sha2("chunk", 256).alias("digest")]
-    first = chunks.groupBy("chunk").agg(F.min(F.struct("doc_id", "place")).alias("first"),
-                                        F.count("*").alias("copies")).filter("copies > 1")
-    repeated = chunks.select("doc_id", "place", *key).join(first.select("first", *key),
-                                                           ["key", "digest"])
+    chunks = line_chunks(docs, least, words)
+    first = chunks.groupBy("digest").agg(F.min(F.struct("doc_id", "place")).alias("first"),
+                                         F.count("*").alias("copies")).filter("copies > 1")
+    repeated = chunks.join(first.select("first", "digest"), "digest")
     later = repeated.filter(~F.struct("doc_id", "place").eqNullSafe(F.col("first")))
-    return later.groupBy("doc_id").agg(F.sort_array(F.collect_set("place")).alias("places"),
-                                       F.count("*").alias("n_repeated"))
+    places = F.flatten(F.collect_set(F.expr("sequence(place, place + lines - 1)")))
+    return later.groupBy("doc_id").agg(F.sort_array(F.array_distinct(places)).alias("places")
+                                       ).withColumn("n_repeated", F.size("places").cast("long"))
 
 
-def remove_repeated_chunks(docs: DataFrame, least: int = 2, spread: int = 2) -> DataFrame:
-    """Cut repeated chunks out of ``docs``, keeping its columns.
+def remove_repeated_chunks(docs: DataFrame, least: int = 2, words: int = 50) -> DataFrame:
+    """Cut repeated runs of lines out of ``docs``, keeping its columns.
 
     A document of which no text is left is dropped: all its lines stay
     elsewhere.  Every other document stays, unchanged if nothing in it repeats.
     """
-    found = repeated_chunks(docs, least, spread).select(
+    found = repeated_chunks(docs, least, words).select(
         F.col("doc_id").alias("_id"), F.col("places").alias("_places"))
     marked = docs.join(found, F.col("doc_id").eqNullSafe(F.col("_id")), "left").drop("_id")
     names = marked.columns
@@ -91,8 +93,8 @@ def remove_repeated_chunks(docs: DataFrame, least: int = 2, spread: int = 2) ->
             for row, places in enumerate(batch.column(at[1]).to_pylist()):
                 if places:
                     gone = set(places)
-                    texts[row] = "\n".join(c for i, c in enumerate(
-                        chunk_lines(texts[row] or "", least, spread)) if i not in gone)
+                    texts[row] = "\n".join(line for i, line in enumerate(
+                        (texts[row] or "").split("\n")) if i not in gone)
             arrays = [pa.array(texts, pa.string()) if i == at[0] else batch.column(i)
                       for i in range(len(names))]
             yield pa.RecordBatch.from_arrays(arrays, names)

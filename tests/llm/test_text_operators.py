@@ -104,10 +104,23 @@ def test_repeated_line_chunks(spark, empty):
     kept = by_id(line_chunks.remove_repeated_chunks(docs))
     assert kept[0].text == texts[0] and kept[2].text == texts[2] and kept[3].text is None
     assert "own start" in kept[1].text and len(kept[1].text) < len(texts[1]) / 3
-    assert "\n".join(line_chunks.chunk_lines(texts[1], 2, 2)) == texts[1]
+    assert kept[1].text == "own start"
     assert line_chunks.remove_repeated_chunks(empty).count() == 0
 
 
+def test_repeated_passages_go_whole_wherever_they_stand(spark):
+    passages = [[sentence(60)], [sentence(30), sentence(30)], [sentence(20) for _ in range(3)]]
+    source = [line for p in passages for line in [f"gap {sentence(8)}", *p]]
+    texts, own = ["\n".join(source)], [source]
+    for i in range(30):
+        around = [[f"{i} {k} {sentence(9)}" for k in range(random.randint(1, 3))] for _ in "ab"]
+        texts.append("\n".join([*around[0], *passages[i % 3], *around[1]]))
+        own.append(around[0] + around[1])
+    docs = spark.createDataFrame([(i, t, "en", 1, "k") for i, t in enumerate(texts)], SCHEMA)
+    kept = by_id(line_chunks.remove_repeated_chunks(docs))
+    assert [kept[i].text.split("\n") for i in range(len(texts))] == own
+
+
 def test_near_copies(spark, empty):
     base = [f"w{i}" for i in range(200)]
     changed = [[*base[:k], "new", *base[k + 1:]] for k in (10, 60, 110, 160)]
