@@ -6,12 +6,15 @@ are cut into segments of neighbouring strings that belong together, and only
 segments whose hash occurs in more than one document travel.  Owners sort the
 suffixes of different segments by the difference-cover method and compare the
 prefixes of neighbours; equal segments need no more than their smallest doc_id.
+Where very many segments share a hash, as at the edges of a common passage, each
+of their strings goes to the owner of its own hash instead, so no task gets them all.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -191,13 +194,57 @@ def match_segments(table, width: int):
     return pa.table({"block": table["block"], "digests": digests, "offsets": offsets, "found": found})
 
 
-def remove_shared_strings(docs: DataFrame, width: int = 50) -> DataFrame:
+def strings_of(data: bytes, lengths: np.ndarray, digests: np.ndarray, docs: np.ndarray,
+               width: int) -> np.ndarray:
+    """Rows (hash, digest of the segment, offset there, doc) of all strings, sorted by hash."""
+    counts = lengths - width + 1
+    segment = np.repeat(np.arange(len(lengths)), counts)
+    offset = np.arange(len(segment)) - np.repeat(np.cumsum(counts) - counts, counts)
+    at = (np.cumsum(lengths) - lengths)[segment] + offset
+    grams, key = eight_bytes(data), np.zeros(len(at), np.uint64)
+    for step in [*range(0, width - 7, 8), width - 8]:
+        key = mix(key * FACTOR + grams[at + step])
+    rows = np.stack([key, digests[segment], offset.astype(np.uint64), docs[segment].view(np.uint64)], 1)
+    return rows[np.argsort(key)]
+
+
+def match_strings(table):
+    """At the owner of single strings: tell each block which of them an earlier document holds.
+
+    What lies before and after such a string in its segment is told to be the block's own.
+    """
+    rows = [np.frombuffer(v, np.int64).reshape(-1, 4) for v in table["strings"].to_pylist()]
+    keys, docs = (np.concatenate([r[:, i] for r in rows]) for i in (0, 3))
+    _, where, _, least = smallest(keys, docs)
+    out, done = [], 0
+    for part in rows:
+        found = least[where[done:done + len(part)]]
+        done += len(part)
+        told = found < part[:, 3]
+        _, digest, offset, own = part[told].T
+        out.append((np.tile(digest, 3).tobytes(),
+                    np.concatenate([np.zeros_like(offset), offset, offset + 1]).tobytes(),
+                    np.concatenate([own, found[told], own]).tobytes()))
+    digests, offsets, found = zip(*out)
+    return pa.table({"block": table["block"], "digests": digests, "offsets": offsets, "found": found})
+
+
+def match(table, width: int):
+    """Answers of an owner to the segments and the single strings it was sent."""
+    single = pc.greater(pc.binary_length(table["strings"]), 0)
+    parts = [(match_strings, table.filter(single)),
+             (lambda rows: match_segments(rows, width), table.filter(pc.invert(single)))]
+    return pa.concat_tables([work(rows) for work, rows in parts if rows.num_rows])
+
+
+def remove_shared_strings(docs: DataFrame, width: int = 50, crowd: int = 1 << 15) -> DataFrame:
     """Cut every byte out of ``docs`` (doc_id, text) that lies in a repeated string.
 
     A string of ``width`` bytes counts as repeated where a document with a
     smaller doc_id holds it too.  Strings are judged on the input and never
     cross documents.  Returns doc_id, n_bytes, n_removed, n_spans and kept (the
     remaining bytes).  A null text is empty.  A row without doc_id is left out.
+    About ``crowd`` segments with one hash, at most, are compared in one task.
     """
     docs = docs.filter("doc_id is not null").withColumn("doc_id", F.col("doc_id").cast("long"))
     blocks = block_count(docs)
@@ -211,6 +258,9 @@ def remove_shared_strings(docs: DataFrame, width: int = 50) -> DataFrame:
         keys, where, first, least = smallest(np.concatenate(hashes), np.concatenate(ids))
         several = np.zeros(len(keys), np.uint8)
         several[where[np.concatenate(ids) != least[where]]] = 1
+        # The lowest bit says whether several documents have the hash, the others how many
+        # segments do, as a power of two.
+        several += 2 * np.ceil(np.log2(np.bincount(where, minlength=len(keys)))).astype(np.uint8)
         parts = by_owner(keys, blocks)
         return pa.table({"block": pa.array([table["block"][0].as_py()] * len(parts), pa.int32()),
                          "owner": pa.array([i for i, _ in parts], pa.int32()),
@@ -219,8 +269,9 @@ def remove_shared_strings(docs: DataFrame, width: int = 50) -> DataFrame:
 
     def in_several(keys, several):
         _, where, count = np.unique(keys, return_inverse=True, return_counts=True)
-        count = count + np.bincount(where, several)
-        return (count > 1)[where].astype(np.uint8), []
+        shared = count + np.bincount(where, several & 1) > 1
+        crowded = np.bincount(where, 2.0 ** (several >> 1)) > crowd
+        return (shared * (1 + crowded))[where].astype(np.uint8), []
 
     asked = rows.groupBy("block").applyInArrow(ask, "block int, owner int, keys binary, values binary")
     shared = ask_owners(asked, in_several, np.uint8).drop("sums")
@@ -230,7 +281,7 @@ def remove_shared_strings(docs: DataFrame, width: int = 50) -> DataFrame:
         cuts = [(own[owner], data, start, end, found, digest)
                 for own, _, (data, owner, start, end, found, digest) in cut_block(table, width)]
         keys = np.unique(np.concatenate([c[4] for c in cuts])) if cuts else np.zeros(0, np.uint64)
-        keys = keys[flags > 0]
+        crowded, keys = keys[flags == 2], keys[flags > 0]
         kept = []
         for ids, data, start, end, found, digest in cuts:
             place = np.minimum(np.searchsorted(keys, found), max(len(keys) - 1, 0))
@@ -244,26 +295,36 @@ def remove_shared_strings(docs: DataFrame, width: int = 50) -> DataFrame:
         distinct, _, first, least = smallest(digests, ids)
         order = np.argsort(hashes[first], kind="stable")
         first, least = first[order], least[order]
+        single = np.isin(hashes[first], crowded)
+        some = first[single]
+        strings = strings_of(b"".join(texts[j] for j in some.tolist()), lengths[some], digests[some],
+                             least[single], width)
+        first, least = first[~single], least[~single]
         out = [(i, hashes[first[s]].tobytes(), digests[first[s]].tobytes(), least[s].tobytes(),
-                lengths[first[s]].tobytes(), b"".join(texts[j] for j in first[s].tolist()))
+                lengths[first[s]].tobytes(), b"".join(texts[j] for j in first[s].tolist()), b"")
                for i, s in by_owner(hashes[first], blocks)]
-        names = ["owner", "hashes", "digests", "docs", "lengths", "text"]
+        out += [(i, b"", b"", b"", b"", b"", strings[s].tobytes())
+                for i, s in by_owner(strings[:, 0], blocks)]
+        names = ["owner", "hashes", "digests", "docs", "lengths", "text", "strings"]
         columns = dict(zip(names, zip(*out))) if out else {name: [] for name in names}
         block = pa.array([table["block"][0].as_py()] * len(out), pa.int32())
         return pa.table({"block": block, "owner": pa.array(columns.pop("owner"), pa.int32()),
                          **{n: pa.array(v, pa.binary()) for n, v in columns.items()}})
 
     sent = rows.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(
-        send, "block int, owner int, hashes binary, digests binary, docs binary, lengths binary, text binary")
+        send, "block int, owner int, hashes binary, digests binary, docs binary, lengths binary, "
+              "text binary, strings binary")
     earlier = sent.groupBy("owner").applyInArrow(
-        lambda table: match_segments(table, width),
+        lambda table: match(table, width),
         "block int, digests binary, offsets binary, found binary")
 
     def cut(table, replies):
         told, offsets, found = (np.frombuffer(b"".join(replies[name].to_pylist()), kind) for name, kind in (
             ("digests", np.uint64), ("offsets", np.int64), ("found", np.int64)))
-        order = np.lexsort([offsets, told])
+        order = np.lexsort([found, offsets, told])
         told, offsets, found = told[order], offsets[order], found[order]
+        new = np.append(True, (told[1:] != told[:-1]) | (offsets[1:] != offsets[:-1]))[:len(told)]
+        told, offsets, found = told[new], offsets[new], found[new]
         cuts = list(cut_block(table, width))
         ids = np.concatenate([own[c[1]] for own, _, c in cuts])
         _, where, _, least = smallest(np.concatenate([c[5] for _, _, c in cuts]), ids)

@@ -84,9 +84,9 @@ def test_suffix_array():
             assert substrings.suffix_array(s).tolist() == sorted(range(size), key=lambda i: s[i:].tolist())
 
 
-def test_shared_strings(docs, empty):
-    found, seen = by_id(substrings.remove_shared_strings(docs)), set()
-    for i, text in enumerate(TEXTS):
+def check_shared_strings(found, texts):
+    seen = set()
+    for i, text in enumerate(texts):
         data = (text or "").encode()
         strings = [data[j:j + 50] for j in range(len(data) - 49)]
         gone = {k for j, s in enumerate(strings) if s in seen for k in range(j, j + 50)}
@@ -94,9 +94,29 @@ def test_shared_strings(docs, empty):
         kept = bytes(b for k, b in enumerate(data) if k not in gone)
         spans = sum(k - 1 not in gone for k in gone)
         assert found[i][1:] == (len(data), len(gone), spans, kept), i
+
+
+def test_shared_strings(docs, empty):
+    check_shared_strings(by_id(substrings.remove_shared_strings(docs)), TEXTS)
     assert substrings.remove_shared_strings(empty).count() == 0
 
 
+def test_shared_strings_around_a_common_passage(spark, docs):
+    texts = [f"{sentence(9)} {i % 7} {PASSAGE[:90]} {i % 5} {sentence(9)}" for i in range(60)]
+    rows = spark.createDataFrame([(i, t, "en", 1, "k") for i, t in enumerate(texts)], SCHEMA)
+    for crowd in (0, 20):
+        check_shared_strings(by_id(substrings.remove_shared_strings(rows, crowd=crowd)), texts)
+    check_shared_strings(by_id(substrings.remove_shared_strings(docs, crowd=0)), TEXTS)
+
+
+def test_segments_of_a_crowded_hash_go_to_many_owners():
+    texts = [f"{i:040d}{PASSAGE[:16]}{i:040d}".encode() for i in range(500)]
+    sizes, docs = np.array([len(t) for t in texts]), np.arange(500)
+    rows = substrings.strings_of(b"".join(texts), sizes, docs.astype(np.uint64), docs, 50)
+    loads = [part.stop - part.start for _, part in substrings.by_owner(rows[:, 0], 10)]
+    assert sum(loads) == (sizes - 49).sum() and max(loads) < 0.2 * sum(loads)
+
+
 def test_repeated_line_chunks(spark, empty):
     lines = [f"line {i} {sentence(4)}" for i in range(40)]
     texts = ["\n".join(lines), "own start\n" + "\n".join(lines), "one\ntwo\nthree", None, ""]
