@@ -74,7 +74,7 @@ def map_texts(docs: DataFrame, work, schema: str, keep: tuple[str, ...] = ("doc_
 
 
 def labelled_sample(docs: DataFrame, label: str, per_label: int, seed: int = 0) -> DataFrame:
-    """At most ``per_label`` rows of each label, chosen by a hash of text and seed.
+    """At most ``per_label`` different texts of each label, chosen by a hash of text and seed.
 
     Labels with many rows are thinned before the choice, so no task gathers more
     than a few times ``per_label`` rows of one label.
@@ -84,7 +84,8 @@ def labelled_sample(docs: DataFrame, label: str, per_label: int, seed: int = 0)
     counts = rows.groupBy(label).agg(F.count_distinct("_order").alias("_count"))
     near = F.pmod("_order", F.lit(1_000_003)) < 1_000_003 * (4 * per_label + 100) / F.col("_count")
     order = Window.partitionBy(label).orderBy("_order", "text")
-    return rows.join(F.broadcast(counts), label).filter(near).withColumn(
+    return rows.join(F.broadcast(counts), label).filter(near).select(
+        label, "text", "_order").distinct().withColumn(
         "_rank", F.row_number().over(order)).filter(F.col("_rank") <= per_label).select(label, "text")
 
 

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from matframe.llm import (bpe, contamination, exact, language, line_chunks, mixing, near_copies,
-                          quality, substrings, token_counts)
+                          quality, substrings, texts, token_counts)
 
 SCHEMA = "doc_id bigint, text string, lang string, place int, key string"
 random.seed(5)
@@ -210,6 +210,12 @@ def test_log_probabilities(docs, empty):
     assert mixing.score_texts(empty, learn).count() == 0
 
 
+def test_labelled_sample_has_no_copies(spark):
+    rows = [(i, f"text {i % 40}", "ab"[i % 2], 1, "k") for i in range(400)]
+    found = texts.labelled_sample(spark.createDataFrame(rows, SCHEMA), "lang", 15).collect()
+    assert len(found) == len(set(found)) == 30
+
+
 def test_languages_and_quality(spark, docs, empty):
     kinds = {"aa": ["kala", "mako", "tulo"], "bb": ["schern", "wicht", "drang"]}
     rows = [(i, " ".join(random.choices(kinds[k], k=30)), k, 1, "k") for i, k in enumerate(["aa", "bb"] * 40)]
