@@ -21,9 +21,14 @@ from matframe.session import ensure_checkpoint_dir
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no recognisable language: null texts and texts without a letter."""
+    """Drop null texts and texts without a letter.
+
+    Documents of every language stay.  Texts with letters stay too where no row
+    is labelled, so that no language can be told.
+    """
     found = identify_languages(docs, docs, keep=tuple(docs.columns))
-    return found.filter(found.lang_pred != UNDETERMINED).select(docs.columns)
+    readable = (found.lang_pred != UNDETERMINED) | found.text.rlike(r"\p{L}")
+    return found.filter(readable).select(docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

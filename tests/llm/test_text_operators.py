@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import keep_known_languages
 from matframe.llm import (bpe, contamination, exact, language, line_chunks, mixing, near_copies,
                           quality, substrings, texts, token_counts)
 
@@ -210,6 +211,13 @@ def test_log_probabilities(docs, empty):
     assert mixing.score_texts(empty, learn).count() == 0
 
 
+def test_texts_with_letters_stay_without_labels(spark, docs):
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    for rows in (docs, unlabelled):
+        kept = by_id(keep_known_languages(spark, rows, ""))
+        assert set(kept) == {i for i, text in enumerate(TEXTS) if (text or "").strip()}
+
+
 def test_labelled_sample_has_no_copies(spark):
     rows = [(i, f"text {i % 40}", "ab"[i % 2], 1, "k") for i in range(400)]
     found = texts.labelled_sample(spark.createDataFrame(rows, SCHEMA), "lang", 15).collect()
