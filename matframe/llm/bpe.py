@@ -186,7 +186,8 @@ def joined_by_merge(left: np.ndarray, right: np.ndarray, table: dict) -> np.ndar
 
 def encode_words(words: list[str], table: dict) -> list[tuple[int, ...]]:
     """Tokens of each word: greedy proposals, one check of all neighbours, exact repairs."""
-    spelled = [w if w.isascii() else w.encode().decode("latin-1").translate(table["bytes"])
+    plain = lambda w: w.isascii() and w.isprintable()
+    spelled = [w if plain(w) else w.encode().decode("latin-1").translate(table["bytes"])
                for w in words]
     proposed = [propose(w, table) for w in spelled]
     lengths = np.fromiter(map(len, proposed), np.int64, len(words))

@@ -7,10 +7,10 @@ which one ridge regression per language separates it from all others.
 
 from __future__ import annotations
 
-import re
 import zlib
 
 import numpy as np
+import regex
 from pyspark.sql import DataFrame
 
 from matframe.llm.texts import labelled_sample, map_texts
@@ -19,7 +19,7 @@ from matframe.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 UNDETERMINED = "und"
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 #: Codes of all n-grams: one byte, then two bytes, then three bytes.
 CODES = 256 + 256 ** 2 + 256 ** 3
 

@@ -12,15 +12,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matframe.llm.bpe import encode_documents
+from matframe.llm.clusters import cluster_vectors
 from matframe.llm.contamination import find_contamination
 from matframe.llm.exact import exact_duplicates
 from matframe.llm.language import identify_languages
 from matframe.llm.line_chunks import repeated_chunks
 from matframe.llm.mixing import score_texts
 from matframe.llm.near_copies import near_copies
+from matframe.llm.neighbours import nearest_neighbours
 from matframe.llm.quality import score_quality
 from matframe.llm.substrings import remove_shared_strings
 from matframe.llm.token_counts import count_tokens
+from matframe.llm.whitening import whiten
 
 #: A text counts as good from this score on.
 GOOD_QUALITY = 0.3
@@ -107,3 +110,18 @@ def encoded_documents(spark: SparkSession, data_dir: str, vocabulary: str | None
     return found.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
                         digest_of(F.array_join("token_ids", " ")).alias("ids_sha256"),
                         digest_of(F.col("decoded")).alias("decoded_sha256"))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eight clusters of the embeddings, after ten rounds of moving their centroids."""
+    return cluster_vectors(table(spark, data_dir, "embeddings"), clusters=8, rounds=10)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding along its sixteen leading components, each of unit variance."""
+    return whiten(table(spark, data_dir, "embeddings"), components=16)
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one."""
+    return nearest_neighbours(table(spark, data_dir, "embeddings"), F.col("id") % 100 == 0, k=10)

@@ -59,6 +59,15 @@ def test_encoding_equals_the_tokenizer_library(docs, empty):
     assert bpe.encode_documents(empty, path).count() == 0
 
 
+def test_encoding_of_every_ascii_character():
+    tokenizers = pytest.importorskip("tokenizers")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    own, table = tokenizers.Tokenizer.from_file(path), bpe.load_vocabulary(path)
+    odd = [text for c in map(chr, range(128)) for text in (c, f"ab{c}cd", f"{c}{c}x 1{c}", f"é{c}ß")]
+    for text, ids in zip(odd, bpe.encode_texts(odd, table)):
+        assert ids == own.encode(text, add_special_tokens=False).ids, repr(text)
+
+
 def test_exact_duplicates(docs, empty):
     found = by_id(exact.exact_duplicates(docs, capacity=2))
     groups = {}
@@ -232,6 +241,8 @@ def test_languages_and_quality(spark, docs, empty):
     assert all(found[r[0]].lang_pred == r[2] for r in rows)
     odd = by_id(language.identify_languages(docs, labelled))
     assert [odd[i].lang_pred for i in range(3)] == ["und"] * 3
+    digits = labelled.limit(1).withColumn("text", F.lit("½ 12 ² ٣"))
+    assert language.identify_languages(digits, labelled).first().lang_pred == "und"
     assert language.identify_languages(empty, empty).count() == 0
 
     labels = labelled.selectExpr("doc_id", "int(lang = 'aa') as quality")
