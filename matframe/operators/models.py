@@ -1,9 +1,8 @@
 """Property models on feature tables: fit on training rows, score held-out rows.
 
 Preprocessing (median imputation) is always fitted on the training rows
-only.  Tree ensembles come from MLlib, which grows all trees of a forest
-level by level in distributed passes over the data; extremely randomized
-trees, which MLlib lacks, come from ``matframe.operators.extra_trees``.
+only.  Boosted trees come from MLlib; random forests and extremely randomized
+trees, which grow until their leaves are pure, from ``matframe.operators.forests``.
 """
 
 from __future__ import annotations
@@ -14,20 +13,21 @@ import os
 from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
+from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matframe.operators import extra_trees
+from matframe.operators.forests import Forest, fit_forest
 from matframe.operators.preprocess import MedianImputerModel, fit_median_imputer
 from matframe.session import materialize
 
 SEED = 42
 REGRESSORS = ["random_forest", "gradient_boosting", "extra_trees"]
 CLASSIFIERS = ["random_forest", "gradient_boosting", "extra_trees"]
+FORESTS = ("random_forest", "extra_trees")
 
 
 @dataclass
@@ -44,15 +44,7 @@ class ModelSpec:
     extra: dict = field(default_factory=dict)
 
 
-def _depth(spec: ModelSpec) -> int:
-    # MLlib trees stop at depth 30; "no limit" maps to that ceiling.
-    return 30 if spec.max_depth is None else min(spec.max_depth, 30)
-
-
 def make_regressor(kind: str, spec: ModelSpec):
-    if kind == "random_forest":
-        return RandomForestRegressor(numTrees=spec.n_trees, maxDepth=_depth(spec), featureSubsetStrategy=spec.subset,
-                                     maxBins=spec.max_bins, seed=spec.seed, labelCol="label", featuresCol="features")
     if kind == "gradient_boosting":
         # MLlib fits each squared-error tree to twice the residual, so half
         # the step gives the usual learning rate.
@@ -64,11 +56,7 @@ def make_regressor(kind: str, spec: ModelSpec):
     raise ValueError(f"unknown regressor {kind}")
 
 
-def make_classifier(kind: str, spec: ModelSpec, weighted: bool):
-    if kind == "random_forest":
-        return RandomForestClassifier(numTrees=spec.n_trees, maxDepth=_depth(spec), featureSubsetStrategy=spec.subset,
-                                      maxBins=spec.max_bins, seed=spec.seed, labelCol="label",
-                                      featuresCol="features", **({"weightCol": "weight"} if weighted else {}))
+def make_classifier(kind: str, spec: ModelSpec):
     if kind == "gradient_boosting":
         return GBTClassifier(maxIter=spec.n_trees, maxDepth=spec.boost_depth, stepSize=spec.learning_rate,
                              maxBins=spec.max_bins, seed=spec.seed, labelCol="label", featuresCol="features")
@@ -96,7 +84,7 @@ class FittedModel:
     features: list[str]
     imputer: MedianImputerModel
     pipeline: PipelineModel | None = None
-    forest: "extra_trees.ExtraTreesModel | None" = None
+    forest: Forest | None = None
 
     def prepare(self, df: DataFrame) -> DataFrame:
         return self.imputer.transform(df)
@@ -127,10 +115,10 @@ def load_model(spark, path: str) -> FittedModel:
     meta = json.loads(spark.read.text(os.path.join(path, "metadata")).first()[0])
     imp = MedianImputerModel(meta["imputer"]["medians"], meta["imputer"]["dropped"])
     pipeline = forest = None
-    if meta["kind"] != "extra_trees":
+    if meta["kind"] not in FORESTS:
         pipeline = PipelineModel.load(os.path.join(path, "pipeline"))
     else:
-        forest = extra_trees.ExtraTreesModel.load(spark, os.path.join(path, "forest"))
+        forest = Forest.load(spark, os.path.join(path, "forest"))
     return FittedModel(meta["kind"], meta["task"], meta["target"], meta["features"], imp, pipeline, forest)
 
 
@@ -141,15 +129,12 @@ def fit(train: DataFrame, features: list[str], target: str, kind: str, task: str
     imputer = fit_median_imputer(train, features)
     feats = imputer.features
     rows = imputer.transform(train).withColumn("label", F.col(target).cast("double"))
-    if kind == "extra_trees":
-        forest = extra_trees.fit_extra_trees(rows, key, feats, "label", task=task, n_trees=spec.n_trees,
-                                             max_features=spec.subset, seed=spec.seed,
-                                             weight_col=weight_col, max_depth=spec.max_depth)
+    if kind in FORESTS:
+        forest = fit_forest(rows, key, feats, "label", kind, task, spec.n_trees, spec.subset, spec.seed,
+                            weight_col, spec.max_depth)
         model = FittedModel(kind, task, target, feats, imputer, forest=forest)
     else:
-        est = make_regressor(kind, spec) if task == "regression" else make_classifier(kind, spec, weight_col is not None)
-        if weight_col is not None and task == "classification" and kind != "gradient_boosting":
-            rows = rows.withColumn("weight", F.col(weight_col))
+        est = make_regressor(kind, spec) if task == "regression" else make_classifier(kind, spec)
         pipe = Pipeline(stages=[VectorAssembler(inputCols=feats, outputCol="features", handleInvalid="keep"), est])
         model = FittedModel(kind, task, target, feats, imputer, pipeline=pipe.fit(in_few_tasks(rows)))
     return model
@@ -173,8 +158,8 @@ def classification_predictions(model: FittedModel, test: DataFrame, key: str = "
 
 def feature_importances(model: FittedModel) -> list[tuple[str, float]]:
     """Impurity importance per feature, normalized to sum to 1 (empty if none)."""
-    if model.pipeline is None:
-        return []
+    if model.forest is not None:
+        return list(zip(model.features, model.forest.importances(len(model.features)).tolist()))
     est = model.pipeline.stages[-1]
     if not hasattr(est, "featureImportances"):
         return []

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matframe.functions.elements import ElementLookup
-from matframe.operators import (analysis, audit, cleaning, composition, features, preprocess, ranking, splits,
-                                structures)
+from matframe.operators import (analysis, audit, cleaning, composition, features, hull, preprocess, ranking,
+                                splits, structures)
 from matframe.sources.tables import read_table
 
 
@@ -308,3 +308,17 @@ def candidate_structures(spark: SparkSession, data_dir: str, ids: DataFrame | No
 def pareto_candidates(spark: SparkSession, data_dir: str, target_gap: float = 1.5) -> DataFrame:
     """Clean materials that no other beats on all three objectives."""
     return ranking.pareto_candidates(clean_materials(spark, data_dir), target_gap)
+
+
+def hull_energies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distance of every clean material to the convex hull, computed from formation energies."""
+    return hull.hull_energies(clean_materials(spark, data_dir), elements_of(spark, data_dir))
+
+
+def delivery_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean materials that the admitted rows of the newest delivery make less stable."""
+    elements = elements_of(spark, data_dir)
+    judged = cleaning.judge_delivery(read_table(spark, data_dir, "summary_delivery"), elements)
+    admitted = judged.filter("status = 'admitted'").drop("status")
+    delivered = cleaning.clean_materials(cleaning.build_materials(admitted), admitted, elements).clean
+    return hull.delivery_impact(clean_materials(spark, data_dir), delivered, elements)

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from matframe.operators import extra_trees, metrics, models
+from matframe.operators import forests, metrics, models
 from matframe.operators.models import ModelSpec
 from matframe.plans import crystal, modelling, molecule_models
 from matframe.session import new_folder
@@ -56,32 +56,68 @@ def test_saved_model_predicts_the_same(spark, planted):
     assert again.imputer.medians == model.imputer.medians
 
 
+@pytest.mark.parametrize("kind", ["random_forest", "extra_trees"])
 @pytest.mark.parametrize("task_rows", [50_000, 60])
-def test_extra_trees_fit_their_training_rows_and_answer_new_ones(spark, planted, task_rows):
+def test_forests_answer_new_rows_and_keep_their_answers(spark, planted, kind, task_rows, monkeypatch):
+    monkeypatch.setattr(forests, "NODES_SENT", 700)
+    monkeypatch.setattr(forests, "NODES_AT_ONCE", 3)
     train, test = planted.where(~F.col("test")), planted.where(F.col("test"))
     names = ["a", "b", "c"]
-    forest = extra_trees.fit_extra_trees(train, "material_id", names, "y", n_trees=5, task_rows=task_rows)
-    assert bool(forest.splits) == (task_rows < train.count())
-    # Without a depth limit every leaf holds one training row.
-    error = F.max(F.abs(F.col("prediction") - F.col("y")))
-    assert forest.predict(train, "material_id", names).agg(error).first()[0] < 1e-9
+    forest = forests.fit_forest(train, "material_id", names, "y", kind, n_trees=7, task_rows=task_rows)
+    stored = forest.trees.filter("node >= 0").count()
+    assert stored == 7 if task_rows > 400 else stored > 7
+    if kind == "extra_trees":  # without a depth limit every leaf holds one training row
+        error = F.max(F.abs(F.col("prediction") - F.col("y")))
+        assert forest.predict(train, "material_id", names).agg(error).first()[0] < 1e-9
     new = forest.predict(test, "material_id", names)
     assert new.where("prediction is not null").count() == test.count()
     assert metrics.regression_metrics(new, "y", "prediction").first()["r2"] > 0.7
     path = os.path.join(tempfile.mkdtemp(prefix="model-test-"), "m")
     forest.save(path)
-    again = extra_trees.ExtraTreesModel.load(spark, path).predict(test, "material_id", names)
-    assert sorted(again.collect()) == sorted(new.collect())
+    again = {r.material_id: r.prediction for r in forests.Forest.load(spark, path).predict(
+        test, "material_id", names).collect()}
+    assert all(again[r.material_id] == pytest.approx(r.prediction, abs=1e-12) for r in new.collect())
 
 
-def test_extra_trees_keep_to_a_depth_limit(spark, planted):
+def test_forests_keep_to_a_depth_limit(spark, planted):
     for task_rows in (50_000, 60):
-        forest = extra_trees.fit_extra_trees(planted, "material_id", ["a", "b"], "y", n_trees=2, max_depth=2,
-                                             task_rows=task_rows)
+        forest = forests.fit_forest(planted, "material_id", ["a", "b"], "y", "extra_trees", n_trees=2, max_depth=2,
+                                    task_rows=task_rows)
         found = forest.predict(planted, "material_id", ["a", "b"])
         assert 4 < found.select("prediction").distinct().count() <= 16
 
 
+def test_large_constant_nodes_become_leaves(spark):
+    rows = spark.range(300).select(F.col("id").alias("k"), F.lit(1.0).alias("a"), (F.col("id") % 2).alias("y"))
+    for kind in ("random_forest", "extra_trees"):
+        found = forests.fit_forest(rows, "k", ["a"], "y", kind, n_trees=3, task_rows=50).predict(rows, "k", ["a"])
+        assert 0.3 < found.agg(F.min("prediction")).first()[0] == found.agg(F.max("prediction")).first()[0] < 0.7
+
+
+def test_best_thresholds_equal_a_plain_search():
+    rng = np.random.default_rng(3)
+    x, y, w = rng.integers(0, 9, (80, 2)).astype(float), rng.normal(size=80), rng.integers(1, 4, 80).astype(float)
+    at = np.sort(rng.integers(0, 3, 80))
+    starts = np.flatnonzero(np.diff(at, prepend=-1))
+    sums = [np.add.reduceat(c, starts) for c in (w, w * y)]
+    cuts = forests.best_cuts(x, at, starts, w, w * y, *sums)
+    for node in range(3):
+        for j in range(2):
+            own = at == node
+
+            def error(cut):
+                sides = [own & (x[:, j] <= cut), own & (x[:, j] > cut)]
+                return sum((w[s] * (y[s] - np.average(y[s], weights=w[s])) ** 2).sum() for s in sides)
+
+            assert error(cuts[node, j]) == pytest.approx(min(error(c) for c in np.unique(x[own, j])[:-1]))
+
+
+def test_quality_of_forests_on_real_materials(spark, sf01):
+    for kind in (modelling.random_forest_regression, modelling.extra_trees_regression):
+        found = metrics.regression_metrics(kind(spark, sf01), "actual", "prediction").first()
+        assert found.r2 > 0.4
+
+
 def test_importances_rank_the_planted_feature(spark, planted):
     model = models.fit(planted, ["a", "b", "c", "d"], "y", "random_forest", "regression", ModelSpec(n_trees=20))
     imp = dict(models.feature_importances(model))
