@@ -4,45 +4,52 @@ All correlations of a table come out of one pass.  Each uses only the rows
 where both values are present, and is undefined (null, never an error)
 with fewer than two such rows or with a constant side.
 
-For many pairs the pass sums per-row outer products of the centred values
-and of their presence masks as one vector (MLlib ``Summarizer``), so the
-aggregation stays a single function however many pairs there are; the
-pairwise statistics are then read off the summed matrices.
+Tasks multiply matrices of centred values and of their presence masks, one
+product per Arrow batch, and hand on only the summed products.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from matframe.session import materialize, ship_with_tasks
+
+ship_with_tasks(__name__)
+
 RELATIVE_ZERO = 1e-12
 
 
+def pairwise_sums(rows: DataFrame, means: np.ndarray) -> np.ndarray:
+    """For every pair of columns: rows with both, and over those rows the sums of x, x * x and x * y."""
+    k = len(means)
+
+    def add_up(batches):
+        total = np.zeros((4, k, k))
+        for batch in batches:
+            x = np.column_stack([c.to_numpy(zero_copy_only=False).astype(float) for c in batch.columns]) - means
+            there = ~np.isnan(x)
+            x, there = np.where(there, x, 0), there.astype(float)
+            total += there.T @ there, x.T @ there, (x * x).T @ there, x.T @ x
+        yield pa.RecordBatch.from_arrays([pa.array([total.reshape(-1)])], ["sums"])
+
+    cells = rows.mapInArrow(add_up, "sums array<double>").select(F.posexplode("sums").alias("place", "value"))
+    flat = np.zeros(4 * k * k)
+    for cell in cells.groupBy("place").agg(F.sum("value").alias("value")).collect():  # four values per pair
+        flat[cell.place] = cell.value
+    return flat.reshape(4, k, k)
+
+
 def pairwise_pearson(df: DataFrame, columns: list[str]) -> dict[tuple[int, int], float]:
     """Pearson r for every pair (i < j) over pairwise-complete rows; undefined pairs are absent."""
     k = len(columns)
-    means = df.agg(*[F.avg(F.col(c).cast("double")).alias(f"m{i}") for i, c in enumerate(columns)]).first()
-    centred = [F.coalesce(F.col(c).cast("double") - F.lit(means[f"m{i}"] if means[f"m{i}"] is not None else 0.0),
-                          F.lit(0.0)) for i, c in enumerate(columns)]
-    present = [F.when(F.col(c).isNotNull(), 1.0).otherwise(0.0) for c in columns]
-    cvec = F.array(*centred)
-    mvec = F.array(*present)
-    staged = df.select(cvec.alias("c"), mvec.alias("m"))
-
-    def outer(a, b):
-        return F.flatten(F.transform(a, lambda x: F.transform(b, lambda y: x * y)))
-    sq = F.transform(F.col("c"), lambda x: x * x)
-    stacked = F.concat(outer(F.col("m"), F.col("m")), outer(F.col("c"), F.col("m")), outer(sq, F.col("m")),
-                       outer(F.col("c"), F.col("c")))
-    total = staged.select(array_to_vector(stacked).alias("v")).select(Summarizer.sum(F.col("v")).alias("s")).first()
-    if total is None or total["s"] is None:
-        return {}
-    flat = total["s"].toArray()
-    n, a, b, pxy = (flat[i * k * k:(i + 1) * k * k].reshape(k, k) for i in range(4))
+    rows = materialize(df.select(*[F.col(c).cast("double").alias(f"c{i}") for i, c in enumerate(columns)]))
+    means = np.array([m or 0.0 for m in rows.agg(*map(F.avg, rows.columns)).first()])
+    n, a, b, pxy = pairwise_sums(rows, means)
     out = {}
     for i in range(k):
         for j in range(i + 1, k):

@@ -3,7 +3,7 @@
 ``molecule_graphs`` turns every row's SMILES into atom and bond arrays
 (Spark expressions, see ``matframe.functions.smiles``), then a small
 per-row helper assigns Kekulé double bonds to aromatic atoms (a matching
-over a handful of atoms), checks valences and fills implicit hydrogens.
+among its aromatic atoms), checks valences and fills implicit hydrogens.
 Everything downstream (formulas, masses, counts, descriptors) is built
 from those arrays with column expressions or from exploded atom and bond
 tables with joins and aggregations keyed by ``mol_id``.
@@ -11,6 +11,8 @@ tables with joins and aggregations keyed by ``mol_id``.
 
 from __future__ import annotations
 
+from collections import deque
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,39 +29,67 @@ CHARGED_VALENCE = {"N", "O", "P", "S"}
 
 
 def _perfect_matching(nodes: list[int], adj: dict[int, list[int]]) -> dict[int, int] | None:
-    """A perfect matching of ``nodes`` over ``adj`` edges, or None if none exists."""
-    match: dict[int, int] = {}
+    """A perfect matching of ``nodes`` over ``adj`` edges, or None if none exists.
 
-    def solve(free: list[int]) -> bool:
-        free = [v for v in free if v not in match]
-        if not free:
-            return True
-        v = min(free, key=lambda x: sum(1 for u in adj[x] if u not in match))
-        for u in adj[v]:
-            if u not in match:
-                match[v], match[u] = u, v
-                if solve(free):
-                    return True
-                del match[v], match[u]
+    Each free node looks for a path to another one along edges that are in turn
+    outside and inside the matching.  An odd ring met on the way shrinks to one
+    node (Edmonds' blossoms), so the time stays within the cube of the atoms.
+    """
+    match: dict[int, int] = {}
+    for v in nodes:  # most atoms find a partner at once
+        if v not in match and (free := [u for u in adj[v] if u not in match]):
+            u = min(free, key=lambda u: sum(w not in match for w in adj[u]))
+            match[v], match[u] = u, v
+
+    def extend(start: int) -> bool:
+        base, came, even, queue = {v: v for v in nodes}, {}, {start}, deque([start])
+
+        def shared_base(a: int, b: int) -> int:
+            seen = set()
+            while True:
+                seen.add(a := base[a])
+                if a == start:
+                    break
+                a = came[match[a]]
+            while (b := base[b]) not in seen:
+                b = came[match[b]]
+            return b
+
+        def shrink(v: int, top: int, child: int, ring: set) -> None:
+            while base[v] != top:
+                ring |= {base[v], base[match[v]]}
+                came[v], child = child, match[v]
+                v = came[child]
+
+        while queue:
+            v = queue.popleft()
+            for u in adj[v]:
+                if base[v] == base[u] or match.get(v) == u:
+                    continue
+                if u in even:
+                    top, ring = shared_base(v, u), set()
+                    shrink(v, top, u, ring)
+                    shrink(u, top, v, ring)
+                    for w in nodes:
+                        if base[w] in ring:
+                            base[w] = top
+                            if w not in even:
+                                even.add(w)
+                                queue.append(w)
+                elif u not in came:
+                    came[u] = v
+                    if u not in match:
+                        while u is not None:  # swap the edges along the path
+                            v = came[u]
+                            after = match.get(v)
+                            match[u], match[v] = v, u
+                            u = after
+                        return True
+                    even.add(match[u])
+                    queue.append(match[u])
         return False
 
-    # Components are independent, so solve them one at a time.
-    seen: set[int] = set()
-    for start in nodes:
-        if start in seen:
-            continue
-        comp, todo = [], [start]
-        seen.add(start)
-        while todo:
-            v = todo.pop()
-            comp.append(v)
-            for u in adj[v]:
-                if u not in seen:
-                    seen.add(u)
-                    todo.append(u)
-        if len(comp) % 2 or not solve(comp):
-            return None
-    return match
+    return match if all(v in match or extend(v) for v in nodes) else None
 
 
 def _chemistry(atoms, bonds, valences: dict[str, list[int]]):

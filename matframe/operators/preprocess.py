@@ -8,12 +8,16 @@ row-local projection.
 from __future__ import annotations
 
 import json
+import math
 from dataclasses import dataclass, field
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from matframe.session import materialize, ship_with_tasks
+
 
 @dataclass
 class StandardScalerModel:
@@ -95,7 +99,8 @@ def exact_medians(df: DataFrame, columns: list[str], few: int = 10_000) -> dict[
     ``few`` values lie inside it.  Only these are gathered, so no task holds a
     whole column.
     """
-    value = {c: F.col(c).cast("double") for c in columns}
+    df = materialize(df.select(*[F.col(c).cast("double").alias(c) for c in columns]))
+    value = {c: F.col(c) for c in columns}
     counts = df.agg(*[F.count(value[c]).alias(c) for c in columns]).first()
     middles = {c: ((counts[c] - 1) // 2, counts[c] // 2) for c in columns if counts[c]}
     # Per column and rank: the range, the values up to its lower end, and those inside it.
@@ -147,34 +152,44 @@ def balanced_class_weights(df: DataFrame, label: str = "is_stable", key: str = "
     return rows.join(F.broadcast(weights), label, "inner").select(key, label, "weight")
 
 
+def triangular_factor(rows: DataFrame) -> np.ndarray:
+    """Triangular factor R of the matrix of a constant 1 and all columns, joined from the tasks' factors.
+
+    Unlike sums of products, it keeps the digits of columns that vary little around a large mean.
+    """
+    width = len(rows.columns) + 1
+
+    def factor(batches):
+        found = np.zeros((0, width))
+        for batch in batches:
+            columns = [c.to_numpy(zero_copy_only=False).astype(float) for c in batch.columns]
+            found = np.linalg.qr(np.vstack([found, np.column_stack([np.ones(len(batch)), *columns])]), mode="r")
+        yield pa.RecordBatch.from_arrays([pa.array([found.reshape(-1)])], ["factor"])
+
+    def join(table):
+        parts = table["factor"].combine_chunks().flatten().to_numpy().reshape(-1, width)
+        return pa.table({"factor": [np.linalg.qr(parts, mode="r").reshape(-1)]})
+
+    parts = rows.mapInArrow(factor, "factor array<double>")
+    share = F.pmod(F.spark_partition_id(), F.lit(64))
+    joined = parts.groupBy(share).applyInArrow(join, "factor array<double>").collect()
+    return np.linalg.qr(np.vstack([np.reshape(r.factor, (-1, width)) for r in joined]), mode="r")
+
+
 def fit_ridge(df: DataFrame, features: list[str], target: str, alpha: float = 1.0) -> dict[str, float]:
     """L2-penalized least squares with an unpenalized intercept.
 
-    One pass accumulates the Gram matrix X'X, X'y and the sums; the small
-    p x p system is then solved on the driver.  Rows need non-null features
-    and target.
+    The small system is solved on the driver from a triangular factor; below its
+    first row, that factor is one of the centred columns.  Rows need non-null
+    features and target.
     """
     p = len(features)
-    x = [F.col(c) for c in features]
-    y = F.col(target)
-    aggs = [F.count(F.lit(1)).alias("n"), F.sum(y).alias("sy")]
-    aggs += [F.sum(x[i]).alias(f"sx{i}") for i in range(p)]
-    aggs += [F.sum(x[i] * y).alias(f"sxy{i}") for i in range(p)]
-    aggs += [F.sum(x[i] * x[j]).alias(f"sxx{i}_{j}") for i in range(p) for j in range(i, p)]
-    row = df.agg(*aggs).first()
-    n = float(row["n"])
-    sx = np.array([row[f"sx{i}"] for i in range(p)], dtype=float)
-    sxy = np.array([row[f"sxy{i}"] for i in range(p)], dtype=float)
-    sxx = np.zeros((p, p))
-    for i in range(p):
-        for j in range(i, p):
-            sxx[i, j] = sxx[j, i] = row[f"sxx{i}_{j}"]
-    mx = sx / n
-    my = row["sy"] / n
-    # Centring removes the intercept from the penalized system.
-    cxx = sxx - n * np.outer(mx, mx)
-    cxy = sxy - n * mx * my
-    beta = np.linalg.solve(cxx + alpha * np.eye(p), cxy)
-    out = {"intercept": float(my - mx @ beta)}
+    r = triangular_factor(df.select(*[F.col(c).cast("double") for c in [*features, target]]))
+    centred = np.vstack([r[1:, 1:p + 1], math.sqrt(alpha) * np.eye(p)])
+    beta = np.linalg.lstsq(centred, np.append(r[1:, -1], np.zeros(p)), rcond=None)[0]
+    out = {"intercept": float((r[0, -1] - r[0, 1:p + 1] @ beta) / r[0, 0])}
     out.update({c: float(b) for c, b in zip(features, beta)})
     return out
+
+
+ship_with_tasks(__name__)

@@ -9,7 +9,8 @@ column expressions.
 
 from __future__ import annotations
 
-from collections import deque
+from collections import Counter, deque
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -89,29 +90,62 @@ def without_hydrogens(atoms, bonds):
     return len(heavy), [(number[a], number[b], o) for a, b, o in bonds if a in number and b in number]
 
 
-def balaban_j(n, bonds, parts):
-    """Balaban J with bond length 1/order; 0 without bonds, None for several parts."""
-    if parts > 1:
-        return None
-    m = len(bonds)
-    if m == 0:
-        return 0.0
+def path_lengths(n, bonds):
+    """Shortest paths between all atoms, a bond being 1 / order long."""
     d = np.full((n, n), np.inf)
     np.fill_diagonal(d, 0.0)
     for a, b, order in bonds:
-        w = 1.0 / order
-        d[a, b] = min(d[a, b], w)
-        d[b, a] = min(d[b, a], w)
+        d[a, b] = d[b, a] = min(d[a, b], 1.0 / order)
     for k in range(n):
         d = np.minimum(d, d[:, k:k + 1] + d[k:k + 1, :])
+    return d
+
+
+def balaban_j(n, bonds, parts, d):
+    """Balaban J; 0 without bonds, None for several parts."""
+    if parts > 1:
+        return None
+    m = len(bonds)
+    if m == 0:
+        return 0.0
     s = d.sum(axis=1)
     mu = m - n + 1
     total = sum(1.0 / np.sqrt(s[a] * s[b]) for a, b, _ in bonds)
     return float(m / (mu + 1) * total)
 
 
+def information(counts):
+    """Total information content of classes with these sizes, in bits, less that of their sum."""
+    counts = np.array([c for c in counts if c], float)
+    total = counts.sum()
+    return float(total * np.log2(total) - (counts * np.log2(counts)).sum()) if len(counts) else 0.0
+
+
+def bertz_complexity(elements, bonds, d):
+    """Bertz (1981) index: information in the kinds of bond pairs and of atoms.
+
+    Atoms with the same distances to all others are alike; pairs of bonds that
+    meet at an atom are alike if their atoms are.  A bond of order k holds
+    k (k - 1) / 2 pairs of its own.
+    """
+    alike = {}
+    kind = [alike.setdefault(tuple(np.round(np.sort(row), 4)), len(alike)) for row in d]
+    linked = [[] for _ in elements]
+    pairs = Counter()
+    for a, b, order in bonds:
+        linked[a].append((kind[b], order))
+        linked[b].append((kind[a], order))
+        pairs[min(kind[a], kind[b]), max(kind[a], kind[b])] += order * (order - 1) / 2
+    for middle, ends in zip(kind, linked):
+        for (one, first), (other, second) in combinations(ends, 2):
+            pairs[min(one, other), middle, max(one, other)] += first * second
+    total = sum(pairs.values())
+    return (information(pairs.values()) + (total * np.log2(total) if total else 0.0)
+            + information(Counter(elements).values()))
+
+
 def graph_metrics(graphs: DataFrame) -> DataFrame:
-    """(mol_id, atoms, bonds, parts, rings, balaban_j) for every valid molecule.
+    """(mol_id, atoms, bonds, parts, rings, balaban_j, bertz_ct) for every valid molecule.
 
     Atoms and bonds pass through, so later steps need no join back to the
     graph table.
@@ -120,7 +154,7 @@ def graph_metrics(graphs: DataFrame) -> DataFrame:
 
     def run(batches):
         for pdf in batches:
-            parts_col, rings_col, j_col = [], [], []
+            parts_col, rings_col, j_col, ct_col = [], [], [], []
             for atoms, bonds in zip(pdf["atoms"], pdf["bonds"]):
                 n = len(atoms)
                 bl = [(int(b["a"]), int(b["b"]), float(b["order"])) for b in bonds]
@@ -130,13 +164,20 @@ def graph_metrics(graphs: DataFrame) -> DataFrame:
                     adj[b].append((a, None))
                 _, parts = _components(n, adj)
                 parts_col.append(parts)
-                rings_col.append(smallest_rings(n, bl))
-                j_col.append(balaban_j(*without_hydrogens(atoms, bl), parts))
+                rings = smallest_rings(n, bl)
+                rings_col.append(rings)
+                # Between rings, a bond written without a sign is a single one.
+                heavy, heavy_bonds = without_hydrogens(atoms, [
+                    (a, b, 1.0 if o == 1.5 and not any(a in r and b in r for r in rings) else o) for a, b, o in bl])
+                lengths = path_lengths(heavy, heavy_bonds)
+                j_col.append(balaban_j(heavy, heavy_bonds, parts, lengths))
+                ct_col.append(bertz_complexity([a["element"] for a in atoms if a["element"] != "H"],
+                                               heavy_bonds, lengths))
             yield pd.DataFrame({"mol_id": pdf["mol_id"], "atoms": pdf["atoms"], "bonds": pdf["bonds"],
-                                "parts": parts_col, "rings": rings_col, "balaban_j": j_col})
+                                "parts": parts_col, "rings": rings_col, "balaban_j": j_col, "bertz_ct": ct_col})
 
     return valid.mapInPandas(run, f"mol_id bigint, atoms array<{ATOM_T}>, bonds array<{BOND_T}>, parts int, "
-                                  "rings array<array<int>>, balaban_j double")
+                                  "rings array<array<int>>, balaban_j double, bertz_ct double")
 
 
 def with_ring_flags(graphs: DataFrame, metrics: DataFrame) -> DataFrame:

@@ -121,7 +121,7 @@ def answer_lookups(spark: SparkSession, source_path: str, examples: DataFrame, c
 
     'smiles' requests resolve to the trimmed text; 'formula' requests to the
     first clean molecule with that normalized formula; 'example' requests to
-    the first example with that exact name.  Each answer says whether the
+    the first example with that exact name.  A blank SMILES or formula finds nothing.  Each answer says whether the
     resolved SMILES is valid.  Answers are appended once per request.
     """
     formula_index = molecule_tables.lookup_by_formula(clean).select(
@@ -136,8 +136,10 @@ def answer_lookups(spark: SparkSession, source_path: str, examples: DataFrame, c
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        keyed = batch.select("request_id", "kind", "query",
-                             molecule_tables.formula_key(F.col("query")).alias("_fkey"))
+        blank = F.col("kind").isin("smiles", "formula") & F.col("query").rlike(r"^\s*$")
+        keyed = batch.withColumn("query", F.when(~F.coalesce(blank, F.lit(False)), F.col("query"))).select(
+            "request_id", "kind", "query",
+            molecule_tables.formula_key(F.col("query")).alias("_fkey"))
         joined = keyed.join(formula_index, (F.col("kind") == "formula") & F.col("query").isNotNull()
                             & (F.col("_fkey") == F.col("formula_key")), "left") \
             .join(name_index, (F.col("kind") == "example") & (F.col("query") == F.col("e_key")), "left")

@@ -104,3 +104,61 @@ def test_canonical_form_ignores_atom_order():
             adj[order[b]].append((order[a], 1.0))
         forms.add(molecule_keys.canonical_form(["C"] * 10, adj))
     assert len(forms) == 1
+
+
+# Published values: logP and molar refractivity (Wildman and Crippen), polar surface area (Ertl), Bertz index.
+PUBLISHED = {
+    "CCO": (-0.0014, 12.7598, 20.23, None), "c1ccccc1": (1.6866, 26.442, 0.0, 71.96100505779535),
+    "Cc1ccccc1": (1.99502, 31.179, 0.0, None), "c1ccncc1": (1.0816, 24.237, 12.89, None),
+    "CC(=O)Oc1ccccc1C(=O)O": (1.3101, 44.7103, 63.60, 343.2228677267164),
+    "O=[N+]([O-])c1ccccc1": (1.5948, None, 43.14, None), "CS(=O)C": (-0.0053, None, 17.07, None),
+    "C=Cc1ccccc1": (2.3296, None, 0.0, None), "CC(=O)O": (0.0909, None, 37.30, None),
+    "Clc1ccccc1": (2.34, 31.452, 0.0, None), "CC": (1.0262, None, 0.0, 0.0), "CN": (-0.4251, None, 26.02, None),
+    "Cn1cccc1": (None, None, 4.93, None), "C[NH+](C)C": (None, None, 4.44, None)}
+
+
+def described(spark, elements, smiles):
+    rows = spark.createDataFrame(list(enumerate(smiles)), "mol_id bigint, smiles string")
+    graphs = molecules.molecule_graphs(rows, elements)
+    found = ds.descriptor_frame(graphs, rings.graph_metrics(graphs), elements)
+    return {smiles[r.mol_id]: r for r in found.collect()}
+
+
+def test_published_descriptor_values(spark, analysed):
+    found = described(spark, analysed[2], list(PUBLISHED))
+    for smiles, wanted in PUBLISHED.items():
+        r = found[smiles]
+        for got, value in zip((r.MolLogP, r.MolMR, r.TPSA, r.BertzCT), wanted):
+            assert value is None or got == pytest.approx(value, abs=1e-3), smiles
+
+
+def test_written_hydrogens_change_no_count(spark, analysed):
+    pairs = {"O": "[H]O[H]", "CC": "[H]C([H])([H])C([H])([H])[H]", "CCN": "CCN([H])[H]", "CC(=O)O": "CC(=O)O[H]"}
+    found = described(spark, analysed[2], [*pairs, *pairs.values()])
+    names = ["NumHDonors", "NumHAcceptors", "NumRotatableBonds", "TPSA", "MolLogP", "MolMR", "BertzCT", "LabuteASA"]
+    for plain, written in pairs.items():
+        assert [found[plain][n] for n in names] == pytest.approx([found[written][n] for n in names])
+    assert found["O"].NumHDonors == 1 and found["CC"].NumRotatableBonds == 0
+    assert found["CC(=O)O"].NumHAcceptors == 1 and found["CCN"].NumHAcceptors == 1
+
+
+def test_matching_equals_exhaustive_search():
+    def possible(free):
+        return not free or any(possible(free - {free_min, u}) for free_min in [min(free)]
+                               for u in links[free_min] if u in free)
+
+    rng = random.Random(4)
+    for _ in range(400):
+        size = rng.choice([4, 6, 8, 10])
+        edges = {tuple(sorted(rng.sample(range(size), 2))) for _ in range(rng.randint(size // 2, 2 * size))}
+        links = {v: [a + b - v for a, b in edges if v in (a, b)] for v in range(size)}
+        found = molecules._perfect_matching(list(range(size)), links)
+        assert (found is not None) == possible(frozenset(range(size)))
+        assert found is None or all(found[found[v]] == v and found[v] in links[v] for v in range(size))
+
+
+def test_matching_of_a_large_sheet_is_quick():
+    # A board without two corners of one colour has no perfect matching, which a plain search takes ages to find out.
+    cells = {(i, j) for i in range(20) for j in range(20)} - {(0, 0), (19, 19)}
+    links = {(i, j): [c for c in ((i + 1, j), (i - 1, j), (i, j + 1), (i, j - 1)) if c in cells] for i, j in cells}
+    assert molecules._perfect_matching(sorted(links), links) is None

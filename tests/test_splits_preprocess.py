@@ -69,6 +69,12 @@ def test_standardize_and_impute(spark):
     assert np.isclose(out[0].a, (1 - 4) / np.std([1, 2, 3, 10]))
 
 
+def test_ridge_keeps_small_spreads_around_large_means(spark):
+    df = spark.range(500).selectExpr("1e9 + id % 7 as a", "double(id % 5) as b").selectExpr("*", "3 * (a - 1e9) - b as y")
+    got = preprocess.fit_ridge(df.repartition(5), ["a", "b"], "y", alpha=1e-9)
+    assert got["a"] == pytest.approx(3, abs=1e-5) and got["b"] == pytest.approx(-1, abs=1e-5)
+
+
 def test_ridge_closed_form(spark):
     rng = np.random.default_rng(1)
     x = rng.normal(size=(200, 3)) * [1, 5, 0.1]
