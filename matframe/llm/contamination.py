@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from matframe.llm.texts import UPPER, map_texts
+from matframe.llm.texts import UPPER, map_texts, packed, unpacked
 from matframe.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -201,12 +201,5 @@ def remove_contamination(docs: DataFrame, items: DataFrame, window: int = 10,
             out.append((text, bool(hit.any())))
         return pa.array([t for t, _ in out], pa.string()), [h for _, h in out]
 
-    cleaned = map_texts(docs, clean, "_cleaned string, _hit boolean", tuple(docs.columns))
-    return with_new_text(cleaned.filter("_cleaned is not null"), docs.columns, "_cleaned", "_hit")
-
-
-def with_new_text(rows: DataFrame, columns: list[str], text: str, changed: str) -> DataFrame:
-    """Put changed texts in place, and their length where the table states it."""
-    new = {"text": f"if({changed}, {text}, text) as text",
-           "n_chars": f"if({changed}, length({text}), n_chars) as n_chars"}
-    return rows.selectExpr(*(new.get(c, f"`{c}`") for c in columns))
+    cleaned = map_texts(packed(docs), clean, "cleaned string, hit boolean", ("row",))
+    return unpacked(cleaned.filter("cleaned is not null"), "cleaned", "hit")

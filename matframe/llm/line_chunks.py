@@ -2,8 +2,8 @@
 
 A run counts if it has two lines or one long line.  Every place where such a
 chunk can start is looked at, so a repeated passage is found whole wherever it
-stands.  Of equal chunks only the first stays; its lines are never cut, so each
-line of the corpus is kept at least once.
+stands.  Of equal chunks only the first stays, and its lines are never cut, not
+even as part of another chunk: all that is removed still stands whole elsewhere.
 """
 
 from __future__ import annotations
@@ -14,8 +14,9 @@ from hashlib import blake2b
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from matframe.llm.texts import text_slices
+from matframe.llm.texts import packed, text_slices, unpacked
 from matframe.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -68,11 +69,13 @@ def repeated_chunks(docs: DataFrame, least: int = 2, words: int = 50) -> DataFra
     chunks = line_chunks(docs, least, words)
     first = chunks.groupBy("digest").agg(F.min(F.struct("doc_id", "place")).alias("first"),
                                          F.count("*").alias("copies")).filter("copies > 1")
-    repeated = chunks.join(first.select("first", "digest"), "digest")
-    later = repeated.filter(~F.struct("doc_id", "place").eqNullSafe(F.col("first")))
-    places = F.flatten(F.collect_set(F.expr("sequence(place, place + lines - 1)")))
-    return later.groupBy("doc_id").agg(F.sort_array(F.array_distinct(places)).alias("places")
-                                       ).withColumn("n_repeated", F.size("places").cast("long"))
+    stays = F.struct("doc_id", "place").eqNullSafe(F.col("first"))
+    repeated = chunks.join(first.select("first", "digest"), "digest").select(
+        "doc_id", stays.alias("stays"), F.expr("sequence(place, place + lines - 1)").alias("run"))
+    runs = lambda test: F.flatten(F.collect_set(F.when(test, F.col("run"))))
+    places = F.sort_array(F.array_except(runs(~F.col("stays")), runs(F.col("stays"))))
+    return repeated.groupBy("doc_id").agg(places.alias("places")).withColumn(
+        "n_repeated", F.size("places").cast("long")).filter("n_repeated > 0")
 
 
 def remove_repeated_chunks(docs: DataFrame, least: int = 2, words: int = 50) -> DataFrame:
@@ -81,25 +84,20 @@ def remove_repeated_chunks(docs: DataFrame, least: int = 2, words: int = 50) ->
     A document of which no text is left is dropped: all its lines stay
     elsewhere.  Every other document stays, unchanged if nothing in it repeats.
     """
-    found = repeated_chunks(docs, least, words).select(
-        F.col("doc_id").alias("_id"), F.col("places").alias("_places"))
-    marked = docs.join(found, F.col("doc_id").eqNullSafe(F.col("_id")), "left").drop("_id")
-    names = marked.columns
-    at = [names.index(c) for c in ("text", "_places")]
+    found = repeated_chunks(docs, least, words).select(F.col("doc_id").alias("id"), "places")
+    marked = packed(docs).join(found, F.col("doc_id").eqNullSafe(F.col("id")), "left").select(
+        "row", "text", "places")
 
     def cut(batches):
         for batch in batches:
-            texts = batch.column(at[0]).to_pylist()
-            for row, places in enumerate(batch.column(at[1]).to_pylist()):
-                if places:
-                    gone = set(places)
-                    texts[row] = "\n".join(line for i, line in enumerate(
-                        (texts[row] or "").split("\n")) if i not in gone)
-            arrays = [pa.array(texts, pa.string()) if i == at[0] else batch.column(i)
-                      for i in range(len(names))]
-            yield pa.RecordBatch.from_arrays(arrays, names)
-
-    rows = marked.mapInArrow(cut, marked.schema).filter("_places is null or trim(text) != ''")
-    if "n_chars" in names:
-        rows = rows.withColumn("n_chars", F.expr("if(_places is null, n_chars, length(text))"))
-    return rows.select(docs.columns)
+            texts, places = batch.column(1).to_pylist(), batch.column(2).to_pylist()
+            for i, gone in enumerate(map(set, (p or [] for p in places))):
+                if gone:
+                    texts[i] = "\n".join(line for k, line in enumerate((texts[i] or "").split("\n")) if k not in gone)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(texts, pa.string()), pa.array([bool(p) for p in places], pa.bool_())],
+                ["row", "left", "changed"])
+
+    schema = StructType([marked.schema["row"], *StructType.fromDDL("left string, changed boolean").fields])
+    rows = marked.mapInArrow(cut, schema).filter("not changed or trim(left) != ''")
+    return unpacked(rows, "left", "changed")

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from matframe.llm.texts import map_texts, mix
+from matframe.llm.texts import map_texts, mix, packed, unpacked
 from matframe.session import ensure_checkpoint_dir, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -214,4 +214,4 @@ def near_copies(docs: DataFrame, words: int = 5, similarity: float = 0.8, runs:
 def drop_near_copies(docs: DataFrame, **options) -> DataFrame:
     """Keep the document with the smallest doc_id of each class, and rows without doc_id."""
     others = near_copies(docs, **options).filter("doc_id != class_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    return unpacked(packed(docs).join(others, "doc_id", "left_anti"))

@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from matframe.session import ship_with_tasks
 
@@ -60,17 +61,33 @@ def map_texts(docs: DataFrame, work, schema: str, keep: tuple[str, ...] = ("doc_
     Arrow array or sequence per column of ``schema``; the columns ``keep``
     pass through unchanged.
     """
-    names = [*keep, *(part.split()[0] for part in schema.split(", "))]
-    kept = "".join(f"`{c}` {docs.schema[c].dataType.simpleString()}, " for c in keep)
+    output = StructType([docs.schema[c] for c in keep] + StructType.fromDDL(schema).fields)
     rows = docs.select(*keep, F.col(text_col).alias("_text"))
 
     def run(batches):
         for batch in batches:
             for start, texts in text_slices(batch.column(len(keep))):
                 columns = [batch.column(i).slice(start, len(texts)) for i in range(len(keep))]
-                yield pa.RecordBatch.from_arrays([*columns, *map(pa.array, work(texts))], names)
+                yield pa.RecordBatch.from_arrays([*columns, *map(pa.array, work(texts))], output.names)
 
-    return rows.mapInArrow(run, kept + schema)
+    return rows.mapInArrow(run, output)
+
+
+def packed(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and all columns as one, ``row``, so that none clashes with a work column."""
+    return docs.select("doc_id", "text", F.struct("*").alias("row"))
+
+
+def unpacked(rows: DataFrame, text: str | None = None, changed: str | None = None) -> DataFrame:
+    """The columns inside ``row``; where ``changed`` holds, with the new ``text`` and its length."""
+    row = F.col("row")
+    if text:
+        fields = {f.name: f.dataType for f in rows.schema["row"].dataType.fields}
+        new = {"text": F.col(text), "n_chars": F.length(text)}
+        for name in new.keys() & fields.keys():
+            row = row.withField(name, F.when(F.col(changed), new[name]).otherwise(
+                F.col("row")[name]).cast(fields[name]))
+    return rows.select(row.alias("row")).select("row.*")
 
 
 def labelled_sample(docs: DataFrame, label: str, per_label: int, seed: int = 0) -> DataFrame:

@@ -151,6 +151,37 @@ def test_repeated_passages_go_whole_wherever_they_stand(spark):
     assert [kept[i].text.split("\n") for i in range(len(texts))] == own
 
 
+def test_what_is_cut_still_stands_elsewhere(spark):
+    lines = ["alpha one", "beta two", "gamma three", "delta four", "eps five"]
+    texts = ["b c", "a b c", "a b", "d d d d"] + [" ".join(random.choices("abcde", k=random.randint(1, 7))) for _ in range(60)]
+    texts = [[lines["abcde".index(c)] for c in t.split()] for t in texts]
+    docs = spark.createDataFrame([(i, "\n".join(t), "en", 1, "k") for i, t in enumerate(texts)], SCHEMA)
+    gone = {r.doc_id: r.places for r in line_chunks.repeated_chunks(docs).collect()}
+    left = by_id(line_chunks.remove_repeated_chunks(docs))
+    kept = {tuple(t[j:j + 2]) for i, t in enumerate(texts) for j in range(len(t) - 1)
+            if not {j, j + 1} & set(gone.get(i, []))}
+    assert gone[2] == [0, 1] and 2 not in left
+    for i, own in enumerate(texts):
+        assert all(tuple(own[j:j + 2]) in kept for j in range(len(own) - 1))
+        if i in left:
+            assert left[i].text.split("\n") == [line for j, line in enumerate(own) if j not in gone.get(i, [])]
+
+
+def test_stages_keep_columns_with_any_name(spark, docs):
+    more = ["score", "lang_pred", "_id", "id", "_places", "places", "_hit", "hit", "row", "n_chars", "a `b`, c"]
+    wide = docs
+    for name in more:
+        wide = wide.withColumn(name, F.length("text"))
+    items = spark.createDataFrame([(1, " ".join(PASSAGE.split()[5:30]))], "item_id int, text string")
+    for stage in (lambda d: keep_known_languages(spark, d, ""), line_chunks.remove_repeated_chunks,
+                  near_copies.drop_near_copies, lambda d: contamination.remove_contamination(d, items)):
+        found, plain = stage(wide), by_id(stage(docs))
+        assert found.schema == wide.schema or found.columns == wide.columns
+        for r in found.collect():
+            assert r.text == plain[r.doc_id].text and r["a `b`, c"] == len(TEXTS[r.doc_id] or "") or r.text is None
+            assert r.text is None or r.n_chars == len(r.text)
+
+
 def test_near_copies(spark, empty):
     base = [f"w{i}" for i in range(200)]
     changed = [[*base[:k], "new", *base[k + 1:]] for k in (10, 60, 110, 160)]
