@@ -17,6 +17,7 @@ from matframe.llm.contamination import remove_contamination
 from matframe.llm.language import UNDETERMINED, identify_languages
 from matframe.llm.line_chunks import remove_repeated_chunks
 from matframe.llm.near_copies import drop_near_copies
+from matframe.llm.texts import packed, unpacked
 from matframe.session import ensure_checkpoint_dir
 
 
@@ -26,9 +27,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Documents of every language stay.  Texts with letters stay too where no row
     is labelled, so that no language can be told.
     """
-    found = identify_languages(docs, docs, keep=tuple(docs.columns))
-    readable = (found.lang_pred != UNDETERMINED) | found.text.rlike(r"\p{L}")
-    return found.filter(readable).select(docs.columns)
+    found = identify_languages(packed(docs), docs, keep=("row",))
+    readable = (found.lang_pred != UNDETERMINED) | found.row.text.rlike(r"\p{L}")
+    return unpacked(found.filter(readable))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
