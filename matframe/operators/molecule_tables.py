@@ -56,13 +56,17 @@ class CleanMolecules:
             for i, s in enumerate(STAGES, 1)])).alias("r")).select("r.*")
 
 
-def clean_molecules(molecules: DataFrame, corrections: DataFrame, elements: ElementLookup) -> CleanMolecules:
-    """Remove repeated rows, apply SMILES corrections, remove repeats again, label validity."""
+def distinct_molecules(molecules: DataFrame, corrections: DataFrame) -> DataFrame:
+    """The clean rows without their validity: repeats removed before and after SMILES corrections."""
     first = molecules.groupBy(*DATA_COLUMNS).agg(F.min("mol_id").alias("mol_id"), F.count("*").alias("rows_read"))
-    second = apply_corrections(first, corrections).groupBy(*DATA_COLUMNS).agg(
+    return apply_corrections(first, corrections).groupBy(*DATA_COLUMNS).agg(
         F.min("mol_id").alias("mol_id"), F.sum("rows_read").alias("rows_read"),
         F.count("*").alias("distinct_rows"), F.count_if("corrected").alias("corrected_rows"))
-    return CleanMolecules(molecule_graphs(second, elements).drop("atoms", "bonds"))
+
+
+def clean_molecules(molecules: DataFrame, corrections: DataFrame, elements: ElementLookup) -> CleanMolecules:
+    """Remove repeated rows, apply SMILES corrections, remove repeats again, label validity."""
+    return CleanMolecules(molecule_graphs(distinct_molecules(molecules, corrections), elements).drop("atoms", "bonds"))
 
 
 def dataset_overview(clean: DataFrame) -> DataFrame:

@@ -144,11 +144,11 @@ def bertz_complexity(elements, bonds, d):
             + information(Counter(elements).values()))
 
 
-def graph_metrics(graphs: DataFrame) -> DataFrame:
+def graph_metrics(graphs: DataFrame, indices: bool = True) -> DataFrame:
     """(mol_id, atoms, bonds, parts, rings, balaban_j, bertz_ct) for every valid molecule.
 
     Atoms and bonds pass through, so later steps need no join back to the
-    graph table.
+    graph table.  Without ``indices`` the two distance-based ones stay null.
     """
     valid = graphs.where(F.col("status") == "valid").select("mol_id", "atoms", "bonds")
 
@@ -166,6 +166,10 @@ def graph_metrics(graphs: DataFrame) -> DataFrame:
                 parts_col.append(parts)
                 rings = smallest_rings(n, bl)
                 rings_col.append(rings)
+                if not indices:
+                    j_col.append(None)
+                    ct_col.append(None)
+                    continue
                 # Between rings, a bond written without a sign is a single one.
                 heavy, heavy_bonds = without_hydrogens(atoms, [
                     (a, b, 1.0 if o == 1.5 and not any(a in r and b in r for r in rings) else o) for a, b, o in bl])

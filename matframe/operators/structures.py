@@ -24,19 +24,28 @@ STRUCTURE_FEATURES = ["lattice_a", "lattice_b", "lattice_c", "lattice_alpha", "l
 NUMERIC_VARIANT = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
 
-def first_structures(summary: DataFrame, extra: list[str] | None = None,
-                     require: Column | None = None) -> DataFrame:
+def first_structures(summary: DataFrame) -> DataFrame:
     """Each material's earliest version among rows with a non-null structure."""
+    return earliest_per_key(summary.where(F.col("structure").isNotNull()), "material_id", "last_updated", ["structure"])
+
+
+def first_fields(summary: DataFrame, fields: dict[str, Column], require: Column | None = None) -> DataFrame:
+    """Fields of each material's earliest version with a structure.
+
+    They are taken out of the structure first, so that only they are read and shuffled.
+    """
     rows = summary.where(F.col("structure").isNotNull())
     if require is not None:
         rows = rows.where(require)
-    return earliest_per_key(rows, "material_id", "last_updated", ["structure"] + (extra or []))
+    rows = rows.select("material_id", "last_updated", *[value.alias(name) for name, value in fields.items()])
+    return earliest_per_key(rows, "material_id", "last_updated", list(fields))
 
 
 def lattice_parameters(summary: DataFrame) -> DataFrame:
     """Lengths, angles and volume derived from each material's lattice matrix."""
-    first = first_structures(summary, require=is_3x3(F.col("structure.lattice.matrix")))
-    return first.select("material_id", *lattice_columns(F.col("structure.lattice.matrix")))
+    matrix = F.col("structure.lattice.matrix")
+    first = first_fields(summary, {"matrix": matrix}, require=is_3x3(matrix))
+    return first.select("material_id", *lattice_columns(F.col("matrix")))
 
 
 def _species_amounts(sites: Column) -> Column:
@@ -53,41 +62,43 @@ def _species_amounts(sites: Column) -> Column:
 
 def structure_formulas(summary: DataFrame, elements: ElementLookup) -> DataFrame:
     """Full and reduced formulas and site count derived from the sites."""
-    first = first_structures(summary).withColumn("_amounts", _species_amounts(F.col("structure.sites")))
+    sites = F.col("structure.sites")
+    first = first_fields(summary, {"amounts": _species_amounts(sites), "nsites": F.coalesce(F.size(sites), F.lit(0))})
     return first.select(
         "material_id",
-        format_formula(F.col("_amounts"), elements, reduce=False).alias("full_formula"),
-        format_formula(F.col("_amounts"), elements, reduce=True).alias("reduced_formula"),
-        F.coalesce(F.size(F.col("structure.sites")), F.lit(0)).cast("bigint").alias("nsites"))
+        format_formula(F.col("amounts"), elements, reduce=False).alias("full_formula"),
+        format_formula(F.col("amounts"), elements, reduce=True).alias("reduced_formula"),
+        F.col("nsites").cast("bigint").alias("nsites"))
 
 
 def first_sites(summary: DataFrame, k: int = 5) -> DataFrame:
     """The first ``k`` sites of each structure, numbered from 1."""
-    first = first_structures(summary)
-    sites = first.select("material_id", F.posexplode(F.slice(F.col("structure.sites"), 1, k)).alias("pos", "s"))
-    return sites.select(
-        "material_id", (F.col("pos") + 1).cast("bigint").alias("site_no"),
-        F.try_element_at(F.col("s.species"), F.lit(1))["element"].alias("element"),
-        F.try_element_at(F.col("s.abc"), F.lit(1)).alias("frac_a"),
-        F.try_element_at(F.col("s.abc"), F.lit(2)).alias("frac_b"),
-        F.try_element_at(F.col("s.abc"), F.lit(3)).alias("frac_c"))
+    sites = F.transform(F.slice(F.col("structure.sites"), 1, k), lambda s: F.struct(
+        F.get(s["species"], F.lit(0))["element"].alias("element"), s["abc"].alias("abc")))
+    rows = first_fields(summary, {"sites": sites}).select("material_id", F.posexplode("sites").alias("pos", "s"))
+    return rows.select(
+        "material_id", (F.col("pos") + 1).cast("bigint").alias("site_no"), F.col("s.element").alias("element"),
+        *[F.get("s.abc", F.lit(i)).alias(f"frac_{axis}") for i, axis in enumerate("abc")])
 
 
 def structure_consistency_check(summary: DataFrame, volume_tolerance: float = 1e-6) -> DataFrame:
     """Compare stated site count, volume and element count with the structure."""
-    first = first_structures(summary, extra=["nsites", "volume", "nelements"])
-    m = F.col("structure.lattice.matrix")
-    ok = is_3x3(m)
-    volume_v = lattice_columns(m)[-1]
-    species = F.flatten(F.transform(F.col("structure.sites"), lambda s: s["species"]))
+    sites = F.col("structure.sites")
+    species = F.flatten(F.transform(sites, lambda s: s["species"]))
     n_elements = F.size(F.array_distinct(F.filter(F.transform(species, lambda x: x["element"]),
                                                   lambda e: e.isNotNull())))
+    first = first_fields(summary, {
+        "nsites": F.col("nsites"), "volume": F.col("volume"), "nelements": F.col("nelements"),
+        "matrix": F.col("structure.lattice.matrix"), "sites": F.size(sites),
+        "elements": F.when(sites.isNotNull(), n_elements)})
+    ok = is_3x3(F.col("matrix"))
+    volume_v = lattice_columns(F.col("matrix"))[-1]
     return first.select(
         "material_id",
-        F.when(ok, F.col("nsites") == F.size(F.col("structure.sites"))).alias("nsites_matches"),
+        F.when(ok, F.col("nsites") == F.col("sites")).alias("nsites_matches"),
         F.when(ok, F.abs(F.col("volume") - volume_v) <= F.lit(volume_tolerance) * volume_v)
         .alias("volume_matches"),
-        F.when(ok & F.col("structure.sites").isNotNull(), F.col("nelements") == n_elements)
+        F.when(ok & F.col("elements").isNotNull(), F.col("nelements") == F.col("elements"))
         .alias("nelements_matches"))
 
 

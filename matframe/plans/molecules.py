@@ -60,6 +60,12 @@ def clean_molecules(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_result(spark, data_dir).table
 
 
+def distinct_molecules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean molecule rows for jobs that do not ask whether they are valid."""
+    return molecule_tables.distinct_molecules(read_table(spark, data_dir, "molecules"),
+                                              read_table(spark, data_dir, "corrections"))
+
+
 def clean_molecule_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows at each stage of cleaning the molecules together with the newest delivery."""
     rows = read_table(spark, data_dir, "molecules").unionByName(read_table(spark, data_dir, "molecule_delivery"))
@@ -68,15 +74,15 @@ def clean_molecule_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dataset_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    return molecule_tables.dataset_overview(clean_molecules(spark, data_dir))
+    return molecule_tables.dataset_overview(distinct_molecules(spark, data_dir))
 
 
 def property_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    return molecule_tables.property_histogram(clean_molecules(spark, data_dir))
+    return molecule_tables.property_histogram(distinct_molecules(spark, data_dir))
 
 
 def lookup_by_formula(spark: SparkSession, data_dir: str) -> DataFrame:
-    return molecule_tables.lookup_by_formula(clean_molecules(spark, data_dir))
+    return molecule_tables.lookup_by_formula(distinct_molecules(spark, data_dir))
 
 
 def lookup_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +96,7 @@ def resolve_common_formulas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kfold_assign(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five seeded folds over the valid clean molecules."""
-    rows = clean_molecules(spark, data_dir).where(F.col("status") == "valid").select("mol_id")
+    rows = materialize(clean_molecules(spark, data_dir).where(F.col("status") == "valid").select("mol_id"))
     return splits.kfold_assign(rows, "mol_id")
 
 
@@ -125,11 +131,11 @@ def audit_molecules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- graph analytics: rings, keys, fingerprints and descriptors ------------------
 
-def _graphs_and_metrics(spark: SparkSession, data_dir: str, table: DataFrame | None = None):
-    """Graphs and ring metrics; the metrics carry atoms and bonds, so each is read once."""
+def _graphs_and_metrics(spark: SparkSession, data_dir: str, table: DataFrame | None = None, indices: bool = False):
+    """Graphs and ring metrics (with distance indices if asked); these carry atoms and bonds, so each is read once."""
     src = table if table is not None else read_table(spark, data_dir, "molecules")
     g = molecules.molecule_graphs(src, _elements(spark, data_dir))
-    return g, rings.graph_metrics(g)
+    return g, rings.graph_metrics(g, indices)
 
 
 def ring_descriptors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,7 +144,7 @@ def ring_descriptors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def balaban_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, m = _graphs_and_metrics(spark, data_dir)
+    _, m = _graphs_and_metrics(spark, data_dir, indices=True)
     return rings.balaban_index(m)
 
 
@@ -164,7 +170,7 @@ def feature_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def descriptors(spark: SparkSession, data_dir: str, table: DataFrame | None = None) -> DataFrame:
     """All 21 raw descriptors of every valid row of ``table`` (default: molecules)."""
-    g, m = _graphs_and_metrics(spark, data_dir, table)
+    g, m = _graphs_and_metrics(spark, data_dir, table, indices=True)
     return ds.descriptor_frame(g, m, _elements(spark, data_dir))
 
 

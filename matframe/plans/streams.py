@@ -43,6 +43,6 @@ def answer_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     work = _workdir(spark, "lookups")
     elements = ElementLookup.from_table(read_table(spark, data_dir, "elements"))
     jobs.answer_lookups(spark, table_path(data_dir, "lookups"), read_table(spark, data_dir, "examples"),
-                        molecule_jobs.clean_molecules(spark, data_dir), elements, os.path.join(work, "answers"),
+                        molecule_jobs.distinct_molecules(spark, data_dir), elements, os.path.join(work, "answers"),
                         os.path.join(work, "checkpoint"))
     return jobs.current_answers(spark, os.path.join(work, "answers"))
