@@ -58,7 +58,9 @@ def make_regressor(kind: str, spec: ModelSpec):
 
 def make_classifier(kind: str, spec: ModelSpec):
     if kind == "gradient_boosting":
-        return GBTClassifier(maxIter=spec.n_trees, maxDepth=spec.boost_depth, stepSize=spec.learning_rate,
+        # MLlib fits each tree to four times the residual and doubles the sum for
+        # the log-odds; a Newton step starts at four times, so half the step matches.
+        return GBTClassifier(maxIter=spec.n_trees, maxDepth=spec.boost_depth, stepSize=spec.learning_rate / 2,
                              maxBins=spec.max_bins, seed=spec.seed, labelCol="label", featuresCol="features")
     raise ValueError(f"unknown classifier {kind}")
 
