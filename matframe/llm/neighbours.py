@@ -257,21 +257,25 @@ def nearest_neighbours(rows: DataFrame, queries: Column, k: int = 10, recall: fl
     total = entries.count()
     if not total:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    router = spark.sparkContext.broadcast(learn_router(entries, total, k, recall, part_rows))
+    learned = learn_router(entries, total, k, recall, part_rows)
+    # Plain arrays travel: workers need not have this package installed.
+    model = spark.sparkContext.broadcast((learned.outer, learned.inner, learned.mass))
     filed = "part int, id long, vector array<double>"
 
     def file(batches):
+        router = Router(*model.value)
         for batch in batches:
             if len(batch):
-                home = pa.array(router.value.home(matrix_of(batch["vector"])), pa.int32())
+                home = pa.array(router.home(matrix_of(batch["vector"])), pa.int32())
                 yield pa.RecordBatch.from_arrays([home, batch["id"], batch["vector"]],
                                                  ["part", "id", "vector"])
 
     def visit(batches):
+        router = Router(*model.value)
         for batch in batches:
             points = matrix_of(batch["vector"])
             for start in range(0, len(points), 256):
-                row, part = np.nonzero(router.value.visits(points[start:start + 256]))
+                row, part = np.nonzero(router.visits(points[start:start + 256]))
                 row = pa.array(row + start)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(part, pa.int32()), batch["id"].take(row), batch["vector"].take(row)],
