@@ -2,18 +2,21 @@
 
 Candidates come from chosen paths.  Starting from the run's number, a document
 extends each of its paths by the few shingles that a hash of path and shingle
-selects; similar documents select the same ones.  Documents that end on a
-common path are compared by sketches, and each run adds to the recall.  Sets
-that hang together this way are then compared exactly, a block at a time.
+selects; similar documents select the same ones.  Where few documents end on a
+common path, they are compared by sketches.  Where many do, those nearly equal
+to another one are linked to it and leave, and if many are left, they extend
+the path further.  Each run adds to the recall.  Sets that hang together this
+way are then compared exactly, a block at a time.
 """
 
 from __future__ import annotations
 
+from functools import reduce
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matframe.llm.texts import map_texts, mix, packed, unpacked
@@ -23,6 +26,9 @@ ship_with_tasks(__name__)
 
 #: Values in a sketch, 16 bits each, and the share of equal ones that makes a candidate.
 SKETCH, PROMISING = 32, 0.5
+#: Share of equal values from which one set can stand for another.  Sets with a similarity
+#: of 0.8 then have stand-ins with one of at least 0.6, which still makes them candidates.
+INTERCHANGEABLE = 0.9
 
 
 def shingles(text: str, words: int) -> np.ndarray:
@@ -38,38 +44,53 @@ def shingles(text: str, words: int) -> np.ndarray:
     return np.unique(out)
 
 
-def chosen_paths(tokens: np.ndarray, runs: int, depth: int, similarity: float) -> np.ndarray:
-    """Ends of all paths that a set of tokens chooses, over every run."""
+def chosen_paths(tokens: np.ndarray, runs: int, depth: int,
+                 similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """All paths of ``depth`` tokens that a set chooses, over every run.
+
+    Returns for each of them the path without its last token, and the path.
+    """
     limit = np.uint64(min(2.0 ** 63 / (similarity * len(tokens)) * 2, 2.0 ** 64 - 2048))
-    paths = mix(np.arange(1, runs + 1, dtype=np.uint64))
+    before = paths = mix(np.arange(1, runs + 1, dtype=np.uint64))
     for _ in range(depth):
         values = mix(paths[:, None] ^ tokens)
-        paths = mix(values[values < limit] ^ np.uint64(0x9E3779B97F4A7C15))
-    return np.unique(paths)
+        chosen = values < limit
+        before = paths[np.nonzero(chosen)[0]]
+        paths = mix(values[chosen] ^ np.uint64(0x9E3779B97F4A7C15))
+    return before.view(np.int64), paths.view(np.int64)
+
 
+def linked_groups(alike, count: int, chain: bool = True) -> np.ndarray:
+    """First member of each member's group.
 
-def linked_groups(rows_like, count: int) -> np.ndarray:
-    """First member of each member's group; ``rows_like`` says who is like the given ones."""
+    ``alike(some, others)`` tells which of the others are like any of some.  A
+    member with a group is not compared with later ones again, so one large
+    group takes about one comparison a member.  Without ``chain``, all members
+    are like the first one itself.
+    """
     group = np.full(count, -1)
     for first in range(count):
-        front = np.array([first] if group[first] < 0 else [], np.int64)
-        while len(front):
-            group[front] = first
-            near = np.zeros(count, bool)
-            for start in range(0, len(front), 64):
-                near |= rows_like(front[start:start + 64])
-            front = np.flatnonzero(near & (group < 0))
+        if group[first] >= 0:
+            continue
+        group[first] = first
+        front, rest = np.array([first]), np.flatnonzero(group < 0)
+        while len(front) and len(rest):
+            near = alike(front[:64], rest)
+            group[rest[near]] = first
+            front = np.concatenate([front[64:], rest[near]]) if chain else front[64:]
+            rest = rest[~near]
     return group
 
 
-def candidate_links(paths: DataFrame) -> DataFrame:
-    """Links (a, b) from rows (path, id, sketch), sorted by path within partitions."""
+def grouped_by_sketch(sketches: list[bytes], share: float, chain: bool = True) -> np.ndarray:
+    """Groups of sets that have at least ``share`` of their sketches in common."""
+    values = np.frombuffer(b"".join(sketches), np.uint16).reshape(-1, SKETCH)
+    return linked_groups(lambda some, others: (
+        (values[some][:, None] == values[others]).mean(2) >= share).any(0), len(values), chain)
+
 
-    def compare(ids: np.ndarray, sketches: np.ndarray):
-        like = lambda rows: ((sketches[rows][:, None] == sketches).mean(2) >= PROMISING).any(0)
-        group = linked_groups(like, len(ids))
-        other = group != np.arange(len(ids))
-        return ids[other], ids[group[other]]
+def linked_on_paths(paths: DataFrame) -> DataFrame:
+    """Links (a, b) between sets (path, id, sketch) that are promising and share a path."""
 
     def link(batches):
         rest = None
@@ -88,14 +109,66 @@ def candidate_links(paths: DataFrame) -> DataFrame:
         borders = np.concatenate([[0], np.flatnonzero(path[1:] != path[:-1]) + 1, [len(path)]])
         found = []
         for i in np.flatnonzero(np.diff(borders) > 1).tolist():
-            start, end = int(borders[i]), int(borders[i + 1])
-            packed = b"".join(table["sketch"].slice(start, end - start).to_pylist())
-            found.append(compare(ids[start:end], np.frombuffer(packed, np.uint16).reshape(-1, SKETCH)))
+            members = slice(int(borders[i]), int(borders[i + 1]))
+            group = grouped_by_sketch(table["sketch"][members].to_pylist(), PROMISING)
+            other = group != np.arange(len(group))
+            found.append((ids[members][other], ids[members][group[other]]))
         if found:
             a, b = (np.concatenate(x) for x in zip(*found))
             yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
-    return paths.mapInArrow(link, "a bigint, b bigint").distinct()
+    rows = paths.select("path", "id", "sketch").repartition("path").sortWithinPartitions("path")
+    return rows.mapInArrow(link, "a bigint, b bigint").distinct()
+
+
+def with_stand_ins(crowded: DataFrame, bucket: int) -> DataFrame:
+    """Find for each set (path, id, sketch, sets) one that can stand for it, perhaps itself.
+
+    The sets of a path are dealt to groups of about ``bucket``, so no task gets them all.
+    """
+
+    def choose(table):
+        group = grouped_by_sketch(table["sketch"].to_pylist(), INTERCHANGEABLE, chain=False)
+        return table.select(["path", "id", "sketch"]).append_column(
+            "stand_in", pa.array(table["id"].to_numpy()[group]))
+
+    part = F.expr(f"pmod(xxhash64(id), cast(ceil(sets / {bucket}) as bigint))")
+    return crowded.withColumn("part", part).groupBy("path", "part").applyInArrow(
+        choose, "path bigint, id bigint, sketch binary, stand_in bigint")
+
+
+def candidate_links(paths: DataFrame, extend, bucket: int, levels: int) -> DataFrame:
+    """Links (a, b) between sets (path, id, sketch) that may be similar.
+
+    A path with more than ``bucket`` sets is split: ``extend(paths, level)``
+    makes its paths one token longer, up to ``levels`` times.  What is still
+    together then is compared whole.
+    """
+
+    def split(rows):
+        crowds = rows.groupBy("path").agg(F.count("*").alias("sets")).filter(
+            F.col("sets") > bucket).checkpoint()
+        if crowds.isEmpty():
+            return rows, None
+        return rows.join(crowds, "path", "left_anti"), rows.join(crowds, "path")
+
+    links = []
+    for level in range(1, levels + 1):
+        few, many = split(paths)
+        links.append(linked_on_paths(few))
+        if many is None:
+            break
+        dealt = with_stand_ins(many, bucket).checkpoint()
+        links.append(dealt.filter("id != stand_in").select(
+            F.col("id").alias("a"), F.col("stand_in").alias("b")))
+        few, many = split(dealt.filter("id = stand_in").drop("stand_in"))
+        links.append(linked_on_paths(few))
+        if many is None:
+            break
+        paths = extend(many.drop("sets"), level).checkpoint()
+    else:
+        links.append(linked_on_paths(paths))
+    return reduce(DataFrame.union, links).distinct()
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -145,7 +218,7 @@ def exact_links(sets: DataFrame, similarity: float) -> DataFrame:
         if table["first"][0].as_py() != table["second"][0].as_py():
             side = table["side"].to_numpy()
             linked &= side[:, None] != side
-        group = linked_groups(lambda rows: linked[rows].any(0), len(ids))
+        group = linked_groups(lambda some, others: linked[np.ix_(some, others)].any(0), len(ids))
         root = np.full(len(ids), np.iinfo(np.int64).max)
         np.minimum.at(root, group, ids)
         return pa.table({"id": ids, "n_links": (linked @ copies).astype(np.int64), "root": root[group]})
@@ -155,7 +228,8 @@ def exact_links(sets: DataFrame, similarity: float) -> DataFrame:
 
 
 def near_copies(docs: DataFrame, words: int = 5, similarity: float = 0.8, runs: int = 14,
-                depth: int = 3, block: int = 1000) -> DataFrame:
+                depth: int = 3, block: int = 1000, bucket: int = 1000,
+                levels: int = 4) -> DataFrame:
     """Class and number of links of each document of ``docs`` (doc_id, text).
 
     Two documents are linked if the Jaccard similarity of their shingles of
@@ -163,7 +237,9 @@ def near_copies(docs: DataFrame, words: int = 5, similarity: float = 0.8, runs:
     Returns doc_id, class_id (the smallest doc_id of the class) and n_links.
     Texts without a word, nulls among them, are copies of one another.  A row
     without doc_id is left out.  A pair just at the limit is missed by all
-    ``runs`` with a chance of about 0.56 ** runs.
+    ``runs`` with a chance of about 0.56 ** runs.  Paths start with ``depth``
+    shingles and take up to ``levels`` more while over ``bucket`` different
+    sets share them.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     docs = docs.filter("doc_id is not null")
@@ -178,7 +254,7 @@ def near_copies(docs: DataFrame, words: int = 5, similarity: float = 0.8, runs:
             if len(tokens):
                 lowest = mix(tokens ^ seeds).min(1)
                 sketches.append((lowest & np.uint64(0xFFFF)).astype(np.uint16).tobytes())
-                paths.append(chosen_paths(tokens, runs, depth, similarity).view(np.int64))
+                paths.append(np.unique(chosen_paths(tokens, runs, depth, similarity)[1]))
             else:
                 sketches.append(b"")
                 paths.append(np.zeros(0, np.int64))
@@ -188,12 +264,22 @@ def near_copies(docs: DataFrame, words: int = 5, similarity: float = 0.8, runs:
     sets = seen.groupBy("set").agg(F.min("doc_id").alias("id"), F.count("*").alias("copies"))
     firsts = seen.join(sets, "set").filter("doc_id = id").dropDuplicates(["id"])
     paths = firsts.select("id", "sketch", F.explode("paths").alias("path"))
-    paths = paths.repartition("path").sortWithinPartitions("path")
-    found = components(candidate_links(paths.select("path", "id", "sketch")))
-
-    width = F.ceil(F.count("*").over(Window.partitionBy("root")) / block).cast("int")
-    found = found.withColumn("blocks", width).join(sets, "id")
-    texts = docs.select("doc_id", "text").dropDuplicates(["doc_id"]).join(found, F.expr("doc_id = id"))
+    whole = docs.select("doc_id", "text").dropDuplicates(["doc_id"])
+
+    def extend(crowded, level):
+        def steps(texts):
+            found = [chosen_paths(shingles(t, words), runs, depth + level, similarity) for t in texts]
+            return [pa.array(part, pa.list_(pa.int64())) for part in zip(*found)]
+
+        texts = whole.join(crowded.select("id").distinct(), F.expr("doc_id = id"))
+        longer = map_texts(texts, steps, "path array<bigint>, next array<bigint>", ("id",))
+        longer = longer.select("id", F.inline(F.arrays_zip("path", "next"))).distinct()
+        return crowded.join(longer, ["id", "path"]).select(F.col("next").alias("path"), "id", "sketch")
+
+    found = components(candidate_links(paths, extend, bucket, levels))
+    width = found.groupBy("root").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
+    found = found.join(width, "root").join(sets, "id")
+    texts = whole.join(found, F.expr("doc_id = id"))
     tokens = map_texts(texts, lambda ts: [[shingles(t, words).tobytes() for t in ts]],
                        "tokens binary", ("id", "root", "blocks", "copies"))
     tokens = tokens.withColumn("side", F.expr("cast(pmod(xxhash64(id), blocks) as int)"))

@@ -198,6 +198,26 @@ def test_near_copies(spark, empty):
     assert near_copies.near_copies(empty).count() == 0
 
 
+def test_near_copies_on_crowded_paths(spark):
+    passage = [f"p{i}" for i in range(300)]
+    texts = [[*passage[:i], f"changed {i}", *passage[i + 1:]] for i in range(0, 300, 10)]
+    texts += [passage + [f"own {i} {k}" for k in range(60 + i)] for i in range(30)]
+    texts = [" ".join(t) for t in texts]
+    docs = spark.createDataFrame([(i, t, "en", 1, "k") for i, t in enumerate(texts)], SCHEMA)
+    sets = [set(near_copies.shingles(t, 5).tolist()) for t in texts]
+    links = [sum(len(a & b) >= 0.8 * len(a | b) for b in sets) - 1 for a in sets]
+    for levels in (0, 3):
+        found = by_id(near_copies.near_copies(docs, bucket=8, levels=levels))
+        assert [found[i].n_links for i in range(60)] == links
+    assert min(links) == 0 and max(links) >= 29
+
+
+def test_groups_link_each_member_once():
+    near = lambda some, others: (abs(some[:, None] - others) <= 1).any(0)
+    assert near_copies.linked_groups(near, 5).tolist() == [0] * 5
+    assert near_copies.linked_groups(near, 5, chain=False).tolist() == [0, 0, 2, 2, 4]
+
+
 def test_contamination(spark, docs, empty):
     items = [(1, " ".join(PASSAGE.split()[5:30])), (2, "river stone x"), (3, None), (4, "12"), (5, "")]
     items = spark.createDataFrame(items, "item_id int, text string")
