@@ -29,6 +29,8 @@ SKETCH, PROMISING = 32, 0.5
 #: Share of equal values from which one set can stand for another.  Sets with a similarity
 #: of 0.8 then have stand-ins with one of at least 0.6, which still makes them candidates.
 INTERCHANGEABLE = 0.9
+#: Crowded paths, 16 bytes each, that may be sent to every task instead of joined by a shuffle.
+SMALL_TABLE = 500_000
 
 
 def shingles(text: str, words: int) -> np.ndarray:
@@ -148,8 +150,11 @@ def candidate_links(paths: DataFrame, extend, bucket: int, levels: int) -> DataF
     def split(rows):
         crowds = rows.groupBy("path").agg(F.count("*").alias("sets")).filter(
             F.col("sets") > bucket).checkpoint()
-        if crowds.isEmpty():
+        number = crowds.count()
+        if not number:
             return rows, None
+        if number <= SMALL_TABLE:
+            crowds = F.broadcast(crowds)
         return rows.join(crowds, "path", "left_anti"), rows.join(crowds, "path")
 
     links = []
@@ -173,7 +178,8 @@ def candidate_links(paths: DataFrame, extend, bucket: int, levels: int) -> DataF
 
 def components(links: DataFrame) -> DataFrame:
     """Smallest id (root) that each id of ``links`` (a, b) is connected with."""
-    both = links.union(links.select("b", "a")).checkpoint()
+    both = links.select(F.inline(F.expr(
+        "array(named_struct('a', a, 'b', b), named_struct('a', b, 'b', a))"))).checkpoint()
     roots = both.groupBy(F.col("a").alias("id")).agg(
         F.least("id", F.min("b")).alias("root")).checkpoint()
     while True:
