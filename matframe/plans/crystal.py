@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matframe.functions.elements import ElementLookup
-from matframe.operators import (analysis, audit, cleaning, composition, features, hull, preprocess, ranking,
+from matframe.operators import (analysis, audit, cleaning, composition, environments, features, hull, preprocess, ranking,
                                 splits, structures)
 from matframe.sources.tables import read_table
 
@@ -159,6 +159,11 @@ def first_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     return structures.first_sites(read_table(spark, data_dir, "summary"))
 
 
+def site_environments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nearest-neighbour distances and coordination numbers in each material's structure."""
+    return environments.site_environments(read_table(spark, data_dir, "summary"))
+
+
 def structure_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stated site count, volume and element count checked against the structure."""
     return structures.structure_consistency_check(read_table(spark, data_dir, "summary"))

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matframe.functions.elements import ElementLookup
-from matframe.operators import audit, molecule_keys, molecule_tables, molecules, rings, similarity, splits
+from matframe.operators import (audit, molecule_keys, molecule_tables, molecules, rings, scaffolds, similarity,
+                                splits)
 from matframe.operators import descriptors as ds
 from matframe.session import materialize
 from matframe.sources.tables import read_table
@@ -210,6 +211,13 @@ def complexity_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return descriptors(spark, data_dir).select("mol_id", F.col("BertzCT").alias("bertz_ct"))
 
 
+def scaffold_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size and mean properties of the valid clean molecules on each ring scaffold."""
+    library = materialize(distinct_molecules(spark, data_dir))
+    keys = scaffolds.scaffold_keys(*_graphs_and_metrics(spark, data_dir, library))
+    return scaffolds.scaffold_groups(library, keys, molecule_tables.TARGETS)
+
+
 # --- similarity search over the clean library ------------------------------------
 
 def _fingerprinted(spark: SparkSession, data_dir: str, table: DataFrame) -> DataFrame:
