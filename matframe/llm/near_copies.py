@@ -29,7 +29,8 @@ SKETCH, PROMISING = 32, 0.5
 #: Share of equal values from which one set can stand for another.  Sets with a similarity
 #: of 0.8 then have stand-ins with one of at least 0.6, which still makes them candidates.
 INTERCHANGEABLE = 0.9
-#: Crowded paths, 16 bytes each, that may be sent to every task instead of joined by a shuffle.
+#: Crowded paths or their sets, up to 16 bytes each, that may be sent to every task instead of
+#: joined by a shuffle.
 SMALL_TABLE = 500_000
 
 
@@ -277,9 +278,13 @@ def near_copies(docs: DataFrame, words: int = 5, similarity: float = 0.8, runs:
             found = [chosen_paths(shingles(t, words), runs, depth + level, similarity) for t in texts]
             return [pa.array(part, pa.list_(pa.int64())) for part in zip(*found)]
 
-        texts = whole.join(crowded.select("id").distinct(), F.expr("doc_id = id"))
-        longer = map_texts(texts, steps, "path array<bigint>, next array<bigint>", ("id",))
-        longer = longer.select("id", F.inline(F.arrays_zip("path", "next"))).distinct()
+        # Only texts that are still crowded move, and none where the ids fit into every task.
+        ids = crowded.select(F.col("id").alias("doc_id")).distinct().checkpoint()
+        if ids.count() <= SMALL_TABLE:
+            ids = F.broadcast(ids)
+        texts = docs.select("doc_id", "text").join(ids, "doc_id")
+        longer = map_texts(texts, steps, "path array<bigint>, next array<bigint>")
+        longer = longer.select(F.col("doc_id").alias("id"), F.inline(F.arrays_zip("path", "next"))).distinct()
         return crowded.join(longer, ["id", "path"]).select(F.col("next").alias("path"), "id", "sketch")
 
     found = components(candidate_links(paths, extend, bucket, levels))
