@@ -149,3 +149,19 @@ def test_predictions_for_missing_targets(spark, sf001):
     complete = {r[0] for r in crystal.build_materials(spark, sf001).select("material_id").collect()}
     assert found and len({(r.material_id, r.target) for r in found}) == len(found)
     assert all(r.prediction is not None and r.material_id not in complete for r in found)
+
+
+def test_scoring_leaves_subtrees_in_tasks_and_rows_with_equal_keys_apart(spark, planted, monkeypatch):
+    rows = planted.withColumn("material_id", F.lit("m"))
+    forest = forests.fit_forest(planted, "material_id", ["a", "b"], "y", "extra_trees", n_trees=3)
+    plain, seen = type(rows).collect, []
+
+    def collect(self):
+        found = plain(self)
+        seen.extend(found)
+        return found
+
+    monkeypatch.setattr(type(rows), "collect", collect)
+    scored = forest.predict(rows, "material_id", ["a", "b"])
+    assert all(r["node"] == forests.UPPER for r in seen if "node" in r)
+    assert scored.where(F.abs(F.col("prediction") - F.col("y")) < 1e-9).count() == rows.count()
