@@ -1,5 +1,6 @@
 import random
 
+import pyarrow as pa
 import pytest
 
 from matframe.functions.elements import ElementLookup
@@ -162,3 +163,9 @@ def test_matching_of_a_large_sheet_is_quick():
     cells = {(i, j) for i in range(20) for j in range(20)} - {(0, 0), (19, 19)}
     links = {(i, j): [c for c in ((i + 1, j), (i - 1, j), (i, j + 1), (i, j - 1)) if c in cells] for i, j in cells}
     assert molecules._perfect_matching(sorted(links), links) is None
+
+
+def test_few_molecules_become_python_objects_at_a_time():
+    batch = pa.RecordBatch.from_pydict({"mol_id": list(range(1200))})
+    pieces = list(molecules.few_at_once([batch]))
+    assert max(map(len, pieces)) <= 500 and sum((p["mol_id"].to_pylist() for p in pieces), []) == list(range(1200))
