@@ -271,6 +271,23 @@ def test_log_probabilities(docs, empty):
     assert mixing.score_texts(empty, learn).count() == 0
 
 
+def test_spelling_and_topics_are_learned_from_all_texts(spark):
+    # Made-up words: each text has one of its own, and one text in 500 is of another kind.
+    rows = [(f"w{i} " + ("mako mako" if i % 500 == 7 else "kala tulo"),) for i in range(3000)]
+    texts = spark.createDataFrame(rows, "text string").repartition(5)
+    words = mixing.distinct_words(texts, 3, 4).checkpoint()
+    top = words.select(F.inline("common")).orderBy(F.desc("times"), "word").limit(3).collect()
+    assert [(bytes(r.word), r.times) for r in top] == [(b"kala", 2994), (b"tulo", 2994), (b"mako", 12)]
+    bits = mixing.add_up(words, lambda packs: sum(map(mixing.count_bits, packs))).reshape(mixing.ORDERS, -1)
+    every = {w for text, in rows for w in mixing.words_of(text)}
+    assert (bits == mixing.count_bits(sorted(every))).all()
+    sums = mixing.add_up(words, lambda packs: mixing.learn_mix(bits, packs))
+    events = sums[mixing.GATES * mixing.ORDERS:][:mixing.GATES]
+    assert events.sum() == 8 * sum(len(w) + 1 for w in every)
+    centres = mixing.fit_topics(texts, [b"kala", b"tulo", b"mako"], 2)["centres"]
+    assert np.allclose(sorted(centres.tolist()), [[0, 0, 1], [0.5 ** 0.5, 0.5 ** 0.5, 0]])
+
+
 def test_texts_with_letters_stay_without_labels(spark, docs):
     unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
     for rows in (docs, unlabelled):
