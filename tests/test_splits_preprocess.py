@@ -112,6 +112,11 @@ def test_impute_and_standardize_queries(spark, sf001):
     assert terms[0].term == "intercept"
 
 
+def test_filled_and_scaled_tables_are_not_derived_twice(spark, sf001):
+    assert crystal.impute_median(spark, sf001).inputFiles() == []
+    assert crystal.standardize(spark, sf001).inputFiles() == []
+
+
 @pytest.mark.parametrize("name,sql", [("holdout_split", "HOLDOUT_SPLIT_SQL"), ("grouped_split", "GROUPED_SPLIT_SQL")])
 def test_splits_match_global_order(spark, sf01, name, sql):
     assert_same_rows(getattr(crystal, name)(spark, sf01), getattr(crystal_sql, sql), sf01)

@@ -54,6 +54,11 @@ def _lines(spark, texts):
                                  STRUCTURE_LINES)
 
 
+def test_structure_lines_are_parsed_once(spark):
+    feats, _ = structures.structure_features(_lines(spark, ["{}"]))
+    assert feats._jdf.queryExecution().optimizedPlan().toString().lower().count("parsejson") == 1
+
+
 def test_structure_features_quarantine_and_first_line(spark):
     lat = {"a": 1.0, "b": 2.0, "c": 3.0, "alpha": 90, "beta": 90, "gamma": 90, "volume": 6.0}
     texts = [
