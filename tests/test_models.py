@@ -165,3 +165,11 @@ def test_scoring_leaves_subtrees_in_tasks_and_rows_with_equal_keys_apart(spark,
     scored = forest.predict(rows, "material_id", ["a", "b"])
     assert all(r["node"] == forests.UPPER for r in seen if "node" in r)
     assert scored.where(F.abs(F.col("prediction") - F.col("y")) < 1e-9).count() == rows.count()
+
+
+def test_training_rows_lie_in_no_more_tasks_than_run_at_once(spark):
+    at_once = spark.sparkContext.defaultParallelism
+    rows = spark.range(0, 1000, 1, 4 * at_once)
+    assert models.in_few_tasks(rows, task_rows=10).rdd.getNumPartitions() == at_once
+    assert models.in_few_tasks(rows, task_rows=500).rdd.getNumPartitions() == 2
+    assert models.in_few_tasks(rows, task_rows=1, most_rows=50).rdd.getNumPartitions() == 20
