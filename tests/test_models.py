@@ -173,3 +173,9 @@ def test_training_rows_lie_in_no_more_tasks_than_run_at_once(spark):
     assert models.in_few_tasks(rows, task_rows=10).rdd.getNumPartitions() == at_once
     assert models.in_few_tasks(rows, task_rows=500).rdd.getNumPartitions() == 2
     assert models.in_few_tasks(rows, task_rows=1, most_rows=50).rdd.getNumPartitions() == 20
+
+
+def test_baseline_report_does_not_check_molecules_again(spark, sf001):
+    report = molecule_models.baseline_report(spark, sf001)
+    assert "MapInArrow" not in report._jdf.queryExecution().optimizedPlan().toString()
+    assert {r.section for r in report.collect()} == {"metrics", "importance", "largest_errors"}
